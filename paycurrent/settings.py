@@ -67,8 +67,8 @@ STORE_CONF = "paycurrent.store.path"
 def store_root(spark: SparkSession) -> str:
     """Folder under which jobs keep their stored tables and snapshot versions.
 
-    Taken from ``paycurrent.store.path`` when set, else from a ``paycurrent``
-    folder inside the cluster's shared ``spark.checkpoint.dir``.
+    Taken from ``paycurrent.store.path`` when set, else a ``paycurrent`` folder in
+    the cluster's shared ``spark.checkpoint.dir``, else in the SQL warehouse folder.
     """
     explicit = spark.conf.get(STORE_CONF, None)
     if explicit:
@@ -77,7 +77,5 @@ def store_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not shared:
-        raise RuntimeError(
-            "No storage folder: set spark.checkpoint.dir (a shared folder) or paycurrent.store.path"
-        )
+        shared = spark.conf.get("spark.sql.warehouse.dir")
     return shared.rstrip("/") + "/paycurrent"
