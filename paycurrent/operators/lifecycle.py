@@ -622,3 +622,28 @@ def attach_psp_orders(events: DataFrame, tx: DataFrame):
     )
     outcomes = e.select("event_id", "ticket_number", "code")
     return touched, outcomes
+
+
+# ---------------------------------------------------------------- generic patches
+
+
+def ledger_update(tx: DataFrame, patches: DataFrame, columns: list[str], order: list[str]):
+    """Overwrite the named columns from patches matched on ``ticket_number``.
+
+    Several patches of one ticket reduce to the last by ``order`` (partial
+    aggregation). Returns ``(snapshot, report)``: the new snapshot and one report
+    row per patched ticket with ``matched`` (false for unknown tickets), the
+    number of patches and the written values.
+    """
+    key = F.struct(*[F.col(c) for c in order])
+    last = patches.groupBy("ticket_number").agg(
+        F.count(F.lit(1)).alias("patches"),
+        *[F.max_by(F.col(c), key).alias(c) for c in columns],
+    )
+    changes = last.select("ticket_number", *columns, *[F.lit(True).alias(c + "__w") for c in columns])
+    snapshot = apply_changes(tx, changes, columns)
+    known = tx.select("ticket_number", F.lit(True).alias("_m"))
+    report = last.join(known, "ticket_number", "left").select(
+        "ticket_number", F.coalesce("_m", F.lit(False)).alias("matched"), "patches", *columns
+    )
+    return snapshot, report

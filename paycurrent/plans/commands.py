@@ -249,3 +249,18 @@ def attach_orders_job(spark: SparkSession, base: str) -> DataFrame:
         "touched": touched,
     }, "touched")
 
+
+
+def ledger_update_job(
+    spark: SparkSession, base: str, patches: DataFrame, columns: list[str], order: list[str]
+) -> DataFrame:
+    """Apply column patches to the ledger as a new snapshot version; report per patched ticket."""
+    t = Tables(spark, base)
+    snapshot, report = lc.ledger_update(t.ledger, patches, columns, order)
+    bid = batch_id_for("ledger_update", base, ",".join(columns), patches.semanticHash())
+    v = Version(spark, "ledger_update", bid)
+    if not v.committed:
+        v.write("ledger", pricing.shard_layout(snapshot), ["created_month"])
+        v.write("report", report)
+        v.commit()
+    return v.read("report")
