@@ -307,16 +307,44 @@ def outcome_writes(confirmations: DataFrame | None, callbacks: DataFrame | None)
     )
 
 
-def last_writes(writes: DataFrame, columns: list[str]) -> DataFrame:
-    """Per ticket, each column from the last event (by event_ts, event_id) that writes it."""
+def last_writes(writes: DataFrame, columns: list[str], keys: bool = False) -> DataFrame:
+    """Per ticket, each column from the last event (by event_ts, event_id) that writes it.
+
+    With ``keys`` each column also carries the order key of its writer
+    (``<col>__k``), so partial results of separate batches can be merged.
+    """
     aggs = [F.count(F.lit(1)).alias("events_applied")]
     for c in columns:
         key = F.when(F.col(c + "__w"), order_key())
         aggs.append(F.max_by(F.col(c), key).alias(c))
-        aggs.append(F.max(F.col(c + "__w")).alias(c + "__w"))
+        aggs.append(F.coalesce(F.max(F.col(c + "__w")), F.lit(False)).alias(c + "__w"))
+        if keys:
+            aggs.append(F.max(key).alias(c + "__k"))
     return writes.groupBy("ticket_number").agg(*aggs)
 
 
+def merge_last_writes(old: DataFrame | None, new: DataFrame, columns: list[str]) -> DataFrame:
+    """Combine two keyed ``last_writes`` results: per column the later writer wins."""
+    if old is None:
+        return new
+    o = old.select("ticket_number", *[F.col(c).alias("o_" + c) for c in old.columns if c != "ticket_number"])
+    n = new.select("ticket_number", *[F.col(c).alias("n_" + c) for c in new.columns if c != "ticket_number"])
+    j = o.join(n, "ticket_number", "full_outer")
+    cols = [
+        (F.coalesce(F.col("o_events_applied"), F.lit(0)) + F.coalesce(F.col("n_events_applied"), F.lit(0)))
+        .cast("bigint").alias("events_applied")
+    ]
+    for c in columns:
+        nk, ok = F.col(f"n_{c}__k"), F.col(f"o_{c}__k")
+        take_new = nk.isNotNull() & (ok.isNull() | (nk > ok))
+        cols += [
+            F.when(take_new, F.col("n_" + c)).otherwise(F.col("o_" + c)).alias(c),
+            (F.coalesce(F.col(f"o_{c}__w"), F.lit(False)) | F.coalesce(F.col(f"n_{c}__w"), F.lit(False))).alias(c + "__w"),
+            F.when(take_new, nk).otherwise(ok).alias(c + "__k"),
+        ]
+    return j.select("ticket_number", *cols)
+
+
 def apply_changes(tx: DataFrame, changes: DataFrame, columns: list[str]) -> DataFrame:
     """New snapshot: ledger columns overwritten where a change writes them."""
     keep = [c for c in tx.columns if c not in columns]
