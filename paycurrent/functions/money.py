@@ -13,8 +13,15 @@ from pyspark.sql import functions as F
 
 from paycurrent.schemas import AMOUNT_DETAIL, AMOUNT_KEYS, MONEY, SUM_MONEY
 
-ZERO = F.lit(0).cast(MONEY)
-ZERO_SUM = F.lit(0).cast(SUM_MONEY)
+
+def zero() -> Column:
+    """0.00 as money."""
+    return F.lit(0).cast(MONEY)
+
+
+def zero_sum() -> Column:
+    """0.00 as a widened sum."""
+    return F.lit(0).cast(SUM_MONEY)
 
 
 def amount_doc(col: str | Column = "amount_detail") -> Column:
@@ -34,7 +41,7 @@ def amount_fields(col: str | Column = "amount_detail", default_zero: bool = True
     out = []
     for k in AMOUNT_KEYS:
         v = doc.getField(k)
-        out.append((F.coalesce(v, ZERO) if default_zero else v).alias(k))
+        out.append((F.coalesce(v, zero()) if default_zero else v).alias(k))
     return out
 
 
@@ -47,7 +54,7 @@ def retained(doc: Column, country: Column) -> Column:
         doc.getField("total_comision") + doc.getField("retefuente")
         + doc.getField("reteiva") + doc.getField("reteica")
     ).cast(MONEY)
-    return F.when(country == 1, total).otherwise(ZERO)
+    return F.when(country == 1, total).otherwise(zero())
 
 
 def sum_money(c: Column) -> Column:
@@ -56,7 +63,7 @@ def sum_money(c: Column) -> Column:
 
 
 def sum_or_zero(c: Column) -> Column:
-    return F.coalesce(F.sum(c).cast(SUM_MONEY), ZERO_SUM)
+    return F.coalesce(F.sum(c).cast(SUM_MONEY), zero_sum())
 
 
 def round_cents(c: Column) -> Column:

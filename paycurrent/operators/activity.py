@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paycurrent.functions.money import ZERO, amount_doc, net, retained
+from paycurrent.functions.money import zero, amount_doc, net, retained
 from paycurrent.functions.text import receipt_date
 from paycurrent.functions.timeutil import local_text, month_window
 from paycurrent.operators.paging import paginate
@@ -59,11 +59,13 @@ def _by_amount(tx: DataFrame) -> DataFrame:
     return tx.select(
         "merchant_id", F.col("ticket_number").alias("trans_id"),
         F.col("amount_due").alias("amount_paid"), "currency_id",
-        F.coalesce(net("amount_detail"), ZERO).alias("amount_payable"), "customer_id", "status_id",
+        F.coalesce(net("amount_detail"), zero()).alias("amount_payable"), "customer_id", "status_id",
     )
 
 
-AMOUNT_ORDER = [F.col("amount_paid").desc_nulls_first(), F.col("trans_id").asc()]
+def amount_order() -> list[Column]:
+    """Largest amount first (nulls first, as the service's database sorts), then ticket."""
+    return [F.col("amount_paid").desc_nulls_first(), F.col("trans_id").asc()]
 
 
 def latest_payout(tx, status_log, buyers, codes, as_of=DEFAULT_AS_OF, page=None, limit=None, zone=LOCAL_ZONE):
@@ -72,7 +74,7 @@ def latest_payout(tx, status_log, buyers, codes, as_of=DEFAULT_AS_OF, page=None,
         _by_amount(tx.filter((F.col("status_id") == ACCREDITED) & month_window("paid_date", as_of, 3))),
         codes,
     )
-    paged = _page(rows, AMOUNT_ORDER, page, limit)
+    paged = _page(rows, amount_order(), page, limit)
     logs = last_payout_logs(status_log).withColumnRenamed("ticket_number", "trans_id")
     out = _finish(paged, buyers, codes).join(logs, "trans_id", "left")
     return out.select(
@@ -85,7 +87,7 @@ def latest_payout(tx, status_log, buyers, codes, as_of=DEFAULT_AS_OF, page=None,
 def payable_activity(tx, buyers, codes, page=None, limit=None):
     """Per merchant, a page of payable payments (status 15), all time, largest amount first."""
     rows = with_currency(_by_amount(tx.filter(F.col("status_id") == PAYABLE)), codes)
-    paged = _page(rows, AMOUNT_ORDER, page, limit)
+    paged = _page(rows, amount_order(), page, limit)
     return _finish(paged, buyers, codes).select(
         "merchant_id", "trans_id", "amount_paid", "currency", "amount_payable", "customer_id",
         "customer_names", "customer_last_names", "status", *LIST_TAIL,
@@ -104,7 +106,7 @@ def transaction_detail(keys: DataFrame, tx: DataFrame, buyers: DataFrame, codes,
     doc = amount_doc("amount_detail")
 
     def z(k: str) -> Column:
-        return F.coalesce(doc.getField(k), ZERO)
+        return F.coalesce(doc.getField(k), zero())
 
     out = _finish(rows, buyers, codes)
     return out.select(
@@ -130,7 +132,7 @@ def voucher_records(keys: DataFrame, tx: DataFrame, buyers: DataFrame, codes, zo
     meta = F.from_json("outcome_metadata", OUTCOME_METADATA)
 
     def z(k: str) -> Column:
-        return F.coalesce(doc.getField(k), ZERO)
+        return F.coalesce(doc.getField(k), zero())
 
     out = _finish(rows, buyers, codes)
     return out.select(

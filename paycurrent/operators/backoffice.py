@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paycurrent.functions.money import ZERO_SUM, sum_or_zero
+from paycurrent.functions.money import zero_sum, sum_or_zero
 from paycurrent.functions.text import clean_search_term, contains_term
 from paycurrent.functions.timeutil import as_date, local_date_range, midnight, to_local
 from paycurrent.operators.paging import paginate
@@ -183,7 +183,7 @@ def _fill_stats(df: DataFrame) -> DataFrame:
         if c in COUNT_COLUMNS:
             cols.append(F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c))
         else:
-            cols.append(F.coalesce(F.col(c).cast(SUM_MONEY), ZERO_SUM).alias(c))
+            cols.append(F.coalesce(F.col(c).cast(SUM_MONEY), zero_sum()).alias(c))
     return df.select("merchant_id", *cols)
 
 

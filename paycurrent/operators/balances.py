@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paycurrent.functions.money import ZERO_SUM, net, sum_money
+from paycurrent.functions.money import zero_sum, net, sum_money
 from paycurrent.functions.timeutil import date_window, month_window, to_local
 from paycurrent.schemas import SUM_MONEY
 from paycurrent.settings import ACCREDITED, APPROVED, COMPLETED_STATUSES, DEFAULT_AS_OF, LOCAL_ZONE, PAYABLE
@@ -98,7 +98,7 @@ def _scoped_measure(tx: DataFrame, merchants: DataFrame, measure, name: str, zer
 def approved_balance(tx: DataFrame, merchants: DataFrame) -> DataFrame:
     """All-time net of approved (status 14) payments per merchant and per user."""
     m = F.sum(F.when(F.col("status_id") == APPROVED, net("amount_detail"))).cast(SUM_MONEY)
-    return _scoped_measure(tx, merchants, m, "balance", ZERO_SUM).withColumn(
+    return _scoped_measure(tx, merchants, m, "balance", zero_sum()).withColumn(
         "balance", F.col("balance").cast(SUM_MONEY)
     )
 
@@ -114,7 +114,7 @@ def payable_count(tx: DataFrame, merchants: DataFrame) -> DataFrame:
 def payable_balance(tx: DataFrame, merchants: DataFrame) -> DataFrame:
     """All-time net of payable (status 15) payments per merchant and per user."""
     m = F.sum(F.when(F.col("status_id") == PAYABLE, net("amount_detail"))).cast(SUM_MONEY)
-    return _scoped_measure(tx, merchants, m, "payable_balance", ZERO_SUM).withColumn(
+    return _scoped_measure(tx, merchants, m, "payable_balance", zero_sum()).withColumn(
         "payable_balance", F.col("payable_balance").cast(SUM_MONEY)
     )
 
@@ -158,7 +158,7 @@ def merchant_overview(
         .join(cust, "merchant_id", "left")
         .select(
             "merchant_id",
-            F.coalesce("payable_balance", ZERO_SUM).alias("payable_balance"),
+            F.coalesce("payable_balance", zero_sum()).alias("payable_balance"),
             F.coalesce("total_transactions", F.lit(0)).cast("bigint").alias("total_transactions"),
             F.coalesce("customers", F.array().cast("array<struct<customer_id:bigint,names:string,last_names:string,email:string,phone:string>>")).alias("customers"),
         )

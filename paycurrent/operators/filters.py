@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paycurrent.functions.money import ZERO_SUM, amount_doc, amount_fields, retained
+from paycurrent.functions.money import zero_sum, amount_doc, amount_fields, retained
 from paycurrent.functions.timeutil import (
     add_months, as_date, date_window, local_text, midnight, month_window, to_local,
 )
@@ -43,7 +43,7 @@ def scope_by_role(scopes: DataFrame, tx: DataFrame) -> DataFrame:
     ).drop(per_user["merchant_id"])
     return j.groupBy("event_id", "merchant_id", "role_id", "user_id").agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce(F.sum("amt").cast(SUM_MONEY), ZERO_SUM).alias("amount_due"),
+        F.coalesce(F.sum("amt").cast(SUM_MONEY), zero_sum()).alias("amount_due"),
         F.min("lo").alias("first_ticket"),
         F.max("hi").alias("last_ticket"),
     )

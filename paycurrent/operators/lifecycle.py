@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paycurrent.functions.money import ZERO_SUM, net
+from paycurrent.functions.money import zero_sum, net
 from paycurrent.functions.tokens import ticket_of
 from paycurrent.operators.audit import iso_text
 from paycurrent.operators.filters import in_scope
@@ -567,7 +567,7 @@ def request_payouts(orders: DataFrame, tx: DataFrame):
     outcomes = out.select(
         "event_id", "merchant_id", "user_id", code.alias("code"),
         F.coalesce("tickets", F.lit(0)).cast("bigint").alias("tickets"),
-        F.coalesce("amount", ZERO_SUM).alias("amount"),
+        F.coalesce("amount", zero_sum()).alias("amount"),
         F.when(F.col("tickets").isNotNull(), payout_token(F.col("event_id"))).alias("payout_token"),
     )
     moved = moved.withColumn("payout_token", payout_token(F.col("order_id")))
