@@ -48,19 +48,21 @@ def balance_monthly(tx: DataFrame, as_of=DEFAULT_AS_OF, zone: str = LOCAL_ZONE)
     """Three months of paid-out net per merchant and local day, with month and grand totals.
 
     Flat: one row per merchant-day repeating its month total and the merchant's
-    grand total. The windows run over merchant-day rows, at most ~93 per merchant.
+    grand total. Both totals are windows over the merchant-day rows (at most ~93
+    per merchant), which share one partitioning by merchant.
     """
     days = _daily_net(tx, as_of, 3, zone).select(
         "merchant_id",
         F.date_format("local_day", "yyyy-MM").alias("month"),
-        F.dayofmonth("local_day").alias("day"),
+        F.dayofmonth("local_day").cast("int").alias("day"),
         "amount",
     )
-    months = days.groupBy("merchant_id", "month").agg(sum_money(F.col("amount")).alias("total"))
-    grand = Window.partitionBy("merchant_id")
-    months = months.withColumn("cash_flow", F.sum("total").over(grand).cast(SUM_MONEY))
-    return days.join(months, ["merchant_id", "month"]).select(
-        "merchant_id", "month", F.col("day").cast("int").alias("day"), "amount", "total", "cash_flow"
+    merchant = Window.partitionBy("merchant_id")
+    month = Window.partitionBy("merchant_id", "month")
+    return days.select(
+        "merchant_id", "month", "day", "amount",
+        F.sum("amount").over(month).cast(SUM_MONEY).alias("total"),
+        F.sum("amount").over(merchant).cast(SUM_MONEY).alias("cash_flow"),
     )
 
 
