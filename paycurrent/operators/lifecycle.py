@@ -451,6 +451,28 @@ def void_replies(requests: DataFrame) -> DataFrame:
     )
 
 
+def next_replies(voids: DataFrame, replies: DataFrame) -> DataFrame:
+    """Each void's first PSP reply at or after it, by ``(event_ts, event_id)``.
+
+    Voids and replies of a ticket are sorted newest first and a running ``last``
+    carries the nearest later reply to each void in one pass.
+    """
+    live = voids.select("ticket_number", "event_id", "event_ts", F.lit(0).alias("_k"), F.lit(None).cast("int").alias("reply_code"))
+    rp = replies.join(live.select("ticket_number").distinct(), "ticket_number", "left_semi").select(
+        "ticket_number", "event_id", "event_ts", F.lit(1).alias("_k"), "reply_code"
+    )
+    w = Window.partitionBy("ticket_number").orderBy(F.col("event_ts").desc(), F.col("event_id").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    reply = F.when(F.col("_k") == 1, F.struct(F.col("reply_code").alias("code")))
+    return (
+        live.unionByName(rp)
+        .withColumn("_r", F.last(reply, ignorenulls=True).over(w))
+        .filter(F.col("_k") == 0)
+        .select("event_id", F.col("_r.code").alias("_reply"), F.col("_r").isNotNull().alias("_has"))
+    )
+
+
 def void_transactions(cmds: DataFrame, replies: DataFrame, tx: DataFrame, zone: str = LOCAL_ZONE):
     """Per void: 100, 404, 300 (not approved or unpaid), 110 (method not 1) or 200.
 
@@ -463,16 +485,7 @@ def void_transactions(cmds: DataFrame, replies: DataFrame, tx: DataFrame, zone:
     )
     c = cmds.join(led, "ticket_number", "left")
     known = F.col("valid") & F.col("_known").isNotNull()
-    live = c.filter(known).select("ticket_number", "event_id", "event_ts", F.lit(0).alias("_k"), F.lit(None).cast("int").alias("reply_code"))
-    rp = replies.join(live.select("ticket_number").distinct(), "ticket_number", "left_semi").select(
-        "ticket_number", "event_id", "event_ts", F.lit(1).alias("_k"), "reply_code"
-    )
-    w = Window.partitionBy("ticket_number").orderBy("event_ts", "event_id").rowsBetween(0, Window.unboundedFollowing)
-    nxt = live.unionByName(rp).withColumn(
-        "_reply", F.first(F.when(F.col("_k") == 1, F.col("reply_code")), ignorenulls=True).over(w)
-    ).withColumn(
-        "_has", F.max(F.when(F.col("_k") == 1, F.lit(True))).over(w)
-    ).filter(F.col("_k") == 0).select("event_id", "_reply", "_has")
+    nxt = next_replies(c.filter(known), replies)
     c = c.join(nxt, "event_id", "left")
     eligible = (F.col("s0") == APPROVED) & F.col("paid_date").isNotNull() & (F.col("payment_method_id") == 1)
     mover = c.filter(known & eligible & F.coalesce(F.col("_has"), F.lit(False))).groupBy("ticket_number").agg(

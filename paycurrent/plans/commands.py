@@ -264,3 +264,65 @@ def ledger_update_job(
         v.write("report", report)
         v.commit()
     return v.read("report")
+
+
+def _replay_commands(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Every applicable command of the feed in replay layout, and the payout orders."""
+    from paycurrent.operators import replay
+
+    none_b, none_i = F.lit(None).cast("boolean"), F.lit(None).cast("int")
+    none_s = F.lit(None).cast("string")
+
+    def shaped(df: DataFrame, kind: str, approve=None, target=None, reply=None, has=None) -> DataFrame:
+        return df.select(
+            "ticket_number", F.lit(kind).alias("kind"), "event_id", "event_ts",
+            (approve if approve is not None else none_b).alias("approve"),
+            (target if target is not None else none_i).alias("target"),
+            (reply if reply is not None else none_i).alias("reply_code"),
+            (has if has is not None else none_b).alias("has_reply"), none_s.alias("token"),
+        )
+
+    def tokened(route: str) -> DataFrame:
+        ev = lc.token_events(t.requests, route)
+        res = lc.resolve_tokens(ev.select("token"), t.ledger).filter(F.col("kind") == "found").select("token", "ticket_number")
+        return ev.join(res, "token")
+
+    visits = tokened(rq.CHECKOUT_VISIT).filter(F.col("valid"))
+    orders = tokened(rq.ORDER_REGISTER).filter(F.col("keys").isNotNull())
+    conf = lc.outcome_codes(lc.confirmation_events(t.requests), t.ledger).filter(F.col("code") == CODE_OK)
+    cb = lc.outcome_codes(lc.callback_events(t.requests), t.ledger).filter(F.col("code") == CODE_OK)
+    known = t.ledger.select("ticket_number")
+    settle = lc.settle_commands(t.requests).filter(F.col("valid")).join(known, "ticket_number", "left_semi")
+    voids = lc.void_commands(t.requests).filter(F.col("valid")).join(known, "ticket_number", "left_semi")
+    voids = voids.join(lc.next_replies(voids, lc.void_replies(t.requests)), "event_id", "left")
+    cmds = replay.command_table([
+        shaped(visits, "visit"), shaped(orders, "order"),
+        shaped(conf, "confirm", approve=F.col("approve")), shaped(cb, "callback", approve=F.col("approve")),
+        shaped(settle, "settle", target=F.col("target")),
+        shaped(voids, "void", reply=F.col("_reply"), has=F.coalesce(F.col("_has"), F.lit(False))),
+    ])
+    return cmds, lc.payout_orders(t.requests)
+
+
+def command_replay_job(spark: SparkSession, base: str) -> DataFrame:
+    """Fold every ledger command of the feed into a new snapshot; one row per touched ticket."""
+    from paycurrent.operators import replay
+
+    t = Tables(spark, base)
+    cmds, orders = _replay_commands(t)
+    final, per_command = replay.replay(cmds, orders, t.ledger)
+    final = final.cache()
+    cols = ["status_id", "paid_date", "updated_at", "payout_token", "payment_method_id"]
+    changes = final.select("ticket_number", *cols, *[F.lit(True).alias(c + "__w") for c in cols])
+    logs = per_command.filter(F.col("status_changed")).join(t.ledger.select("ticket_number", "merchant_id"), "ticket_number").select(
+        "event_id", "ticket_number", "merchant_id", "status_id", F.col("updated_at").alias("created_at")
+    )
+    return _commit(spark, "command_replay", base, {
+        "ledger": _snapshot(t.ledger, changes, cols),
+        "status_log": log_table_rows(logs),
+        "outcomes": per_command.select("event_id", "ticket_number", "kind", "code", "status_id"),
+        "touched": final.select(
+            "ticket_number", "status_id", "paid_date", "updated_at", "payout_token",
+            F.col("commands_applied").cast("bigint").alias("commands_applied"),
+        ),
+    }, "touched")
