@@ -672,7 +672,8 @@ def ledger_update(tx: DataFrame, patches: DataFrame, columns: list[str], order:
     """Overwrite the named columns from patches matched on ``ticket_number``.
 
     Several patches of one ticket reduce to the last by ``order`` (partial
-    aggregation). Returns ``(snapshot, report)``: the new snapshot and one report
+    aggregation). Returns ``(snapshot, report)``: the rewritten months of the new
+    snapshot (see :func:`read_snapshot`) and one report
     row per patched ticket with ``matched`` (false for unknown tickets), the
     number of patches and the written values.
     """
@@ -682,9 +683,41 @@ def ledger_update(tx: DataFrame, patches: DataFrame, columns: list[str], order:
         *[F.max_by(F.col(c), key).alias(c) for c in columns],
     )
     changes = last.select("ticket_number", *columns, *[F.lit(True).alias(c + "__w") for c in columns])
-    snapshot = apply_changes(tx, changes, columns)
+    snapshot = snapshot_months(tx, changes, columns)
     known = tx.select("ticket_number", F.lit(True).alias("_m"))
     report = last.join(known, "ticket_number", "left").select(
         "ticket_number", F.coalesce("_m", F.lit(False)).alias("matched"), "patches", *columns
     )
     return snapshot, report
+
+
+# ---------------------------------------------------------------- snapshots
+
+
+def touched_months(tx: DataFrame, changes: DataFrame) -> DataFrame:
+    """Creation months (``yyyy-MM``) holding a changed ticket; at most one row per calendar month."""
+    months = tx.select("ticket_number", F.date_format("created_at", "yyyy-MM").alias("created_month"))
+    return months.join(changes.select("ticket_number"), "ticket_number", "left_semi").select("created_month").distinct()
+
+
+def snapshot_months(tx: DataFrame, changes: DataFrame, columns: list[str]) -> DataFrame:
+    """The ledger rows of the touched creation months, with the changes applied.
+
+    A new snapshot rewrites only these months; every other month is unchanged
+    from the base. The month list is bounded by the calendar, so it is broadcast
+    (and prunes a month-partitioned ledger at the scan).
+    """
+    from paycurrent.operators.pricing import shard_layout
+
+    laid = shard_layout(tx)
+    rows = laid.join(F.broadcast(touched_months(tx, changes)), "created_month", "left_semi")
+    return shard_layout(apply_changes(rows.drop("shard", "created_month"), changes, columns))
+
+
+def read_snapshot(base_ledger: DataFrame, months_folder: DataFrame) -> DataFrame:
+    """A full snapshot: the base ledger outside the rewritten months, plus the rewritten months."""
+    from paycurrent.operators.pricing import shard_layout
+
+    rewritten = months_folder.select("created_month").distinct()
+    keep = shard_layout(base_ledger).join(F.broadcast(rewritten), "created_month", "left_anti")
+    return keep.unionByName(months_folder.select(*keep.columns))

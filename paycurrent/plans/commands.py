@@ -33,7 +33,14 @@ def _commit(spark: SparkSession, job: str, base: str, outputs: dict[str, DataFra
 
 
 def _snapshot(tx: DataFrame, changes: DataFrame, columns: list[str]) -> DataFrame:
-    return pricing.shard_layout(lc.apply_changes(tx, changes, columns))
+    """Rewritten creation months of the new ledger snapshot (see :func:`lc.read_snapshot`)."""
+    return lc.snapshot_months(tx, changes, columns)
+
+
+def ledger_snapshot(spark: SparkSession, base: str, job: str) -> DataFrame:
+    """The full ledger as of a job's committed batch for the data folder ``base``."""
+    v = Version(spark, job, batch_id_for(job, base))
+    return lc.read_snapshot(Tables(spark, base).ledger, v.read("ledger"))
 
 
 def tokens_report(spark: SparkSession, base: str) -> DataFrame:
@@ -260,7 +267,7 @@ def ledger_update_job(
     bid = batch_id_for("ledger_update", base, ",".join(columns), patches.semanticHash())
     v = Version(spark, "ledger_update", bid)
     if not v.committed:
-        v.write("ledger", pricing.shard_layout(snapshot), ["created_month"])
+        v.write("ledger", snapshot, ["created_month"])
         v.write("report", report)
         v.commit()
     return v.read("report")

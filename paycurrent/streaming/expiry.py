@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paycurrent.operators import lifecycle as lc
-from paycurrent.operators import pricing
 from paycurrent.plans.links import log_table_rows
 from paycurrent.schemas import REQUESTS
 from paycurrent.settings import LINK_EXPIRED, PENDING
@@ -79,7 +78,7 @@ def expire_batch(
     changes = everything.select(
         "ticket_number", F.lit(LINK_EXPIRED).alias("status_id"), F.lit(True).alias("status_id__w"),
     )
-    store.write("ledger", batch_id, pricing.shard_layout(lc.apply_changes(t.ledger, changes, ["status_id"])), ["created_month"])
+    store.write("ledger", batch_id, lc.snapshot_months(t.ledger, changes, ["status_id"]), ["created_month"])
     store.commit(batch_id)
     expired.unpersist()
 

@@ -293,3 +293,13 @@ def test_merchant_documents_sorted(spark):
     ])
     row = merchant_documents(docs, lookups(spark)).collect()[0]
     assert [tuple(e) for e in row["com_docs"]] == [("RUT", "", "Recibido", "NO")]
+
+
+def test_snapshot_rewrites_touched_months_only(spark):
+    t = tx(spark, [{"status_id": 14, "created_at": ts(f"2021-0{m}-10 00:00:00")} for m in (1, 2, 3)])
+    changes = spark.createDataFrame([("T00001", 15, True)], "ticket_number string, status_id int, status_id__w boolean")
+    months = lifecycle.snapshot_months(t, changes, ["status_id"])
+    assert {r["created_month"] for r in months.collect()} == {"2021-02"}
+    full = lifecycle.read_snapshot(t, months)
+    got = {r["ticket_number"]: r["status_id"] for r in full.collect()}
+    assert got == {"T00000": 14, "T00001": 15, "T00002": 14}
