@@ -526,16 +526,20 @@ def void_transactions(cmds: DataFrame, replies: DataFrame, tx: DataFrame, zone:
         "event_id", "event_ts", "ticket_number", "code",
         F.when(accepted & F.coalesce(F.col("_has"), F.lit(False)), F.col("_reply")).cast("int").alias("reply_code"),
         after.cast("int").alias("status_id"), is_mover.alias("moves"), "notes", "agent_id",
-    )
-    psp = c.filter(accepted).select(
-        "event_id", "ticket_number",
-        F.to_json(F.struct(
+        F.when(accepted, F.to_json(F.struct(
             F.get_json_object("outcome_metadata", "$.receipt_code").alias("receipt_number"),
             F.col("ticket_number").alias("tn"),
             F.date_format(to_local("paid_date", zone), "yyyy-MM-dd").alias("paid_date"),
-        ), {"ignoreNullFields": "false"}).alias("request"),
+        ), {"ignoreNullFields": "false"})).alias("psp_request"),
+    )
+    return outcomes, void_requests(outcomes)
+
+
+def void_requests(outcomes: DataFrame) -> DataFrame:
+    """Outbox of PSP void requests: one per accepted void."""
+    return outcomes.filter(F.col("psp_request").isNotNull()).select(
+        "event_id", "ticket_number", F.col("psp_request").alias("request")
     )
-    return outcomes, psp
 
 
 def payout_orders(requests: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from paycurrent.operators.views import current_profiles
 from paycurrent.plans.links import _created, creation_log_rows, log_table_rows
 from paycurrent.settings import CODE_OK, DEFAULT_URL_TEMPLATE, store_root
 from paycurrent.sources import requests as rq
-from paycurrent.sources.store import Version, append_once, batch_id_for
+from paycurrent.sources.store import Version, append_once, batch_id_for, cut
 from paycurrent.sources.tables import Tables
 
 CONFIRM_COLUMNS = ["status_id", "psp_id", "updated_at", "psp_approval_code", "masked_number", "paid_date", "buyer"]
@@ -53,8 +53,8 @@ def tokens_report(spark: SparkSession, base: str) -> DataFrame:
 
 def checkout_status_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    visits = lc.token_events(t.requests, rq.CHECKOUT_VISIT)
-    out = lc.checkout_status(visits, t.ledger).cache()
+    visits = cut(lc.token_events(t.requests, rq.CHECKOUT_VISIT))
+    out = cut(lc.checkout_status(visits, t.ledger))
     changes = lc.expiry_changes(out)
     logs = out.filter(F.col("expires")).join(t.ledger.select("ticket_number", "merchant_id"), "ticket_number").select(
         "event_id", "ticket_number", "merchant_id", "status_id", F.col("event_ts").alias("created_at")
@@ -72,7 +72,7 @@ def _confirmations(t: Tables) -> DataFrame:
 
 def _callbacks(t: Tables) -> tuple[DataFrame, DataFrame]:
     """Coded callbacks with their resolved customers, and the resolution rows."""
-    cb = lc.outcome_codes(lc.callback_events(t.requests), t.ledger)
+    cb = cut(lc.outcome_codes(lc.callback_events(t.requests), t.ledger))
     applied = cb.filter(F.col("code") == CODE_OK)
     resolved = lc.resolve_customers(applied, t.buyers)
     cb = cb.join(resolved.select("event_id", "customer_id"), "event_id", "left")
@@ -88,13 +88,13 @@ def _outcome_job(spark, base, job, conf: bool, cbk: bool, columns: list[str], re
     parts, coded, extra = [], [], {}
     c_applied = b_applied = None
     if conf:
-        c = _confirmations(t).cache()
+        c = cut(_confirmations(t))
         coded.append(c.select("event_id", "kind", "ticket_number", "code"))
         c_applied = c.filter(F.col("code") == CODE_OK)
         parts.append(c_applied.select("event_id", "ticket_number", "merchant_id", "status_id", "event_ts", "approve", "amount_due"))
     if cbk:
         b, resolved = _callbacks(t)
-        b = b.cache()
+        b = cut(b)
         coded.append(b.select("event_id", "kind", "ticket_number", "code"))
         b_applied = b.filter(F.col("code") == CODE_OK)
         parts.append(b_applied.select("event_id", "ticket_number", "merchant_id", "status_id", "event_ts", "approve", "amount_due"))
@@ -103,7 +103,7 @@ def _outcome_job(spark, base, job, conf: bool, cbk: bool, columns: list[str], re
     for p in parts[1:]:
         applied = applied.unionByName(p)
     writes = lc.outcome_writes(c_applied, b_applied)
-    changes = lc.last_writes(writes, columns).cache()
+    changes = cut(lc.last_writes(writes, columns))
     final = lc.final_values(t.ledger, changes, columns)
     codes_df = coded[0]
     for p in coded[1:]:
@@ -169,7 +169,7 @@ def status_log_append_job(spark: SparkSession, base: str) -> DataFrame:
 
 def settle_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    out = lc.settle_transactions(lc.settle_commands(t.requests), t.ledger).cache()
+    out = cut(lc.settle_transactions(cut(lc.settle_commands(t.requests)), t.ledger))
     ok = out.filter(F.col("code") == CODE_OK)
     last = ok.groupBy("ticket_number").agg(F.max_by(F.struct("status_id", "event_ts"), lc.order_key()).alias("l"))
     changes = last.select(
@@ -188,8 +188,9 @@ def settle_job(spark: SparkSession, base: str) -> DataFrame:
 
 def void_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    out, psp = lc.void_transactions(lc.void_commands(t.requests), lc.void_replies(t.requests), t.ledger)
-    out = out.cache()
+    out, _ = lc.void_transactions(cut(lc.void_commands(t.requests)), cut(lc.void_replies(t.requests)), t.ledger)
+    out = cut(out)
+    psp = lc.void_requests(out)
     movers = out.filter(F.col("moves"))
     changes = movers.select(
         "ticket_number", "status_id", F.lit(True).alias("status_id__w"),
@@ -208,8 +209,8 @@ def void_job(spark: SparkSession, base: str) -> DataFrame:
 
 def payouts_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    out, moved = lc.request_payouts(lc.payout_orders(t.requests), t.ledger)
-    moved = moved.cache()
+    out, moved = lc.request_payouts(cut(lc.payout_orders(t.requests)), t.ledger)
+    moved = cut(moved)
     changes = moved.select(
         "ticket_number", F.lit(15).alias("status_id"), F.lit(True).alias("status_id__w"),
         "payout_token", F.lit(True).alias("payout_token__w"),
@@ -229,7 +230,7 @@ def payouts_job(spark: SparkSession, base: str) -> DataFrame:
 def change_profiles_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     cur = current_profiles(t.profiles)
-    out = lc.change_profiles(lc.profile_commands(t.requests), cur).cache()
+    out = cut(lc.change_profiles(cut(lc.profile_commands(t.requests)), cur))
     ok = out.filter(F.col("code") == CODE_OK)
     pid = F.xxhash64(F.lit("profile-change"), "event_id").bitwiseAND(F.lit(0x3FFFFFFFFFFFFFFF))
     rows = ok.join(cur.select("merchant_id", "profile_status"), "merchant_id", "left").select(
@@ -244,8 +245,8 @@ def change_profiles_job(spark: SparkSession, base: str) -> DataFrame:
 
 def attach_orders_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    touched, outcomes = lc.attach_psp_orders(lc.token_events(t.requests, rq.ORDER_REGISTER), t.ledger)
-    touched = touched.cache()
+    touched, outcomes = lc.attach_psp_orders(cut(lc.token_events(t.requests, rq.ORDER_REGISTER)), t.ledger)
+    touched = cut(touched)
     changes = touched.select(
         "ticket_number", "psp_order_metadata", F.lit(True).alias("psp_order_metadata__w"),
         "updated_at", F.lit(True).alias("updated_at__w"),
@@ -318,7 +319,7 @@ def command_replay_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     cmds, orders = _replay_commands(t)
     final, per_command = replay.replay(cmds, orders, t.ledger)
-    final = final.cache()
+    final = cut(final)
     cols = ["status_id", "paid_date", "updated_at", "payout_token", "payment_method_id"]
     changes = final.select("ticket_number", *cols, *[F.lit(True).alias(c + "__w") for c in cols])
     logs = per_command.filter(F.col("status_changed")).join(t.ledger.select("ticket_number", "merchant_id"), "ticket_number").select(

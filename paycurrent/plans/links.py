@@ -14,7 +14,7 @@ from paycurrent.functions.timeutil import to_local
 from paycurrent.operators import pricing
 from paycurrent.settings import DEFAULT_NOW, DEFAULT_URL_TEMPLATE, PENDING, store_root
 from paycurrent.sources import requests as rq
-from paycurrent.sources.store import append_once
+from paycurrent.sources.store import append_once, cut
 from paycurrent.sources.tables import Tables
 
 LINK_ROUTES = (rq.SEND_PAYMENT, rq.GENERATE_V2)
@@ -78,10 +78,9 @@ def create_links_job(spark: SparkSession, base: str, url_template: str = DEFAULT
     """Create links: append pending ledger rows and their creation log rows, return outcomes."""
     t = Tables(spark, base)
     outcomes, minted = _created(t, url_template)
-    minted = minted.cache()
+    minted = cut(minted)
     store_ledger_rows(spark, pricing.new_ledger_rows(minted))
     store_log_rows(spark, log_table_rows(creation_log_rows(minted)))
-    minted.unpersist()
     return outcomes
 
 
@@ -95,7 +94,7 @@ def ledger_append_job(spark: SparkSession, base: str) -> DataFrame:
 def _assign(spark: SparkSession, base: str, route: str, with_vat: bool) -> DataFrame:
     t = Tables(spark, base)
     s = pricing.signups(rq.events_on(t.requests, route), with_vat)
-    out = pricing.assign_plan(s, t.plans, t.codes).cache()
+    out = cut(pricing.assign_plan(s, t.plans, t.codes))
     ok = out.filter(F.col("code") == 200)
     pid = F.xxhash64(F.lit(route), "event_id").bitwiseAND(F.lit(0x3FFFFFFFFFFFFFFF))
     rows = ok.select(

@@ -97,3 +97,22 @@ def append_once(spark: SparkSession, path: str, df: DataFrame, key: list[str]) -
         have = spark.read.parquet(path).select(*key)
         df = df.join(have, key, "left_anti")
     df.write.mode("append").parquet(path)
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as a reliable checkpoint and continue from it.
+
+    Command jobs reuse intermediate results several times; a checkpoint in the
+    shared checkpoint folder both survives executor loss and cuts the lineage,
+    so later actions neither recompute nor re-plan it. The folder comes from the
+    session's ``spark.checkpoint.dir``, else a folder in the store.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        shared = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(shared or f"{store_root(df.sparkSession)}/_checkpoints")
+    # Persist first: writing a reliable checkpoint otherwise computes the plan a second time.
+    held = df.persist()
+    out = held.checkpoint(eager=True)
+    held.unpersist()
+    return out

@@ -19,6 +19,7 @@ from paycurrent.plans.links import log_table_rows
 from paycurrent.schemas import REQUESTS
 from paycurrent.settings import LINK_EXPIRED, PENDING
 from paycurrent.sources import requests as rq
+from paycurrent.sources.store import cut
 from paycurrent.sources.tables import Tables
 from paycurrent.streaming.common import BatchStore, read_feed, run_available
 
@@ -62,9 +63,9 @@ def expire_batch(
     else:
         decided = undecided.filter(F.col("ticket_expires_at") <= F.lit(wm))
         still = undecided.filter(F.col("ticket_expires_at") > F.lit(wm))
-    expired = decided.join(blocked, "ticket_number", "left_anti").select(
+    expired = cut(decided.join(blocked, "ticket_number", "left_anti").select(
         "ticket_number", "merchant_id", F.col("ticket_expires_at").alias("expired_at")
-    ).cache()
+    ))
     store.write("expired", batch_id, expired)
     store.write("blocked", batch_id, blocked.join(still.select("ticket_number"), "ticket_number", "left_semi"))
     store.write("watermark", batch_id, spark.createDataFrame([(wm,)], "watermark timestamp_ntz"))
@@ -80,7 +81,6 @@ def expire_batch(
     )
     store.write("ledger", batch_id, lc.snapshot_months(t.ledger, changes, ["status_id"]), ["created_month"])
     store.commit(batch_id)
-    expired.unpersist()
 
 
 def stream_link_expiry(

@@ -16,6 +16,7 @@ from paycurrent.plans.links import LINK_ROUTES, creation_log_rows, log_table_row
 from paycurrent.schemas import REQUESTS
 from paycurrent.settings import DEFAULT_URL_TEMPLATE
 from paycurrent.sources import requests as rq
+from paycurrent.sources.store import cut
 from paycurrent.sources.tables import Tables
 from paycurrent.streaming.common import BatchStore, anti, ids_in, read_feed, run_available
 
@@ -32,12 +33,11 @@ def link_batch(spark, t: Tables, store: BatchStore, url_template: str, batch: Da
     if made is not None:
         tickets = tickets.unionByName(made.select("ticket_number"))
     outcomes, minted = pricing.create_links(quotes, tickets, url_template)
-    minted = minted.cache()
+    minted = cut(minted)
     store.write("outcomes", batch_id, outcomes)
     store.write("ledger", batch_id, pricing.shard_layout(pricing.new_ledger_rows(minted)))
     store.write("status_log", batch_id, log_table_rows(creation_log_rows(minted)))
     store.commit(batch_id)
-    minted.unpersist()
 
 
 def stream_link_requests(
