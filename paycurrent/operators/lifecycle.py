@@ -24,11 +24,10 @@ from pyspark.sql import functions as F
 from paycurrent.functions.money import zero_sum, net
 from paycurrent.functions.tokens import ticket_of
 from paycurrent.operators.audit import iso_text
-from paycurrent.operators.filters import in_scope
 from paycurrent.schemas import SUM_MONEY
 from paycurrent.settings import (
     APPROVED, CODE_ALREADY_PROCESSED, CODE_BAD_PARAMS, CODE_NOT_FOUND, CODE_NOT_VOIDABLE, CODE_OK,
-    CODE_REFUSED, CODE_WRITE_FAILED, LINK_EXPIRED, LOCAL_ZONE, PAYABLE, PENDING, REJECTED_BY_PSP,
+    CODE_REFUSED, CODE_WRITE_FAILED, LINK_EXPIRED, LOCAL_ZONE, PENDING, REJECTED_BY_PSP,
     VOID_CLAIM, VOID_DONE, VOID_MANUAL,
 )
 from paycurrent.functions.timeutil import to_local
@@ -347,7 +346,6 @@ def merge_last_writes(old: DataFrame | None, new: DataFrame, columns: list[str])
 
 def apply_changes(tx: DataFrame, changes: DataFrame, columns: list[str]) -> DataFrame:
     """New snapshot: ledger columns overwritten where a change writes them."""
-    keep = [c for c in tx.columns if c not in columns]
     ch = changes.select("ticket_number", *[F.col(c).alias("_n_" + c) for c in columns], *[F.col(c + "__w").alias("_w_" + c) for c in columns])
     j = tx.join(ch, "ticket_number", "left")
     cols = []
@@ -356,7 +354,6 @@ def apply_changes(tx: DataFrame, changes: DataFrame, columns: list[str]) -> Data
             cols.append(F.when(F.coalesce(F.col("_w_" + c), F.lit(False)), F.col("_n_" + c)).otherwise(F.col(c)).cast(tx.schema[c].dataType).alias(c))
         else:
             cols.append(F.col(c))
-    del keep
     return j.select(*cols)
 
 

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paycurrent.operators import lifecycle as lc
-from paycurrent.operators import pricing
 from paycurrent.operators.views import current_profiles
-from paycurrent.plans.links import _created, creation_log_rows, log_table_rows
+from paycurrent.plans.links import created_links, creation_log_rows, log_table_rows
 from paycurrent.settings import CODE_OK, DEFAULT_URL_TEMPLATE, store_root
 from paycurrent.sources import requests as rq
 from paycurrent.sources.store import Version, append_once, batch_id_for, cut
@@ -159,7 +158,7 @@ def approved_events_report(spark: SparkSession, base: str, currency: str = "USD"
 def status_log_append_job(spark: SparkSession, base: str) -> DataFrame:
     """History rows of link creations and applied outcomes, appended once per event."""
     t = Tables(spark, base)
-    _, minted = _created(t, DEFAULT_URL_TEMPLATE)
+    _, minted = created_links(t, DEFAULT_URL_TEMPLATE)
     c = _confirmations(t).filter(F.col("code") == CODE_OK)
     b = lc.outcome_codes(lc.callback_events(t.requests), t.ledger).filter(F.col("code") == CODE_OK)
     rows = creation_log_rows(minted).unionByName(lc.outcome_log_rows(c)).unionByName(lc.outcome_log_rows(b))

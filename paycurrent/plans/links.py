@@ -36,12 +36,12 @@ def preview_report(spark: SparkSession, base: str) -> DataFrame:
     return pricing.preview_links(_quotes(t, (rq.PREVIEW_V2,)))
 
 
-def _created(t: Tables, url_template: str):
+def created_links(t: Tables, url_template: str):
     return pricing.create_links(_quotes(t, LINK_ROUTES), t.ledger, url_template)
 
 
 def mint_report(spark: SparkSession, base: str, url_template: str = DEFAULT_URL_TEMPLATE) -> DataFrame:
-    _, minted = _created(Tables(spark, base), url_template)
+    _, minted = created_links(Tables(spark, base), url_template)
     return minted.select("event_id", "ticket_number", "token", "checkout_url", "ticket_expires_at")
 
 
@@ -77,7 +77,7 @@ def store_log_rows(spark: SparkSession, rows: DataFrame) -> None:
 def create_links_job(spark: SparkSession, base: str, url_template: str = DEFAULT_URL_TEMPLATE) -> DataFrame:
     """Create links: append pending ledger rows and their creation log rows, return outcomes."""
     t = Tables(spark, base)
-    outcomes, minted = _created(t, url_template)
+    outcomes, minted = created_links(t, url_template)
     minted = cut(minted)
     store_ledger_rows(spark, pricing.new_ledger_rows(minted))
     store_log_rows(spark, log_table_rows(creation_log_rows(minted)))

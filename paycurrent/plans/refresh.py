@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paycurrent.functions.money import SUM_MONEY
 from paycurrent.operators import backoffice, balances, views
-from paycurrent.plans.reports import _dash
+from paycurrent.plans.reports import dashboard_rows
 from paycurrent.settings import DEFAULT_AS_OF
 from paycurrent.sources.store import Version, batch_id_for
 from paycurrent.sources.tables import Tables
@@ -66,7 +66,7 @@ def merchant_reports_refresh(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF
 def backoffice_reports_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Store the back-office reports with default parameters and return a daily summary."""
     t = Tables(spark, base)
-    dash = _dash(t)
+    dash = dashboard_rows(t)
     docs = views.merchant_documents(t.tax_documents, t.codes)
     reports = {
         "transaction_tracking": backoffice.transaction_tracking(dash),

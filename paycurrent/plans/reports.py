@@ -57,7 +57,7 @@ def dashboard_report(spark: SparkSession, base: str) -> DataFrame:
     return views.dashboard_transactions(t.ledger, t.merchants, t.merchant_users, t.plans, t.codes)
 
 
-def _dash(t: Tables, tx: DataFrame | None = None) -> DataFrame:
+def dashboard_rows(t: Tables, tx: DataFrame | None = None) -> DataFrame:
     return views.dashboard_wide(tx if tx is not None else t.ledger, t.merchants, t.merchant_users, t.plans, t.codes)
 
 
@@ -65,7 +65,7 @@ def tracking_report(
     spark: SparkSession, base: str, status_id=None, agreement_id=None, start_date=None, end_date=None
 ) -> DataFrame:
     t = Tables(spark, base)
-    return backoffice.transaction_tracking(_dash(t), status_id, agreement_id, start_date, end_date)
+    return backoffice.transaction_tracking(dashboard_rows(t), status_id, agreement_id, start_date, end_date)
 
 
 def merchant_tracking_report(
@@ -74,7 +74,7 @@ def merchant_tracking_report(
 ) -> DataFrame:
     t = Tables(spark, base)
     tx = t.ledger.filter(F.col("merchant_id") == int(merchant_id))
-    return backoffice.transaction_tracking(_dash(t, tx), status_id, agreement_id, start_date, end_date)
+    return backoffice.transaction_tracking(dashboard_rows(t, tx), status_id, agreement_id, start_date, end_date)
 
 
 def merchants_joined_report(spark: SparkSession, base: str, start_date=None, end_date=None) -> DataFrame:
@@ -113,7 +113,7 @@ def plan_catalog_report(spark: SparkSession, base: str, country_id: int = 1) ->
 def settlement_report(spark: SparkSession, base: str, status_id=None, start_date=None, end_date=None) -> DataFrame:
     t = Tables(spark, base)
     docs = views.merchant_documents(t.tax_documents, t.codes)
-    return backoffice.sales_settlement(_dash(t), docs, status_id, start_date, end_date)
+    return backoffice.sales_settlement(dashboard_rows(t), docs, status_id, start_date, end_date)
 
 
 def regular_customers_report(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:

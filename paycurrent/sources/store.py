@@ -17,7 +17,7 @@ from paycurrent.settings import store_root
 COMMIT_MARKER = "_COMMITTED"
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -25,7 +25,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     return bool(fs.exists(p))
 
 
@@ -64,7 +64,7 @@ class Version:
         return self.spark.read.parquet(self.table_path(name))
 
     def commit(self) -> None:
-        fs, p = _fs(self.spark, f"{self.path}/{COMMIT_MARKER}")
+        fs, p = hadoop_fs(self.spark, f"{self.path}/{COMMIT_MARKER}")
         out = fs.create(p, True)
         out.write(bytearray(self.batch_id.encode("utf-8")))
         out.close()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paycurrent.settings import store_root
-from paycurrent.sources.store import _fs, path_exists
+from paycurrent.sources.store import hadoop_fs, path_exists
 
 
 class BatchStore:
@@ -32,7 +32,7 @@ class BatchStore:
         path = f"{self.root}/_commits"
         if not path_exists(self.spark, path):
             return []
-        fs, p = _fs(self.spark, path)
+        fs, p = hadoop_fs(self.spark, path)
         return sorted(int(s.getPath().getName()) for s in fs.listStatus(p))
 
     def is_committed(self, batch_id: int) -> bool:
@@ -62,7 +62,7 @@ class BatchStore:
         return ids[-1] if ids else None
 
     def commit(self, batch_id: int) -> None:
-        fs, p = _fs(self.spark, self._commit_path(batch_id))
+        fs, p = hadoop_fs(self.spark, self._commit_path(batch_id))
         out = fs.create(p, True)
         out.write(bytearray(str(batch_id).encode("ascii")))
         out.close()
@@ -77,7 +77,7 @@ def read_feed(spark: SparkSession, path: str, schema: T.StructType, max_files: i
     r = spark.readStream.schema(schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", int(max_files))
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         return r.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
     return r.parquet(path)
@@ -98,13 +98,24 @@ def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.createDataFrame([], df.schema)
 
 
-def ids_in(df: DataFrame | None, col: str = "event_id") -> DataFrame | None:
-    return None if df is None else df.select(col).distinct()
-
-
 def anti(df: DataFrame, seen: DataFrame | None, col: str = "event_id") -> DataFrame:
     return df if seen is None else df.join(seen, col, "left_anti")
 
 
 def lit_null(typ: str):
     return F.lit(None).cast(typ)
+
+
+def seen_in_range(stored: DataFrame | None, batch: DataFrame, time_col: str, key: str = "event_id") -> DataFrame | None:
+    """Stored keys whose time lies in the batch's time range.
+
+    A redelivery or copy keeps the original's time, so a micro-batch only needs
+    the stored keys within its own time range; the range filter lets parquet
+    statistics skip the rest of the stored table.
+    """
+    if stored is None:
+        return None
+    lo, hi = batch.agg(F.min(time_col), F.max(time_col)).first()
+    if lo is None:
+        return None
+    return stored.filter((F.col(time_col) >= F.lit(lo)) & (F.col(time_col) <= F.lit(hi))).select(key).distinct()

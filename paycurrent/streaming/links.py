@@ -18,7 +18,7 @@ from paycurrent.settings import DEFAULT_URL_TEMPLATE
 from paycurrent.sources import requests as rq
 from paycurrent.sources.store import cut
 from paycurrent.sources.tables import Tables
-from paycurrent.streaming.common import BatchStore, anti, ids_in, read_feed, run_available
+from paycurrent.streaming.common import BatchStore, anti, read_feed, run_available, seen_in_range
 
 OUTCOME_SCHEMA = "event_id bigint, code int, ticket_number string, token string, checkout_url string, amount_due decimal(18,2)"
 
@@ -26,7 +26,7 @@ OUTCOME_SCHEMA = "event_id bigint, code int, ticket_number string, token string,
 def link_batch(spark, t: Tables, store: BatchStore, url_template: str, batch: DataFrame, batch_id: int) -> None:
     if store.is_committed(batch_id):
         return
-    ev = anti(rq.first_arrivals(rq.parse_requests(batch)), ids_in(store.read("outcomes")))
+    ev = anti(rq.first_arrivals(rq.parse_requests(batch)), seen_in_range(store.read("outcomes"), batch, "event_ts"))
     quotes = pricing.quote_fees(pricing.link_requests(ev), t.profiles, t.plans, t.merchants, t.codes)
     made = store.read("ledger")
     tickets = t.ledger.select("ticket_number")
@@ -34,7 +34,7 @@ def link_batch(spark, t: Tables, store: BatchStore, url_template: str, batch: Da
         tickets = tickets.unionByName(made.select("ticket_number"))
     outcomes, minted = pricing.create_links(quotes, tickets, url_template)
     minted = cut(minted)
-    store.write("outcomes", batch_id, outcomes)
+    store.write("outcomes", batch_id, outcomes.join(ev.select("event_id", "event_ts"), "event_id"))
     store.write("ledger", batch_id, pricing.shard_layout(pricing.new_ledger_rows(minted)))
     store.write("status_log", batch_id, log_table_rows(creation_log_rows(minted)))
     store.commit(batch_id)
@@ -55,7 +55,7 @@ def stream_link_requests(
     out = store.read("outcomes")
     if out is None:
         return spark.createDataFrame([], OUTCOME_SCHEMA)
-    return out.drop("batch")
+    return out.drop("batch", "event_ts")
 
 
 def stream_link_requests_job(spark: SparkSession, base: str) -> DataFrame:
