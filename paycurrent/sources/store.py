@@ -111,6 +111,11 @@ def cut(df: DataFrame) -> DataFrame:
     if sc.getCheckpointDir() is None:
         shared = df.sparkSession.conf.get("spark.checkpoint.dir", None)
         sc.setCheckpointDir(shared or f"{store_root(df.sparkSession)}/_checkpoints")
+    # Unions of several shuffled branches add up their partitions; keep at most
+    # the session's shuffle width (a narrow coalesce, no extra shuffle).
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    if df.rdd.getNumPartitions() > width:
+        df = df.coalesce(width)
     # Persist first: writing a reliable checkpoint otherwise computes the plan a second time.
     held = df.persist()
     out = held.checkpoint(eager=True)
