@@ -21,6 +21,28 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def read_jdbc(
+    spark: SparkSession, url: str, relation: str, name: str, partition_column: str | None = None,
+    lower: int | None = None, upper: int | None = None, partitions: int | None = None,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """A relation of a live database, read in parallel ranges and cast to the declared schema.
+
+    With ``partition_column`` (a numeric key such as ``id``) Spark issues
+    ``partitions`` range queries between ``lower`` and ``upper`` instead of one.
+    """
+    r = spark.read.format("jdbc").option("url", url).option("dbtable", relation)
+    if partition_column:
+        r = (
+            r.option("partitionColumn", partition_column).option("lowerBound", str(lower))
+            .option("upperBound", str(upper)).option("numPartitions", str(partitions or 1))
+        )
+    for k, v in (options or {}).items():
+        r = r.option(k, v)
+    df = r.load()
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLES[name].fields])
+
+
 class Tables:
     """Lazy handles on the tables of one data folder."""
 
