@@ -14,6 +14,8 @@ folding a ticket's commands in Python:
 * A payout order moves the approved tickets in its scope that no earlier order
   moved, so each ticket goes to the first covering order, found by joining
   tickets to per-merchant and per-user first orders.
+* A plan change applies only when the stated current plan matches, a chain
+  folded per merchant in one streaming pass over sorted partitions.
 """
 
 from __future__ import annotations
@@ -601,32 +603,14 @@ def profile_commands(requests: DataFrame) -> DataFrame:
 def change_profiles(cmds: DataFrame, current: DataFrame) -> DataFrame:
     """Swap a merchant's plan when the stated current plan matches, in command order.
 
-    Each merchant's valid commands are folded in order with ``aggregate`` on the
-    JVM; plan changes are back-office actions, so a merchant's list is short.
+    Each merchant's valid commands are folded in one streaming pass over sorted
+    partitions (see :mod:`paycurrent.operators.sequences`).
     """
-    valid = cmds.filter(F.col("valid") & F.col("merchant_id").isNotNull())
-    per = valid.groupBy("merchant_id").agg(
-        F.sort_array(F.collect_list(F.struct("event_ts", "event_id", "current_id", "new_id"))).alias("cmds")
-    ).join(current.select("merchant_id", F.col("charging_mode_id").alias("p0")), "merchant_id", "left")
-    init = F.struct(
-        F.col("p0").alias("plan"),
-        F.array().cast("array<struct<event_id:bigint,code:int,plan:int>>").alias("out"),
-    )
-
-    def step(acc, c):
-        hit = acc["plan"].isNotNull() & (acc["plan"] == c["current_id"])
-        plan = F.when(hit, c["new_id"]).otherwise(acc["plan"])
-        code = F.when(hit, F.lit(CODE_OK)).otherwise(F.lit(CODE_WRITE_FAILED))
-        rec = F.struct(c["event_id"].alias("event_id"), code.cast("int").alias("code"), plan.cast("int").alias("plan"))
-        return F.struct(plan.alias("plan"), F.concat(acc["out"], F.array(rec)).alias("out"))
+    from paycurrent.operators.sequences import plan_changes
 
-    folded = per.select("merchant_id", F.explode(F.aggregate("cmds", init, step)["out"]).alias("r")).select(
-        "merchant_id", F.col("r.event_id").alias("event_id"), F.col("r.code").alias("code"),
-        F.col("r.plan").alias("charging_mode_id"),
-    )
-    out = cmds.select("event_id", "event_ts", "merchant_id", "valid", "new_id", "agent_id").join(
-        folded.drop("merchant_id"), "event_id", "left"
-    )
+    valid = cmds.filter(F.col("valid") & F.col("merchant_id").isNotNull())
+    folded = plan_changes(valid, current)
+    out = cmds.select("event_id", "event_ts", "merchant_id", "valid", "agent_id").join(folded, "event_id", "left")
     return out.select(
         "event_id", "event_ts", "merchant_id",
         F.when(~F.col("valid"), F.lit(CODE_BAD_PARAMS)).otherwise(F.coalesce("code", F.lit(CODE_WRITE_FAILED))).cast("int").alias("code"),
