@@ -303,3 +303,41 @@ def test_snapshot_rewrites_touched_months_only(spark):
     full = lifecycle.read_snapshot(t, months)
     got = {r["ticket_number"]: r["status_id"] for r in full.collect()}
     assert got == {"T00000": 14, "T00001": 15, "T00002": 14}
+
+
+def test_trace_records(spark):
+    # Made-up access records; the Authorization value is a placeholder, not a credential.
+    base = {"method": "GET", "endpoint": "e", "remote_addr": "10.0.0.1", "user_agent": "ua", "message": "m",
+            "code": 200, "started_at": ts("2021-06-01 00:00:00"), "ended_at": ts("2021-06-01 00:00:01.2345678"),
+            "uri_params": {}, "json_params": {"card": "x", "keep": "y"}}
+    rows = [
+        {**base, "record_id": 1, "path": "/a", "host": "h:5000", "status": 200, "request_id": "",
+         "headers": {"Authorization": "placeholder", "X-Forwarded-For": "1.2.3.4"}},
+        {**base, "record_id": 2, "path": "/b", "host": "h", "status": 404, "request_id": "rid", "correlation_id": "c",
+         "headers": {"X-Request-Id": "hdr"}},
+        {**base, "record_id": 3, "path": "/static/x.css", "host": "h", "status": 200, "request_id": "", "headers": {}},
+        {**base, "record_id": 4, "path": "/favicon.ico", "host": "h", "status": 200, "request_id": "", "headers": {}},
+        {**base, "record_id": 5, "path": "/c", "host": "h", "status": 500, "request_id": "r5", "headers": {}},
+    ]
+    out = {r["record_id"]: r for r in audit.request_trace_records(table(spark, "access_log", rows), ("card",)).collect()}
+    assert set(out) == {1, 2, 5}
+    assert (out[1]["level"], out[1]["ip"], out[1]["host"], out[1]["correlation_id"]) == ("INFO", "1.2.3.4", "h", "guest")
+    assert "Authorization" not in out[1]["headers"] and out[1]["json_params"] == {"keep": "y"}
+    assert out[1]["request_id"] and out[2]["request_id"] == "hdr" and out[5]["request_id"] == "r5"
+    assert (out[2]["level"], out[5]["level"]) == ("WARNING", "ERROR")
+    assert out[1]["tlapse"] == 1.234567  # timestamps keep microseconds
+
+
+def test_psp_log_ingest(spark):
+    keys = {"ticket_number": "T1", "method": "pay", "tlapse": "0.5", "req": {"a": 1}, "rsp_code": "0", "rsp": None, "level": "INFO"}
+    rows = [
+        {"record_id": 1, "received_at": ts("2021-06-01 00:00:00"), "body": json.dumps(keys)},
+        {"record_id": 1, "received_at": ts("2021-06-01 00:00:00"), "body": json.dumps(keys)},
+        {"record_id": 2, "received_at": ts("2021-06-01 00:00:00"), "body": json.dumps({**keys, "tlapse": "n/a"})},
+        {"record_id": 3, "received_at": ts("2021-06-01 00:00:00"), "body": json.dumps({**keys, "extra": 1})},
+        {"record_id": 4, "received_at": ts("2021-06-01 00:00:00"), "body": '{"ticket_number": "T'},
+    ]
+    good, bad = audit.psp_log_ingest(table(spark, "psp_calls", rows))
+    g = good.collect()
+    assert len(g) == 1 and g[0]["tlapse"] == 0.5 and g[0]["rsp"] == "null" and json.loads(g[0]["req"]) == {"a": 1}
+    assert sorted(r["record_id"] for r in bad.collect()) == [2, 3, 4]
