@@ -30,8 +30,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def batch_id_for(*parts: object) -> str:
-    """Stable batch id derived from the job's inputs, so a retry reuses it."""
-    h = hashlib.sha256("|".join(str(p) for p in parts).encode("utf-8")).hexdigest()
+    """Stable batch id derived from the job's inputs and the library version, so a retry reuses it."""
+    from paycurrent import __version__
+
+    h = hashlib.sha256("|".join(str(p) for p in (__version__, *parts)).encode("utf-8")).hexdigest()
     return h[:16]
 
 

@@ -19,7 +19,7 @@ from paycurrent.plans.links import log_table_rows
 from paycurrent.schemas import REQUESTS
 from paycurrent.settings import LINK_EXPIRED, PENDING
 from paycurrent.sources import requests as rq
-from paycurrent.sources.store import cut
+from paycurrent.sources.store import batch_id_for, cut
 from paycurrent.sources.tables import Tables
 from paycurrent.streaming.common import BatchStore, read_feed, run_available
 
@@ -89,8 +89,9 @@ def stream_link_expiry(
 ) -> DataFrame:
     """Run the expiry stream over everything available; return every link expired so far."""
     t = Tables(spark, base)
-    store = BatchStore(spark, "link_expiry", root)
-    src = read_feed(spark, feed or f"{t.base}/requests.parquet", REQUESTS, max_files)
+    source = feed or f"{t.base}/requests.parquet"
+    store = BatchStore(spark, f"link_expiry/{batch_id_for(source, t.base, delay)}", root)
+    src = read_feed(spark, source, REQUESTS, max_files)
     run_available(src, store.checkpoint, lambda df, bid: expire_batch(spark, t, store, delay, df, bid))
     out = store.read("expired")
     if out is None:

@@ -16,7 +16,7 @@ from paycurrent.plans.links import LINK_ROUTES, creation_log_rows, log_table_row
 from paycurrent.schemas import REQUESTS
 from paycurrent.settings import DEFAULT_URL_TEMPLATE
 from paycurrent.sources import requests as rq
-from paycurrent.sources.store import cut
+from paycurrent.sources.store import batch_id_for, cut
 from paycurrent.sources.tables import Tables
 from paycurrent.streaming.common import BatchStore, anti, read_feed, run_available, seen_in_range
 
@@ -46,11 +46,12 @@ def stream_link_requests(
 ) -> DataFrame:
     """Run link creation over everything available; return one outcome per event."""
     t = Tables(spark, base)
-    store = BatchStore(spark, "link_requests", root)
+    source = feed or f"{t.base}/requests.parquet"
+    store = BatchStore(spark, f"link_requests/{batch_id_for(source, t.base, url_template)}", root)
     cond = F.lit(False)
     for r in LINK_ROUTES:
         cond = cond | (F.col("path") == r)
-    src = read_feed(spark, feed or f"{t.base}/requests.parquet", REQUESTS, max_files).filter(cond)
+    src = read_feed(spark, source, REQUESTS, max_files).filter(cond)
     run_available(src, store.checkpoint, lambda df, bid: link_batch(spark, t, store, url_template, df, bid))
     out = store.read("outcomes")
     if out is None:
