@@ -341,3 +341,18 @@ def test_psp_log_ingest(spark):
     g = good.collect()
     assert len(g) == 1 and g[0]["tlapse"] == 0.5 and g[0]["rsp"] == "null" and json.loads(g[0]["req"]) == {"a": 1}
     assert sorted(r["record_id"] for r in bad.collect()) == [2, 3, 4]
+
+
+def test_json_export_round_trip(spark, store, sf_small):
+    from paycurrent.plans import audit as audit_jobs
+    from paycurrent.sources.store import Version, batch_id_for
+
+    rows = audit_jobs.settlement_export_job(spark, sf_small)
+    v = Version(spark, "settlement_export", batch_id_for("settlement_export", sf_small))
+    back = spark.read.text(v.table_path("json")).collect()
+    assert sorted(json.loads(r["value"])["ticket_number"] for r in back) == sorted(r["ticket_number"] for r in rows.collect())
+    got = {json.loads(r["value"])["ticket_number"]: json.loads(r["value"]) for r in back}
+    for r in rows.collect():
+        doc = json.loads(r["json"])
+        assert got[r["ticket_number"]] == doc
+        assert "com_docs" in doc and "T" in doc["trans_created_at"]
