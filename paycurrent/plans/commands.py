@@ -161,7 +161,7 @@ def status_log_append_job(spark: SparkSession, base: str) -> DataFrame:
     _, minted = created_links(t, DEFAULT_URL_TEMPLATE)
     c = _confirmations(t).filter(F.col("code") == CODE_OK)
     b = lc.outcome_codes(lc.callback_events(t.requests), t.ledger).filter(F.col("code") == CODE_OK)
-    rows = creation_log_rows(minted).unionByName(lc.outcome_log_rows(c)).unionByName(lc.outcome_log_rows(b))
+    rows = cut(creation_log_rows(minted).unionByName(lc.outcome_log_rows(c)).unionByName(lc.outcome_log_rows(b)))
     append_once(spark, f"{store_root(spark)}/status_log_events", log_table_rows(rows), ["event_id"])
     return rows.select("event_id", "ticket_number", "merchant_id", "status_id", "created_at")
 

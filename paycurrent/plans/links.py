@@ -79,6 +79,7 @@ def create_links_job(spark: SparkSession, base: str, url_template: str = DEFAULT
     t = Tables(spark, base)
     outcomes, minted = created_links(t, url_template)
     minted = cut(minted)
+    outcomes = cut(outcomes)
     store_ledger_rows(spark, pricing.new_ledger_rows(minted))
     store_log_rows(spark, log_table_rows(creation_log_rows(minted)))
     return outcomes
