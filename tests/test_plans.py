@@ -41,3 +41,13 @@ def test_no_python_in_reports(spark, sf_medium):
     ):
         p = plan(df)
         assert "EvalPython" not in p and "PythonUDF" not in p
+
+
+def test_no_cross_or_nested_loop_joins(spark, sf_medium):
+    from paycurrent.plans import links, refresh, reports
+
+    jobs = [getattr(reports, n) for n in dir(reports) if n.endswith(("_report", "_transactions", "_ledger", "_requests"))]
+    jobs += [links.quote_report, links.preview_report, links.transaction_info_report, refresh.status_history_report]
+    for job in jobs:
+        p = plan(job(spark, sf_medium))
+        assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p, job.__name__
