@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paycurrent.llm.language import identify_language, train_language_model
 from paycurrent.llm.mixing import mix_sources
+from paycurrent.llm.near_duplicates import near_duplicates
 from paycurrent.llm.packing import pack_documents
 from paycurrent.llm.quality import quality_verdicts
 from paycurrent.llm.sharding import assign_shards
@@ -34,6 +35,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "language.lang_pred", "language.score")
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to, and whether it is the one to keep."""
+    return near_duplicates(read(spark, folder, "documents"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts, compression figures and the keep-or-drop verdict of every document."""
     judged = quality_verdicts(read(spark, folder, "documents").select("doc_id", "text"))

@@ -152,3 +152,13 @@ def mix_sources(
             (F.col("copies") * F.col("size")).alias("taken"),
         )
     )
+
+
+def take_mix(docs: DataFrame, mix: DataFrame, doc: str = "doc_id") -> DataFrame:
+    """``docs`` with each row repeated as often as ``mix`` takes it; rows not taken are left out.
+
+    Rows that share an id are all taken as often as the one that is taken most.
+    """
+    copies = mix.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
+    taken = docs.join(copies, docs[doc].eqNullSafe(F.col("_id")))
+    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies")))).select(*docs.columns)
