@@ -15,6 +15,7 @@ from paycurrent.llm.near_duplicates import near_duplicates
 from paycurrent.llm.packing import pack_documents
 from paycurrent.llm.quality import quality_verdicts
 from paycurrent.llm.sharding import assign_shards
+from paycurrent.llm.toxicity import score_toxicity, train_toxicity_model
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -40,6 +41,18 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(read(spark, folder, "documents"))
 
 
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of two folds in three."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    labels = read(spark, folder, "labels").select("doc_id", "toxic").where(fold(F.col("doc_id"), 3) != 1)
+    scored = score_toxicity(docs, train_toxicity_model(docs.join(labels, "doc_id")))
+    score = F.col("toxicity.score")
+    held_out = F.coalesce(fold(F.col("doc_id"), 3) == 1, F.lit(False))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.7).cast("int").alias("predicted")
+    )
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts, compression figures and the keep-or-drop verdict of every document."""
     judged = quality_verdicts(read(spark, folder, "documents").select("doc_id", "text"))
