@@ -16,6 +16,7 @@ from paycurrent.llm.packing import pack_documents
 from paycurrent.llm.quality import quality_verdicts
 from paycurrent.llm.sharding import assign_shards
 from paycurrent.llm.toxicity import score_toxicity, train_toxicity_model
+from paycurrent.llm.url_rules import ALLOW, BLOCK, Rule, judge_urls
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -82,3 +83,18 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+# Hosts and paths with a verdict of their own; the longest that fits a URL decides.
+URL_RULES = [
+    Rule("org", "/", ALLOW),
+    Rule("example.org", "/es/", BLOCK),
+    Rule("example.org", "/en/1", BLOCK),
+    Rule("com", "/fr/", ALLOW),
+    Rule("com", "/de/", BLOCK),
+]
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to allow or block every page by its URL."""
+    return judge_urls(read(spark, folder, "pages").select("page_id", "url"), URL_RULES)
