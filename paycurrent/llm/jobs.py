@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paycurrent.llm.hamming_search import binary_code, nearest_codes
 from paycurrent.llm.language import identify_language, train_language_model
 from paycurrent.llm.mixing import mix_sources
 from paycurrent.llm.near_duplicates import near_duplicates
@@ -98,3 +99,10 @@ URL_RULES = [
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to allow or block every page by its URL."""
     return judge_urls(read(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest of all embeddings, by their sign codes, for those whose id is divisible by 100."""
+    vectors = read(spark, folder, "embeddings").where("embedding is not null and not exists(embedding, x -> x is null)")
+    codes = vectors.select(F.col("vec_id").alias("id"), binary_code(F.col("embedding")).alias("code"))
+    return nearest_codes(codes, codes.where(F.col("id") % 100 == 0), 10)
