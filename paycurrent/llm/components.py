@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from paycurrent.llm.common import stored
 
 
+# Edges that one task can handle with ease; rounds over fewer than this need a single one at their end.
+TASK_EDGES = 500_000
+
+
 def _fingerprint(edges: DataFrame) -> tuple:
     """Count and checksum of a set of edges, to see whether a step changed it."""
     return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
@@ -31,6 +35,7 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     before, turn = None, 0
     while (now := _fingerprint(links)) != before:
         before, turn = now, turn + 1
+        tasks = 1 + 2 * now[0] // TASK_EDGES
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         larger = links.select(F.col("b").alias("a"), F.col("a").alias("up"))
@@ -40,7 +45,7 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
         links = stored(
             inward.select("a", F.col("m").alias("b"))
             .union(inward.where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b")))
-            .distinct(),
+            .distinct().coalesce(tasks),
             folder, f"edges{turn}",
         )
     return links.select(F.col("a").alias("node"), F.col("b").alias("root"))

@@ -5,10 +5,10 @@ once, the hashes are dealt into bins, and the smallest of each bin is kept. Empt
 a random filled one (optimal densification), the same for all sets. Bands of bins that
 agree put sets into a common bucket.
 
-Within a bucket, candidates form a star: all members are compared with one of them, which
-bounds the number of pairs by the number of members. Where a star leaves members in several
-components, the next rounds compare the rest across components, until no bucket has a pair
-left that could join two of them.
+Within a bucket, candidate edges form a star: every member is tied to one of them, which bounds
+the number of edges by the number of members. The connected components of these stars are small clusters
+that hold every candidate pair. Each cluster is compared exactly, on whole sets, in one task, or in
+blocks when it is large, and returns no more links than it takes to connect its similar members.
 """
 
 from __future__ import annotations
@@ -20,15 +20,16 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from paycurrent.llm.common import shared_folder, stored
 from paycurrent.llm.components import connected_components
 
-# Members of a bucket that are compared with all others in each round after the first.
-HUBS = 16
+# Most sets, and most shingles in them, that are compared with each other in one block.
+BLOCK_SETS = 1000
+BLOCK_SHINGLES = 4_000_000
 
 
 class WordHashes(dict):
@@ -141,22 +142,72 @@ def shingle_sets(rows: DataFrame, how: Signatures) -> DataFrame:
     return rows.select("node", "digest", "text").mapInArrow(collect, "node bigint, shingles array<bigint>")
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs (a, b) whose sets overlap by at least ``percent`` percent of their union."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
-    sizes = F.size("of_a"), F.size("of_b")
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return (
-        pairs.join(left, "a").join(right, "b")
-        .where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
-        .where(100 * common >= percent * (sizes[0] + sizes[1] - common))
-        .select("a", "b")
-    )
+def similar_links(shingles: list[np.ndarray], parts: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that connect the similar sets among ``shingles``, as pairs of positions.
+
+    When the sets come from two different ``parts``, only those of different parts are compared.
+    """
+    ends = np.cumsum([len(s) for s in shingles])
+    starts, sizes = ends - [len(s) for s in shingles], np.array([len(s) for s in shingles])
+    words, flat = np.unique(np.concatenate(shingles), return_inverse=True)
+    root, links, present = np.arange(len(shingles)), [], np.zeros(len(words), np.int64)
+    across = parts.min() != parts.max()
+    for i in range(len(shingles)):
+        if across and parts[i] != parts.min():
+            continue
+        present[flat[starts[i] : ends[i]]] = 1
+        common = np.add.reduceat(present[flat], starts)
+        present[flat[starts[i] : ends[i]]] = 0
+        similar = 100 * common >= percent * (sizes + sizes[i] - common)
+        similar &= parts != parts[i] if across else np.arange(len(root)) > i
+        for j in np.flatnonzero(similar):
+            if root[i] != root[j]:
+                links.append((i, int(j)))
+                root[root == root[j]] = root[i]
+    return links
+
+
+def compare_groups(rows: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between the similar sets of each (group, low, high)."""
+    keys = ["group", "low", "high"]
+
+    def links_of(held: list[tuple]) -> list[tuple[int, int]]:
+        found = similar_links([h[2] for h in held], np.array([h[1] for h in held]), percent) if len(held) > 1 else []
+        return [(held[i][0], held[j][0]) for i, j in found]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held = None, []
+        for batch in batches:
+            links: list[tuple[int, int]] = []
+            for *key, node, part, shingles in zip(*(batch[k].to_pylist() for k in [*keys, "node", "part"]), batch["shingles"]):
+                if key != current:
+                    links += links_of(held)
+                    current, held = key, []
+                held.append((node, part, shingles.values.to_numpy()))
+            yield pa.RecordBatch.from_pydict({k: pa.array([x[i] for x in links], pa.int64()) for i, k in enumerate("ab")})
+        links = links_of(held)
+        yield pa.RecordBatch.from_pydict({k: pa.array([x[i] for x in links], pa.int64()) for i, k in enumerate("ab")})
+
+    sorted_rows = rows.select(*keys, "node", "part", "shingles").repartition(*keys).sortWithinPartitions(*keys)
+    return sorted_rows.mapInArrow(compare, "a bigint, b bigint")
+
+
+def in_blocks(rows: DataFrame, block_sets: int) -> DataFrame:
+    """Deal the members of each group (group, node, n_shingles) into blocks that meet in pairs.
+
+    Small groups are one block. In larger ones every member meets those of each other block
+    in a group of its own, named by the ``low`` and ``high`` number of the two blocks.
+    """
+    needed = F.greatest(F.count(F.lit(1)) / block_sets, F.sum("n_shingles") / BLOCK_SHINGLES)
+    blocks = rows.groupBy("group").agg(F.ceil(needed).cast("int").alias("blocks"))
+    dealt = rows.join(blocks, "group").withColumn("part", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return met.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
 
 
 def near_duplicates(
-    docs: DataFrame, doc: str = "doc_id", text: str = "text", percent: int = 75, how: Signatures = Signatures()
+    docs: DataFrame, doc: str = "doc_id", text: str = "text", percent: int = 75, how: Signatures = Signatures(),
+    block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
     """Groups of documents that near-duplicate links connect.
 
@@ -168,53 +219,32 @@ def near_duplicates(
     Null, empty and blank texts have no shingles and stay alone, as do rows with a null id,
     which are kept with a null ``component_id``. Repeated rows get equal results. Texts with equal
     sets are one node of the graph, however many there are. Only texts that share a bucket are
-    read again to confirm links. An empty table gives an empty result.
+    read again to confirm links, at most ``block_sets`` of them in one block. An empty table gives an empty result.
     """
     folder = shared_folder(docs.sparkSession)
     rows = docs.select(F.col(doc).alias("doc_id"), F.col(text).cast("binary").alias("text"))
     signed = stored(sign_documents(rows, how), folder, "signatures")
     nodes = stored(
         signed.where("doc_id is not null and n_shingles > 0")
-        .groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"))
+        .groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"), F.first("n_shingles").alias("n_shingles"))
         .withColumn("node", F.monotonically_increasing_id()),
         folder, "nodes",
     )
     placed = nodes.select("node", F.explode("buckets").alias("bucket"))
     hubs = placed.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub < other")
-    members = stored(placed.join(hubs.select("bucket", "hub"), "bucket"), folder, "members")
-
-    met = members.select("node").distinct()
-    sources = nodes.join(met, "node").select("node", "digest", "doc_id")
-    sets = stored(shingle_sets(rows.join(sources, "doc_id"), how), folder, "sets")
-
-    pairs = members.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    links = stored(similar_pairs(pairs, sets, percent), folder, "links0")
-    roots = connected_components(links, f"{folder}/components0")
-    # The hub of each star has been compared with all members.
-    left, turn = members.where("node != hub").select("bucket", "node"), 0
-    while True:
-        turn += 1
-        rooted = left.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
-        open_ones = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        ranked = stored(
-            rooted.join(open_ones.select("bucket"), "bucket")
-            .withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy("node"))),
-            folder, f"open{turn}",
-        )
-        if ranked.isEmpty():
-            break
-        first = ranked.where(F.col("rank") <= HUBS).select(
-            "bucket", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("rank").alias("rank_a")
-        )
-        pairs = (
-            ranked.join(first, "bucket").where("rank > rank_a and root != root_a")
-            .select(F.col("a"), F.col("node").alias("b")).distinct()
-        )
-        more = stored(similar_pairs(pairs, sets, percent), folder, f"links{turn}")
-        if not more.isEmpty():
-            links = links.union(more)
-            roots = connected_components(links, f"{folder}/components{turn}")
-        left = ranked.where(F.col("rank") > HUBS).select("bucket", "node")
+    stars = placed.join(hubs, "bucket").where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b"))
+    tied = connected_components(stars, f"{folder}/clusters")
+    clusters = tied.union(tied.select(F.col("root").alias("node"), "root").distinct())
+    clusters = clusters.join(nodes.select("node", "digest", "doc_id", "n_shingles"), "node")
+
+    # A cluster of very many sets is compared bucket by bucket instead of as a whole.
+    large = clusters.groupBy("root").count().where(F.col("count") > 4 * block_sets).select("root")
+    members = clusters.join(large, "root", "left_anti").select(F.col("root").alias("group"), "node", "n_shingles").union(
+        clusters.join(large, "root").join(placed, "node").select(F.col("bucket").alias("group"), "node", "n_shingles")
+    )
+    sets = shingle_sets(rows.join(clusters.select("node", "digest", "doc_id"), "doc_id"), how)
+    links = compare_groups(in_blocks(members, block_sets).join(sets, "node"), percent)
+    roots = connected_components(links, f"{folder}/links")
 
     rooted = nodes.select("node", "digest", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))

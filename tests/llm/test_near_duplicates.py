@@ -75,6 +75,13 @@ def test_groups_equal_an_all_pairs_comparison(spark):
     assert {k: r["n_shingles"] for k, r in got.items()} == {k: len(shingles(t)) for k, t in rows}
 
 
+def test_large_clusters_are_compared_in_blocks(spark):
+    rows = varied_rows()
+    df = spark.createDataFrame([(k, t, 1, "x") for k, t in rows], SCHEMA)
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(df, block_sets=2).collect()}
+    assert got == expected(rows)
+
+
 def test_stored_documents_equal_an_all_pairs_comparison(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     want = expected([(r["doc_id"], r["text"]) for r in docs.collect()])
