@@ -37,11 +37,15 @@ def receipt_date(col: str | Column, zone: str = LOCAL_ZONE) -> Column:
     """Local time as ``dd <month> yyyy a las hh:mm a.m|p.m`` with Spanish month names."""
     t = to_local(col, zone)
     months = F.array(*[F.lit(m) for m in SPANISH_MONTHS])
+
+    def two(number: Column) -> Column:
+        return F.lpad(number.cast("string"), 2, "0")
+
     return F.concat(
-        F.date_format(t, "dd"), F.lit(" "),
+        two(F.dayofmonth(t)), F.lit(" "),
         F.element_at(months, F.month(t)), F.lit(" "),
-        F.date_format(t, "yyyy"), F.lit(" a las "),
-        F.date_format(t, "hh:mm"), F.lit(" "),
+        F.year(t).cast("string"), F.lit(" a las "),
+        two((F.hour(t) + 11) % 12 + 1), F.lit(":"), two(F.minute(t)), F.lit(" "),
         F.when(F.hour(t) < 12, F.lit("a.m")).otherwise(F.lit("p.m")),
     )
 

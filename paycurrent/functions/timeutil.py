@@ -26,9 +26,19 @@ def to_local(col: str | Column, zone: str = LOCAL_ZONE) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), c)
 
 
+def clock_text(col: str | Column, length: int = 19) -> Column:
+    """The first ``length`` characters of a time as ``yyyy-MM-dd HH:mm:ss``.
+
+    ``date_format`` reads a zone-less time as one of the session's zone, which moves times
+    that this zone skips. A cast to text doesn't.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.substring(c.cast("string"), 1, length)
+
+
 def local_text(col: str | Column, zone: str = LOCAL_ZONE) -> Column:
     """Local time as ``yyyy-MM-dd HH:mm:ss``."""
-    return F.date_format(to_local(col, zone), "yyyy-MM-dd HH:mm:ss")
+    return clock_text(to_local(col, zone))
 
 
 def add_months(d: dt.date, n: int) -> dt.date:

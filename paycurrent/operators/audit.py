@@ -174,10 +174,8 @@ def snapshot_diff(previous: DataFrame, current: DataFrame) -> DataFrame:
 
 def iso_text(c: Column) -> Column:
     """ISO-8601 text of a timestamp, with the microsecond fraction only when non-zero."""
-    frac = F.unix_micros(F.to_timestamp(F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS"))) % 1_000_000
-    return F.when(frac == 0, F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")).otherwise(
-        F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    )
+    text = F.replace(c.cast("string"), F.lit(" "), F.lit("T"))
+    return F.when(F.length(text) > 19, F.rpad(text, 26, "0")).otherwise(text)
 
 
 def json_lines(df: DataFrame, key: str) -> DataFrame:

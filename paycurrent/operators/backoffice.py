@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paycurrent.functions.money import zero_sum, sum_or_zero
 from paycurrent.functions.text import clean_search_term, contains_term
-from paycurrent.functions.timeutil import as_date, local_date_range, midnight, to_local
+from paycurrent.functions.timeutil import as_date, local_date_range, local_text, midnight, to_local
 from paycurrent.operators.paging import paginate
 from paycurrent.operators.views import full_name
 from paycurrent.schemas import DOC_ENTRY, SUM_MONEY
@@ -74,7 +74,7 @@ def merchant_search(
     """Merchant search on the merchant-profile rows, paged by ``com_id``."""
     d = profiles_view
     if active is not None and active != "":
-        d = d.filter(F.col("com_active") == F.lit(bool(active)))
+        d = d.filter(F.col("com_active") == F.lit(str(active).strip().lower() in ("true", "1")))
     for col, term in (("com_email", email), ("com_name", name)):
         if term is not None and term != "":
             t = clean_search_term(term)
@@ -131,7 +131,7 @@ def sales_settlement(
         F.coalesce(member, F.lit("")).alias("member"),
         F.coalesce("com_phone", F.lit("")).alias("phone"),
         F.coalesce("usr_doc", F.lit("")).alias("member_doc"),
-        F.date_format(to_local("com_date_joined", zone), "yyyy-MM-dd HH:mm:ss").alias("date_joined"),
+        local_text("com_date_joined", zone).alias("date_joined"),
         F.coalesce("com_taxpayer", F.lit("")).alias("taxpayer"),
         F.col("charging_mode"),
         F.col("agreement"),

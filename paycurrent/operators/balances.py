@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paycurrent.functions.money import zero_sum, net, sum_money
-from paycurrent.functions.timeutil import date_window, month_window, to_local
+from paycurrent.functions.timeutil import clock_text, date_window, month_window, to_local
 from paycurrent.schemas import SUM_MONEY
 from paycurrent.settings import ACCREDITED, APPROVED, COMPLETED_STATUSES, DEFAULT_AS_OF, LOCAL_ZONE, PAYABLE
 
@@ -53,7 +53,7 @@ def balance_monthly(tx: DataFrame, as_of=DEFAULT_AS_OF, zone: str = LOCAL_ZONE)
     """
     days = _daily_net(tx, as_of, 3, zone).select(
         "merchant_id",
-        F.date_format("local_day", "yyyy-MM").alias("month"),
+        clock_text("local_day", 7).alias("month"),
         F.dayofmonth("local_day").cast("int").alias("day"),
         "amount",
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paycurrent.functions.money import zero_sum, amount_doc, amount_fields, retained
 from paycurrent.functions.timeutil import (
+    clock_text,
     add_months, as_date, date_window, local_text, midnight, month_window, to_local,
 )
 from paycurrent.settings import DEFAULT_AS_OF, LOCAL_ZONE
@@ -52,7 +53,7 @@ def scope_by_role(scopes: DataFrame, tx: DataFrame) -> DataFrame:
 def trailing_months(tx: DataFrame, as_of=DEFAULT_AS_OF, n: int = 3) -> DataFrame:
     """Rows paid in the ``n + 1`` whole UTC calendar months ending with ``as_of``'s month."""
     return tx.filter(month_window("paid_date", as_of, n)).select(
-        "ticket_number", "merchant_id", F.date_format("paid_date", "yyyy-MM").alias("paid_month")
+        "ticket_number", "merchant_id", clock_text("paid_date", 7).alias("paid_month")
     )
 
 

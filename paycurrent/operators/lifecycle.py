@@ -20,6 +20,8 @@ folding a ticket's commands in Python:
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,10 +34,13 @@ from paycurrent.settings import (
     CODE_REFUSED, CODE_WRITE_FAILED, LINK_EXPIRED, LOCAL_ZONE, PENDING, REJECTED_BY_PSP,
     VOID_CLAIM, VOID_DONE, VOID_MANUAL,
 )
-from paycurrent.functions.timeutil import to_local
+from paycurrent.functions.text import split_words
+from paycurrent.functions.timeutil import clock_text, to_local
 from paycurrent.sources import requests as rq
+from paycurrent.sources.store import with_changes
 
 ORDER = ["event_ts", "event_id"]
+TOKEN_SIGNS = string.digits + string.ascii_letters
 
 
 def order_key() -> Column:
@@ -55,6 +60,16 @@ def _text_at(path: str, typ: str = "string") -> Column:
     return F.try_variant_get(_v(), path, typ)
 
 
+def named_rows(tx: DataFrame, keys: DataFrame, *columns) -> DataFrame:
+    """Ledger rows of the tickets in ``keys``.
+
+    The few keys are the right side of a semi join, so Spark can broadcast them and needn't shuffle the
+    ledger. What is left is small enough to be joined to the commands in any way.
+    """
+    wanted = keys.select("ticket_number").filter(F.col("ticket_number").isNotNull()).distinct()
+    return tx.join(wanted, "ticket_number", "left_semi").select("ticket_number", *columns)
+
+
 # ---------------------------------------------------------------- tokens
 
 
@@ -62,7 +77,7 @@ def resolve_tokens(tokens: DataFrame, tx: DataFrame) -> DataFrame:
     """Ticket, kind (found, unknown, malformed), merchant and status of each distinct token."""
     t = tokens.select("token").filter(F.col("token").isNotNull()).distinct()
     t = t.withColumn("ticket_number", ticket_of("token"))
-    led = tx.select("ticket_number", "merchant_id", "status_id", F.lit(True).alias("_found"))
+    led = named_rows(tx, t, "merchant_id", "status_id", F.lit(True).alias("_found"))
     j = t.join(led, "ticket_number", "left")
     kind = (
         F.when(F.col("ticket_number").isNull(), F.lit("malformed"))
@@ -88,7 +103,7 @@ def checkout_status(visits: DataFrame, tx: DataFrame) -> DataFrame:
     visit before it, so each visit's code depends on its own time alone.
     """
     res = resolve_tokens(visits.select("token"), tx).select("token", "ticket_number", "kind")
-    led = tx.select("ticket_number", F.col("status_id").alias("s0"), "ticket_expires_at")
+    led = named_rows(tx, res, F.col("status_id").alias("s0"), "ticket_expires_at")
     v = visits.join(res, "token", "left").join(led, "ticket_number", "left")
     lapsed = F.col("event_ts") > F.col("ticket_expires_at")
     code = (
@@ -152,7 +167,7 @@ def callback_events(requests: DataFrame) -> DataFrame:
     """Card callbacks with every field they write; the ticket is the body's ``tn``."""
     ev = rq.events_on(requests, rq.CARD_CALLBACK)
     name = _text_at("$.buyer.name")
-    blank = F.coalesce(F.trim(name) == "", F.lit(True))
+    blank = F.coalesce(F.size(split_words(name)) <= 0, F.lit(True))
     approve = F.coalesce(_json_at("$.code") == "200", F.lit(False))
     return ev.select(
         "event_id", "event_ts", _text_at("$.tn").alias("ticket_number"),
@@ -178,7 +193,7 @@ def callback_events(requests: DataFrame) -> DataFrame:
 
 def outcome_codes(events: DataFrame, tx: DataFrame) -> DataFrame:
     """Code per event: 404 for an unknown ticket, 100 for a bad body, else 200 (applied)."""
-    led = tx.select("ticket_number", "merchant_id", "amount_due", F.lit(True).alias("_known"))
+    led = named_rows(tx, events, "merchant_id", "amount_due", F.lit(True).alias("_known"))
     e = events.join(led, "ticket_number", "left")
     code = (
         F.when(F.col("ticket_number").isNull() & ~F.col("valid"), F.lit(CODE_BAD_PARAMS))
@@ -213,11 +228,11 @@ def resolve_customers(callbacks: DataFrame, buyers: DataFrame, buckets: int = 64
     creators = new.groupBy("new_key").agg(
         F.min_by(F.struct("event_ts", "event_id", "buyer_name"), order_key()).alias("c")
     )
-    words = F.filter(F.split(F.col("c.buyer_name"), r"(?U)\s+"), lambda w: w != "")
+    words = split_words(F.col("c.buyer_name"))
     creators = creators.select(
         "new_key", F.col("c.event_ts").alias("c_ts"), F.col("c.event_id").alias("c_id"),
         F.element_at(words, 1).alias("first_name"),
-        F.array_join(F.slice(words, 2, 1 << 20), " ").alias("last_name"),
+        F.array_join(F.slice(words, 2, F.size(words)), " ").alias("last_name"),
         F.pmod(F.xxhash64("new_key"), F.lit(buckets)).alias("bucket"),
     )
     max_id = buyers.agg(F.max("id")).first()[0] or 0
@@ -361,7 +376,7 @@ def apply_changes(tx: DataFrame, changes: DataFrame, columns: list[str]) -> Data
 
 def final_values(tx: DataFrame, changes: DataFrame, columns: list[str]) -> DataFrame:
     """Touched tickets with their final values (snapshot values where no event wrote a column)."""
-    led = tx.select("ticket_number", *[F.col(c).alias("_o_" + c) for c in columns])
+    led = named_rows(tx, changes, *[F.col(c).alias("_o_" + c) for c in columns])
     j = changes.join(led, "ticket_number", "left")
     return j.select(
         "ticket_number", "events_applied",
@@ -408,7 +423,7 @@ def settle_commands(requests: DataFrame) -> DataFrame:
 
 def settle_transactions(cmds: DataFrame, tx: DataFrame) -> DataFrame:
     """Per settlement: 200 while the ticket is approved (status becomes the target), else 300."""
-    led = tx.select("ticket_number", F.col("status_id").alias("s0"), F.lit(True).alias("_known"))
+    led = named_rows(tx, cmds, F.col("status_id").alias("s0"), F.lit(True).alias("_known"))
     c = cmds.join(led, "ticket_number", "left")
     live = c.filter(F.col("valid") & F.col("_known").isNotNull())
     brk = live.groupBy("ticket_number").agg(
@@ -478,8 +493,8 @@ def void_transactions(cmds: DataFrame, replies: DataFrame, tx: DataFrame, zone:
     Returns ``(outcomes, psp_requests)``. The first accepted void that has a
     reply moves the ticket (200 to 20, 120 to 21, other to 22); later voids get 300.
     """
-    led = tx.select(
-        "ticket_number", F.col("status_id").alias("s0"), "paid_date", "payment_method_id",
+    led = named_rows(
+        tx, cmds, F.col("status_id").alias("s0"), "paid_date", "payment_method_id",
         "outcome_metadata", F.lit(True).alias("_known"),
     )
     c = cmds.join(led, "ticket_number", "left")
@@ -528,7 +543,7 @@ def void_transactions(cmds: DataFrame, replies: DataFrame, tx: DataFrame, zone:
         F.when(accepted, F.to_json(F.struct(
             F.get_json_object("outcome_metadata", "$.receipt_code").alias("receipt_number"),
             F.col("ticket_number").alias("tn"),
-            F.date_format(to_local("paid_date", zone), "yyyy-MM-dd").alias("paid_date"),
+            clock_text(to_local("paid_date", zone), 10).alias("paid_date"),
         ), {"ignoreNullFields": "false"})).alias("psp_request"),
     )
     return outcomes, void_requests(outcomes)
@@ -551,8 +566,14 @@ def payout_orders(requests: DataFrame) -> DataFrame:
 
 
 def payout_token(event_id: Column) -> Column:
-    """10-character order token derived from the order's event id (stable across reruns)."""
-    return F.substring(F.sha2(F.concat(F.lit("payout:"), event_id.cast("string")), 256), 1, 10)
+    """10 letters and digits derived from the order's event id, so a rerun gives the same token.
+
+    Upper and lower case both count: with 62 ** 10 tokens, equal ones are not to be expected
+    before some hundred million orders.
+    """
+    digest = F.sha2(F.concat(F.lit("payout:"), event_id.cast("string")), 256)
+    places = [F.conv(F.substring(digest, 1 + 6 * i, 6), 16, 10).cast("int") % len(TOKEN_SIGNS) for i in range(10)]
+    return F.concat(*[F.substring(F.lit(TOKEN_SIGNS), p + 1, F.lit(1)) for p in places])
 
 
 def request_payouts(orders: DataFrame, tx: DataFrame):
@@ -657,7 +678,7 @@ def ledger_update(tx: DataFrame, patches: DataFrame, columns: list[str], order:
     """Overwrite the named columns from patches matched on ``ticket_number``.
 
     Several patches of one ticket reduce to the last by ``order`` (partial
-    aggregation). Returns ``(snapshot, report)``: the rewritten months of the new
+    aggregation). Returns ``(snapshot, report)``: the changed rows of the new
     snapshot (see :func:`read_snapshot`) and one report
     row per patched ticket with ``matched`` (false for unknown tickets), the
     number of patches and the written values.
@@ -668,8 +689,8 @@ def ledger_update(tx: DataFrame, patches: DataFrame, columns: list[str], order:
         *[F.max_by(F.col(c), key).alias(c) for c in columns],
     )
     changes = last.select("ticket_number", *columns, *[F.lit(True).alias(c + "__w") for c in columns])
-    snapshot = snapshot_months(tx, changes, columns)
-    known = tx.select("ticket_number", F.lit(True).alias("_m"))
+    snapshot = changed_rows(tx, changes, columns)
+    known = named_rows(tx, last, F.lit(True).alias("_m"))
     report = last.join(known, "ticket_number", "left").select(
         "ticket_number", F.coalesce("_m", F.lit(False)).alias("matched"), "patches", *columns
     )
@@ -679,30 +700,15 @@ def ledger_update(tx: DataFrame, patches: DataFrame, columns: list[str], order:
 # ---------------------------------------------------------------- snapshots
 
 
-def touched_months(tx: DataFrame, changes: DataFrame) -> DataFrame:
-    """Creation months (``yyyy-MM``) holding a changed ticket; at most one row per calendar month."""
-    months = tx.select("ticket_number", F.date_format("created_at", "yyyy-MM").alias("created_month"))
-    return months.join(changes.select("ticket_number"), "ticket_number", "left_semi").select("created_month").distinct()
-
-
-def snapshot_months(tx: DataFrame, changes: DataFrame, columns: list[str]) -> DataFrame:
-    """The ledger rows of the touched creation months, with the changes applied.
+def changed_rows(tx: DataFrame, changes: DataFrame, columns: list[str]) -> DataFrame:
+    """The ledger rows that ``changes`` names, with the changes applied.
 
-    A new snapshot rewrites only these months; every other month is unchanged
-    from the base. The month list is bounded by the calendar, so it is broadcast
-    (and prunes a month-partitioned ledger at the scan).
+    Only these are written for a new snapshot, so a batch stores as much as it changes.
     """
-    from paycurrent.operators.pricing import shard_layout
-
-    laid = shard_layout(tx)
-    rows = laid.join(F.broadcast(touched_months(tx, changes)), "created_month", "left_semi")
-    return shard_layout(apply_changes(rows.drop("shard", "created_month"), changes, columns))
-
+    touched = tx.join(changes.select("ticket_number"), "ticket_number", "left_semi")
+    return apply_changes(touched, changes, columns)
 
-def read_snapshot(base_ledger: DataFrame, months_folder: DataFrame) -> DataFrame:
-    """A full snapshot: the base ledger outside the rewritten months, plus the rewritten months."""
-    from paycurrent.operators.pricing import shard_layout
 
-    rewritten = months_folder.select("created_month").distinct()
-    keep = shard_layout(base_ledger).join(F.broadcast(rewritten), "created_month", "left_anti")
-    return keep.unionByName(months_folder.select(*keep.columns))
+def read_snapshot(base_ledger: DataFrame, changed: DataFrame) -> DataFrame:
+    """The full ledger after a batch: its changed rows, and all others from the base."""
+    return with_changes(base_ledger, [changed], "ticket_number")

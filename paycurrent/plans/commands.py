@@ -1,44 +1,52 @@
 """Command jobs: apply a batch of requests to the ledger snapshot.
 
-Each job writes every output of its batch (new ledger snapshot partitioned by
-creation month, status-history rows, outboxes, per-command outcomes) into one
-version folder and commits it last; rerunning a committed batch id writes
-nothing and returns the stored outcome.
+Each job writes every output of its batch (changed ledger rows, status-history rows,
+outboxes, per-command outcomes) into one version folder and commits it last; rerunning a
+committed batch writes nothing and returns the stored outcome.
+
+By itself, a job works on the tables of its data folder. Given a ``Batch``, it goes on from what the
+earlier batches of the same series changed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paycurrent.operators import lifecycle as lc
 from paycurrent.operators.views import current_profiles
 from paycurrent.plans.links import created_links, creation_log_rows, log_table_rows
-from paycurrent.settings import CODE_OK, DEFAULT_URL_TEMPLATE, store_root
+from paycurrent.settings import CODE_OK, DEFAULT_URL_TEMPLATE
 from paycurrent.sources import requests as rq
-from paycurrent.sources.store import Version, append_once, batch_id_for, cut
+from paycurrent.sources.store import Batch, Version, add_to_chain, append_once, batch_id_for, cut, data_root, data_state
 from paycurrent.sources.tables import Tables
 
 CONFIRM_COLUMNS = ["status_id", "psp_id", "updated_at", "psp_approval_code", "masked_number", "paid_date", "buyer"]
 
 
-def _commit(spark: SparkSession, job: str, base: str, outputs: dict[str, DataFrame], result: str) -> DataFrame:
-    v = Version(spark, job, batch_id_for(job, base))
+def _commit(t: Tables, job: str, outputs: Callable[[], dict[str, DataFrame]], result: str, *params: object) -> DataFrame:
+    """Write all outputs of a batch once and return the one named ``result``.
+
+    Without a batch the id follows from the job, its parameters and the state of the data folder. With one,
+    it is the caller's, and the batch joins its series when it is complete.
+    """
+    batch = t.batch
+    bid = batch.id if batch else batch_id_for(job, t.base, data_state(t.spark, t.base), *params)
+    v = Version(t.spark, job, bid, batch.chain if batch else None)
     if not v.committed:
-        for name, df in outputs.items():
-            v.write(name, df, ["created_month"] if name == "ledger" else None)
+        for name, df in outputs().items():
+            v.write(name, df)
         v.commit()
+    if batch:
+        add_to_chain(t.spark, batch.chain, v)
     return v.read(result)
 
 
-def _snapshot(tx: DataFrame, changes: DataFrame, columns: list[str]) -> DataFrame:
-    """Rewritten creation months of the new ledger snapshot (see :func:`lc.read_snapshot`)."""
-    return lc.snapshot_months(tx, changes, columns)
-
-
 def ledger_snapshot(spark: SparkSession, base: str, job: str) -> DataFrame:
     """The full ledger as of a job's committed batch for the data folder ``base``."""
-    v = Version(spark, job, batch_id_for(job, base))
+    v = Version(spark, job, batch_id_for(job, base.rstrip("/"), data_state(spark, base)))
     return lc.read_snapshot(Tables(spark, base).ledger, v.read("ledger"))
 
 
@@ -50,19 +58,27 @@ def tokens_report(spark: SparkSession, base: str) -> DataFrame:
     return lc.resolve_tokens(toks, t.ledger)
 
 
-def checkout_status_job(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    visits = cut(lc.token_events(t.requests, rq.CHECKOUT_VISIT))
-    out = cut(lc.checkout_status(visits, t.ledger))
-    changes = lc.expiry_changes(out)
-    logs = out.filter(F.col("expires")).join(t.ledger.select("ticket_number", "merchant_id"), "ticket_number").select(
-        "event_id", "ticket_number", "merchant_id", "status_id", F.col("event_ts").alias("created_at")
-    )
-    return _commit(spark, "checkout_status", base, {
-        "ledger": _snapshot(t.ledger, changes, ["status_id", "updated_at"]),
-        "status_log": log_table_rows(logs),
-        "outcomes": out.select("event_id", "ticket_number", "code", "status_id"),
-    }, "outcomes")
+def checkout_status_job(spark: SparkSession, base: str, batch: Batch | None = None) -> DataFrame:
+    t = Tables(spark, base, batch)
+
+    def outputs() -> dict[str, DataFrame]:
+        visits = cut(lc.token_events(t.requests, rq.CHECKOUT_VISIT))
+        out = cut(lc.checkout_status(visits, t.ledger))
+        changes = lc.expiry_changes(out)
+        # A ticket expires once, at its first lapsed visit.
+        expired = out.filter(F.col("expires")).groupBy("ticket_number").agg(
+            F.min_by(F.struct("event_id", "event_ts", "status_id"), lc.order_key()).alias("first")
+        ).select("ticket_number", "first.*")
+        logs = expired.join(lc.named_rows(t.ledger, expired, "merchant_id"), "ticket_number").select(
+            "event_id", "ticket_number", "merchant_id", "status_id", F.col("event_ts").alias("created_at")
+        )
+        return {
+            "ledger": lc.changed_rows(t.ledger, changes, ["status_id", "updated_at"]),
+            "status_log": log_table_rows(logs),
+            "outcomes": out.select("event_id", "ticket_number", "code", "status_id"),
+        }
+
+    return _commit(t, "checkout_status", outputs, "outcomes")
 
 
 def _confirmations(t: Tables) -> DataFrame:
@@ -82,8 +98,8 @@ def _approvals(applied: DataFrame, t: Tables, currency: str = "USD") -> DataFram
     return lc.approved_payment_events(applied.filter(F.col("approve")), t.merchants, t.merchant_users, currency)
 
 
-def _outcome_job(spark, base, job, conf: bool, cbk: bool, columns: list[str], result_cols: list[str]) -> DataFrame:
-    t = Tables(spark, base)
+def _outcomes(t: Tables, conf: bool, cbk: bool, columns: list[str], result_cols: list[str]) -> dict[str, DataFrame]:
+    """Everything that a batch of confirmations, callbacks or both changes and sends."""
     parts, coded, extra = [], [], {}
     c_applied = b_applied = None
     if conf:
@@ -97,7 +113,7 @@ def _outcome_job(spark, base, job, conf: bool, cbk: bool, columns: list[str], re
         coded.append(b.select("event_id", "kind", "ticket_number", "code"))
         b_applied = b.filter(F.col("code") == CODE_OK)
         parts.append(b_applied.select("event_id", "ticket_number", "merchant_id", "status_id", "event_ts", "approve", "amount_due"))
-        extra["new_buyers"] = lc.new_buyer_rows(resolved, b_applied)
+        extra["buyers"] = lc.new_buyer_rows(resolved, b_applied)
     applied = parts[0]
     for p in parts[1:]:
         applied = applied.unionByName(p)
@@ -107,52 +123,66 @@ def _outcome_job(spark, base, job, conf: bool, cbk: bool, columns: list[str], re
     codes_df = coded[0]
     for p in coded[1:]:
         codes_df = codes_df.unionByName(p)
-    outputs = {
-        "ledger": _snapshot(t.ledger, changes, columns),
+    return {
+        "ledger": lc.changed_rows(t.ledger, changes, columns),
         "status_log": log_table_rows(lc.outcome_log_rows(applied)),
         "approved_payment": _approvals(applied, t),
         "outcomes": codes_df,
         "touched": final.select("ticket_number", *result_cols, "events_applied"),
         **extra,
     }
-    return _commit(spark, job, base, outputs, "touched")
 
 
-def psp_confirmations_job(spark: SparkSession, base: str) -> DataFrame:
+def _outcome_job(t: Tables, job: str, *how) -> DataFrame:
+    return _commit(t, job, lambda: _outcomes(t, *how), "touched")
+
+
+def psp_confirmations_job(spark: SparkSession, base: str, batch: Batch | None = None) -> DataFrame:
     return _outcome_job(
-        spark, base, "psp_confirmations", True, False, CONFIRM_COLUMNS,
+        Tables(spark, base, batch), "psp_confirmations", True, False, CONFIRM_COLUMNS,
         ["status_id", "psp_id", "psp_approval_code", "masked_number", "paid_date", "buyer", "updated_at"],
     )
 
 
-def card_callbacks_job(spark: SparkSession, base: str) -> DataFrame:
+def card_callbacks_job(spark: SparkSession, base: str, batch: Batch | None = None) -> DataFrame:
     return _outcome_job(
-        spark, base, "card_callbacks", False, True, lc.OUTCOME_COLUMNS,
+        Tables(spark, base, batch), "card_callbacks", False, True, lc.OUTCOME_COLUMNS,
         ["status_id", "paid_date", "payment_method_id", "psp_id", "psp_approval_code", "masked_number",
          "psp_reference", "customer_id", "updated_at"],
     )
 
 
-def outcome_batch_job(spark: SparkSession, base: str) -> DataFrame:
+def outcome_batch_job(spark: SparkSession, base: str, batch: Batch | None = None) -> DataFrame:
     return _outcome_job(
-        spark, base, "payment_outcomes", True, True, lc.OUTCOME_COLUMNS,
+        Tables(spark, base, batch), "payment_outcomes", True, True, lc.OUTCOME_COLUMNS,
         ["status_id", "paid_date", "psp_id", "payment_method_id", "psp_approval_code", "masked_number",
          "psp_reference", "updated_at"],
     )
 
 
-def resolve_customers_report(spark: SparkSession, base: str) -> DataFrame:
-    _, resolved = _callbacks(Tables(spark, base))
-    return resolved
+def resolve_customers_report(spark: SparkSession, base: str, batch: Batch | None = None) -> DataFrame:
+    """The customer of each applied callback; new ones are stored as buyers."""
+    t = Tables(spark, base, batch)
 
+    def outputs() -> dict[str, DataFrame]:
+        coded, resolved = _callbacks(t)
+        resolved = cut(resolved)
+        return {"resolved": resolved, "buyers": lc.new_buyer_rows(resolved, coded.filter(F.col("code") == CODE_OK))}
 
-def approved_events_report(spark: SparkSession, base: str, currency: str = "USD") -> DataFrame:
-    t = Tables(spark, base)
-    c = _confirmations(t).filter(F.col("code") == CODE_OK)
-    b, _ = _callbacks(t)
-    b = b.filter(F.col("code") == CODE_OK)
-    cols = ["event_id", "merchant_id", "approve", "amount_due"]
-    return _approvals(c.select(*cols).unionByName(b.select(*cols)), t, currency)
+    return _commit(t, "resolved_customers", outputs, "resolved")
+
+
+def approved_events_report(spark: SparkSession, base: str, currency: str = "USD", batch: Batch | None = None) -> DataFrame:
+    """Notifications of applied approvals, written to an outbox."""
+    t = Tables(spark, base, batch)
+
+    def outputs() -> dict[str, DataFrame]:
+        cols = ["event_id", "merchant_id", "approve", "amount_due"]
+        c = _confirmations(t).filter(F.col("code") == CODE_OK).select(*cols)
+        b = lc.outcome_codes(lc.callback_events(t.requests), t.ledger).filter(F.col("code") == CODE_OK).select(*cols)
+        return {"approved_payment": _approvals(c.unionByName(b), t, currency)}
+
+    return _commit(t, "approved_payments", outputs, "approved_payment", currency)
 
 
 def status_log_append_job(spark: SparkSession, base: str) -> DataFrame:
@@ -162,115 +192,131 @@ def status_log_append_job(spark: SparkSession, base: str) -> DataFrame:
     c = _confirmations(t).filter(F.col("code") == CODE_OK)
     b = lc.outcome_codes(lc.callback_events(t.requests), t.ledger).filter(F.col("code") == CODE_OK)
     rows = cut(creation_log_rows(minted).unionByName(lc.outcome_log_rows(c)).unionByName(lc.outcome_log_rows(b)))
-    append_once(spark, f"{store_root(spark)}/status_log_events", log_table_rows(rows), ["event_id"])
+    append_once(spark, f"{data_root(spark, base)}/status_log_events", log_table_rows(rows), ["event_id"])
     return rows.select("event_id", "ticket_number", "merchant_id", "status_id", "created_at")
 
 
-def settle_job(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    out = cut(lc.settle_transactions(cut(lc.settle_commands(t.requests)), t.ledger))
-    ok = out.filter(F.col("code") == CODE_OK)
-    last = ok.groupBy("ticket_number").agg(F.max_by(F.struct("status_id", "event_ts"), lc.order_key()).alias("l"))
-    changes = last.select(
-        "ticket_number", F.col("l.status_id").alias("status_id"), F.lit(True).alias("status_id__w"),
-        F.col("l.event_ts").alias("updated_at"), F.lit(True).alias("updated_at__w"),
-    )
-    logs = ok.join(t.ledger.select("ticket_number", "merchant_id"), "ticket_number").select(
-        "event_id", "ticket_number", "merchant_id", "status_id", F.col("event_ts").alias("created_at"), "notes", "agent_id"
-    )
-    return _commit(spark, "settlements", base, {
-        "ledger": _snapshot(t.ledger, changes, ["status_id", "updated_at"]),
-        "status_log": log_table_rows(logs, F.col("notes"), F.col("agent_id")),
-        "outcomes": out.select("event_id", "ticket_number", "code", "status_id"),
-    }, "outcomes")
-
-
-def void_job(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    out, _ = lc.void_transactions(cut(lc.void_commands(t.requests)), cut(lc.void_replies(t.requests)), t.ledger)
-    out = cut(out)
-    psp = lc.void_requests(out)
-    movers = out.filter(F.col("moves"))
-    changes = movers.select(
-        "ticket_number", "status_id", F.lit(True).alias("status_id__w"),
-        F.col("event_ts").alias("updated_at"), F.lit(True).alias("updated_at__w"),
-    )
-    logs = movers.join(t.ledger.select("ticket_number", "merchant_id"), "ticket_number").select(
-        "event_id", "ticket_number", "merchant_id", "status_id", F.col("event_ts").alias("created_at"), "notes", "agent_id"
-    )
-    return _commit(spark, "voids", base, {
-        "ledger": _snapshot(t.ledger, changes, ["status_id", "updated_at"]),
-        "status_log": log_table_rows(logs, F.col("notes"), F.col("agent_id")),
-        "psp_void_requests": psp,
-        "outcomes": out.select("event_id", "ticket_number", "code", "reply_code", "status_id"),
-    }, "outcomes")
-
+def settle_job(spark: SparkSession, base: str, batch: Batch | None = None) -> DataFrame:
+    t = Tables(spark, base, batch)
 
-def payouts_job(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    out, moved = lc.request_payouts(cut(lc.payout_orders(t.requests)), t.ledger)
-    moved = cut(moved)
-    changes = moved.select(
-        "ticket_number", F.lit(15).alias("status_id"), F.lit(True).alias("status_id__w"),
-        "payout_token", F.lit(True).alias("payout_token__w"),
-        F.col("order_ts").alias("updated_at"), F.lit(True).alias("updated_at__w"),
-    )
-    logs = moved.select(
-        F.col("order_id").alias("event_id"), "ticket_number", "merchant_id", F.lit(15).alias("status_id"),
-        F.col("order_ts").alias("created_at"),
-    )
-    return _commit(spark, "payouts", base, {
-        "ledger": _snapshot(t.ledger, changes, ["status_id", "payout_token", "updated_at"]),
-        "status_log": log_table_rows(logs),
-        "outcomes": out,
-    }, "outcomes")
+    def outputs() -> dict[str, DataFrame]:
+        out = cut(lc.settle_transactions(cut(lc.settle_commands(t.requests)), t.ledger))
+        ok = out.filter(F.col("code") == CODE_OK)
+        last = ok.groupBy("ticket_number").agg(F.max_by(F.struct("status_id", "event_ts"), lc.order_key()).alias("l"))
+        changes = last.select(
+            "ticket_number", F.col("l.status_id").alias("status_id"), F.lit(True).alias("status_id__w"),
+            F.col("l.event_ts").alias("updated_at"), F.lit(True).alias("updated_at__w"),
+        )
+        logs = ok.join(lc.named_rows(t.ledger, ok, "merchant_id"), "ticket_number").select(
+            "event_id", "ticket_number", "merchant_id", "status_id", F.col("event_ts").alias("created_at"), "notes", "agent_id"
+        )
+        return {
+            "ledger": lc.changed_rows(t.ledger, changes, ["status_id", "updated_at"]),
+            "status_log": log_table_rows(logs, F.col("notes"), F.col("agent_id")),
+            "outcomes": out.select("event_id", "ticket_number", "code", "status_id"),
+        }
+
+    return _commit(t, "settlements", outputs, "outcomes")
+
+
+def void_job(spark: SparkSession, base: str, batch: Batch | None = None) -> DataFrame:
+    t = Tables(spark, base, batch)
+
+    def outputs() -> dict[str, DataFrame]:
+        out, _ = lc.void_transactions(cut(lc.void_commands(t.requests)), cut(lc.void_replies(t.requests)), t.ledger)
+        out = cut(out)
+        psp = lc.void_requests(out)
+        movers = out.filter(F.col("moves"))
+        changes = movers.select(
+            "ticket_number", "status_id", F.lit(True).alias("status_id__w"),
+            F.col("event_ts").alias("updated_at"), F.lit(True).alias("updated_at__w"),
+        )
+        logs = movers.join(lc.named_rows(t.ledger, movers, "merchant_id"), "ticket_number").select(
+            "event_id", "ticket_number", "merchant_id", "status_id", F.col("event_ts").alias("created_at"), "notes", "agent_id"
+        )
+        return {
+            "ledger": lc.changed_rows(t.ledger, changes, ["status_id", "updated_at"]),
+            "status_log": log_table_rows(logs, F.col("notes"), F.col("agent_id")),
+            "psp_void_requests": psp,
+            "outcomes": out.select("event_id", "ticket_number", "code", "reply_code", "status_id"),
+        }
+
+    return _commit(t, "voids", outputs, "outcomes")
+
+
+def payouts_job(spark: SparkSession, base: str, batch: Batch | None = None) -> DataFrame:
+    t = Tables(spark, base, batch)
+
+    def outputs() -> dict[str, DataFrame]:
+        out, moved = lc.request_payouts(cut(lc.payout_orders(t.requests)), t.ledger)
+        moved = cut(moved)
+        changes = moved.select(
+            "ticket_number", F.lit(15).alias("status_id"), F.lit(True).alias("status_id__w"),
+            "payout_token", F.lit(True).alias("payout_token__w"),
+            F.col("order_ts").alias("updated_at"), F.lit(True).alias("updated_at__w"),
+        )
+        logs = moved.select(
+            F.col("order_id").alias("event_id"), "ticket_number", "merchant_id", F.lit(15).alias("status_id"),
+            F.col("order_ts").alias("created_at"),
+        )
+        return {
+            "ledger": lc.changed_rows(t.ledger, changes, ["status_id", "payout_token", "updated_at"]),
+            "status_log": log_table_rows(logs),
+            "outcomes": out,
+        }
+
+    return _commit(t, "payouts", outputs, "outcomes")
+
+
+def change_profiles_job(spark: SparkSession, base: str, batch: Batch | None = None) -> DataFrame:
+    t = Tables(spark, base, batch)
+
+    def outputs() -> dict[str, DataFrame]:
+        cur = current_profiles(t.profiles)
+        out = cut(lc.change_profiles(cut(lc.profile_commands(t.requests)), cur))
+        ok = out.filter(F.col("code") == CODE_OK)
+        pid = F.xxhash64(F.lit("profile-change"), "event_id").bitwiseAND(F.lit(0x3FFFFFFFFFFFFFFF))
+        rows = ok.join(cur.select("merchant_id", "profile_status"), "merchant_id", "left").select(
+            pid.alias("profile_id"), "merchant_id", "charging_mode_id",
+            F.col("profile_status").alias("status_id"), F.col("event_ts").alias("created_at"), "agent_id", "event_id",
+        )
+        return {
+            "profiles": rows, "profile_log": rows,
+            "outcomes": out.select("event_id", "merchant_id", "code", "charging_mode_id"),
+        }
 
+    return _commit(t, "profile_changes", outputs, "outcomes")
 
-def change_profiles_job(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    cur = current_profiles(t.profiles)
-    out = cut(lc.change_profiles(cut(lc.profile_commands(t.requests)), cur))
-    ok = out.filter(F.col("code") == CODE_OK)
-    pid = F.xxhash64(F.lit("profile-change"), "event_id").bitwiseAND(F.lit(0x3FFFFFFFFFFFFFFF))
-    rows = ok.join(cur.select("merchant_id", "profile_status"), "merchant_id", "left").select(
-        pid.alias("profile_id"), "merchant_id", "charging_mode_id",
-        F.col("profile_status").alias("status_id"), F.col("event_ts").alias("created_at"), "agent_id", "event_id",
-    )
-    return _commit(spark, "profile_changes", base, {
-        "profiles": rows, "profile_log": rows,
-        "outcomes": out.select("event_id", "merchant_id", "code", "charging_mode_id"),
-    }, "outcomes")
 
+def attach_orders_job(spark: SparkSession, base: str, batch: Batch | None = None) -> DataFrame:
+    t = Tables(spark, base, batch)
 
-def attach_orders_job(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    touched, outcomes = lc.attach_psp_orders(cut(lc.token_events(t.requests, rq.ORDER_REGISTER)), t.ledger)
-    touched = cut(touched)
-    changes = touched.select(
-        "ticket_number", "psp_order_metadata", F.lit(True).alias("psp_order_metadata__w"),
-        "updated_at", F.lit(True).alias("updated_at__w"),
-    )
-    return _commit(spark, "psp_orders", base, {
-        "ledger": _snapshot(t.ledger, changes, ["psp_order_metadata", "updated_at"]),
-        "outcomes": outcomes,
-        "touched": touched,
-    }, "touched")
+    def outputs() -> dict[str, DataFrame]:
+        touched, outcomes = lc.attach_psp_orders(cut(lc.token_events(t.requests, rq.ORDER_REGISTER)), t.ledger)
+        touched = cut(touched)
+        changes = touched.select(
+            "ticket_number", "psp_order_metadata", F.lit(True).alias("psp_order_metadata__w"),
+            "updated_at", F.lit(True).alias("updated_at__w"),
+        )
+        return {
+            "ledger": lc.changed_rows(t.ledger, changes, ["psp_order_metadata", "updated_at"]),
+            "outcomes": outcomes,
+            "touched": touched,
+        }
 
+    return _commit(t, "psp_orders", outputs, "touched")
 
 
 def ledger_update_job(
-    spark: SparkSession, base: str, patches: DataFrame, columns: list[str], order: list[str]
+    spark: SparkSession, base: str, patches: DataFrame, columns: list[str], order: list[str], batch: Batch | None = None,
 ) -> DataFrame:
     """Apply column patches to the ledger as a new snapshot version; report per patched ticket."""
-    t = Tables(spark, base)
-    snapshot, report = lc.ledger_update(t.ledger, patches, columns, order)
-    bid = batch_id_for("ledger_update", base, ",".join(columns), patches.semanticHash())
-    v = Version(spark, "ledger_update", bid)
-    if not v.committed:
-        v.write("ledger", snapshot, ["created_month"])
-        v.write("report", report)
-        v.commit()
-    return v.read("report")
+    t = Tables(spark, base, batch)
+
+    def outputs() -> dict[str, DataFrame]:
+        return dict(zip(("ledger", "report"), lc.ledger_update(t.ledger, patches, columns, order)))
+
+    return _commit(t, "ledger_update", outputs, "report", columns, patches.semanticHash())
 
 
 def _replay_commands(t: Tables) -> tuple[DataFrame, DataFrame]:
@@ -311,25 +357,29 @@ def _replay_commands(t: Tables) -> tuple[DataFrame, DataFrame]:
     return cmds, lc.payout_orders(t.requests)
 
 
-def command_replay_job(spark: SparkSession, base: str) -> DataFrame:
+def command_replay_job(spark: SparkSession, base: str, batch: Batch | None = None) -> DataFrame:
     """Fold every ledger command of the feed into a new snapshot; one row per touched ticket."""
-    from paycurrent.operators import replay
+    t = Tables(spark, base, batch)
+
+    def outputs() -> dict[str, DataFrame]:
+        cmds, orders = _replay_commands(t)
+        final, per_command = replay.replay(cmds, orders, t.ledger)
+        final = cut(final)
+        cols = ["status_id", "paid_date", "updated_at", "payout_token", "payment_method_id"]
+        changes = final.select("ticket_number", *cols, *[F.lit(True).alias(c + "__w") for c in cols])
+        moved = per_command.filter(F.col("status_changed"))
+        logs = moved.join(lc.named_rows(t.ledger, moved, "merchant_id"), "ticket_number").select(
+            "event_id", "ticket_number", "merchant_id", "status_id", F.col("updated_at").alias("created_at")
+        )
+        return {
+            "ledger": lc.changed_rows(t.ledger, changes, cols),
+            "status_log": log_table_rows(logs),
+            "outcomes": per_command.select("event_id", "ticket_number", "kind", "code", "status_id"),
+            "touched": final.select(
+                "ticket_number", "status_id", "paid_date", "updated_at", "payout_token",
+                F.col("commands_applied").cast("bigint").alias("commands_applied"),
+            ),
+        }
+
+    return _commit(t, "command_replay", outputs, "touched")
 
-    t = Tables(spark, base)
-    cmds, orders = _replay_commands(t)
-    final, per_command = replay.replay(cmds, orders, t.ledger)
-    final = cut(final)
-    cols = ["status_id", "paid_date", "updated_at", "payout_token", "payment_method_id"]
-    changes = final.select("ticket_number", *cols, *[F.lit(True).alias(c + "__w") for c in cols])
-    logs = per_command.filter(F.col("status_changed")).join(t.ledger.select("ticket_number", "merchant_id"), "ticket_number").select(
-        "event_id", "ticket_number", "merchant_id", "status_id", F.col("updated_at").alias("created_at")
-    )
-    return _commit(spark, "command_replay", base, {
-        "ledger": _snapshot(t.ledger, changes, cols),
-        "status_log": log_table_rows(logs),
-        "outcomes": per_command.select("event_id", "ticket_number", "kind", "code", "status_id"),
-        "touched": final.select(
-            "ticket_number", "status_id", "paid_date", "updated_at", "payout_token",
-            F.col("commands_applied").cast("bigint").alias("commands_applied"),
-        ),
-    }, "touched")

@@ -1,7 +1,7 @@
 """Link creation, pricing, signup and ticket-lookup jobs over the request feed.
 
 Jobs that the service would persist append to stored tables under the store
-folder (see :func:`paycurrent.settings.store_root`); every append skips keys
+folder (see :func:`paycurrent.sources.store.data_root`); every append skips keys
 already stored, so rerunning a batch appends nothing.
 """
 
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from paycurrent.functions.timeutil import to_local
 from paycurrent.operators import pricing
-from paycurrent.settings import DEFAULT_NOW, DEFAULT_URL_TEMPLATE, PENDING, store_root
+from paycurrent.settings import DEFAULT_NOW, DEFAULT_URL_TEMPLATE, PENDING
 from paycurrent.sources import requests as rq
-from paycurrent.sources.store import append_once, cut
+from paycurrent.sources.store import Version, append_once, batch_id_for, cut, data_root, data_state, path_exists
 from paycurrent.sources.tables import Tables
 
 LINK_ROUTES = (rq.SEND_PAYMENT, rq.GENERATE_V2)
@@ -36,8 +36,14 @@ def preview_report(spark: SparkSession, base: str) -> DataFrame:
     return pricing.preview_links(_quotes(t, (rq.PREVIEW_V2,)))
 
 
-def created_links(t: Tables, url_template: str):
-    return pricing.create_links(_quotes(t, LINK_ROUTES), t.ledger, url_template)
+def created_links(t: Tables, url_template: str, stored: DataFrame | None = None, answered: DataFrame | None = None):
+    """Outcomes and minted rows of the link requests that ``answered`` doesn't hold yet."""
+    quotes, ledger = _quotes(t, LINK_ROUTES), t.ledger.select("ticket_number")
+    if stored is not None:
+        ledger = ledger.unionByName(stored.select("ticket_number"))
+    if answered is not None:
+        quotes = quotes.join(answered.select("event_id"), "event_id", "left_anti")
+    return pricing.create_links(quotes, ledger, url_template)
 
 
 def mint_report(spark: SparkSession, base: str, url_template: str = DEFAULT_URL_TEMPLATE) -> DataFrame:
@@ -65,30 +71,41 @@ def log_table_rows(rows: DataFrame, notes=None, agent=None) -> DataFrame:
     )
 
 
-def store_ledger_rows(spark: SparkSession, rows: DataFrame) -> None:
-    """Append ledger rows to the stored ledger in its shard and month layout."""
-    append_once(spark, f"{store_root(spark)}/ledger", pricing.shard_layout(rows), ["ticket_number"])
+def store_ledger_rows(spark: SparkSession, root: str, rows: DataFrame) -> None:
+    """Append ledger rows to the stored ledger, partitioned by creation month."""
+    append_once(spark, f"{root}/ledger", pricing.shard_layout(rows), ["ticket_number"], "created_month")
 
 
-def store_log_rows(spark: SparkSession, rows: DataFrame) -> None:
-    append_once(spark, f"{store_root(spark)}/status_log", rows, ["log_id"])
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def create_links_job(spark: SparkSession, base: str, url_template: str = DEFAULT_URL_TEMPLATE) -> DataFrame:
-    """Create links: append pending ledger rows and their creation log rows, return outcomes."""
-    t = Tables(spark, base)
-    outcomes, minted = created_links(t, url_template)
-    minted = cut(minted)
-    outcomes = cut(outcomes)
-    store_ledger_rows(spark, pricing.new_ledger_rows(minted))
-    store_log_rows(spark, log_table_rows(creation_log_rows(minted)))
-    return outcomes
+    """Create links: append pending ledger rows and their creation log rows, return outcomes.
+
+    Tickets are new to the given and the stored ledger. Requests that an earlier run has answered keep
+    their outcome. The links are stored as one batch first, then appended, so a retry appends the same ones.
+    """
+    t, root = Tables(spark, base), data_root(spark, base)
+    v = Version(spark, "create_links", batch_id_for("create_links", base, data_state(spark, base), url_template))
+    if not v.committed:
+        stored, answered = stored_table(spark, f"{root}/ledger"), stored_table(spark, f"{root}/link_outcomes")
+        outcomes, minted = created_links(t, url_template, stored, answered)
+        v.write("minted", minted)
+        v.write("outcomes", outcomes)
+        v.commit()
+    minted = v.read("minted")
+    store_ledger_rows(spark, root, pricing.new_ledger_rows(minted))
+    append_once(spark, f"{root}/status_log", log_table_rows(creation_log_rows(minted)), ["log_id"])
+    append_once(spark, f"{root}/link_outcomes", v.read("outcomes"), ["event_id"])
+    asked = t.requests.filter(F.col("path").isin(*LINK_ROUTES)).select("event_id").distinct()
+    return spark.read.parquet(f"{root}/link_outcomes").join(asked, "event_id", "left_semi")
 
 
 def ledger_append_job(spark: SparkSession, base: str) -> DataFrame:
     """Append the ledger to the stored, month-partitioned ledger; return each row's placement."""
     t = Tables(spark, base)
-    store_ledger_rows(spark, t.ledger)
+    store_ledger_rows(spark, data_root(spark, base), t.ledger)
     return pricing.shard_layout(t.ledger).select("ticket_number", "shard", "created_month")
 
 
@@ -102,7 +119,7 @@ def _assign(spark: SparkSession, base: str, route: str, with_vat: bool) -> DataF
         pid.alias("profile_id"), "merchant_id", "charging_mode_id", "status_id",
         F.col("event_ts").alias("created_at"), F.lit(None).cast("bigint").alias("agent_id"), "event_id",
     )
-    root = store_root(spark)
+    root = data_root(spark, base)
     append_once(spark, f"{root}/profiles", rows, ["profile_id"])
     append_once(spark, f"{root}/profile_log", rows, ["profile_id"])
     return out.select("event_id", "merchant_id", "code", "charging_mode_id", "status_id")
@@ -136,7 +153,7 @@ def named_tickets(requests: DataFrame) -> DataFrame:
 
 def transaction_info(keys: DataFrame, ledger: DataFrame, codes, as_of=DEFAULT_NOW) -> DataFrame:
     """Ledger facts of every named ticket, with its shard name and link validity at ``as_of``."""
-    tx = pricing.shard_layout(ledger).select(
+    tx = pricing.shard_layout(ledger.join(keys, "ticket_number", "left_semi")).select(
         "ticket_number", "merchant_id", "status_id", "currency_id", "amount_due", "paid_date",
         "ticket_expires_at", "shard", F.lit(True).alias("found"),
     )

@@ -9,20 +9,10 @@ from paycurrent.operators import backoffice, balances, views
 from paycurrent.plans.reports import dashboard_rows
 from paycurrent.schemas import SUM_MONEY
 from paycurrent.settings import DEFAULT_AS_OF
-from paycurrent.sources.store import Version, batch_id_for
+from paycurrent.sources.store import publish
 from paycurrent.sources.tables import Tables
 
 
-def _store_all(spark: SparkSession, job: str, bid: str, tables: dict[str, DataFrame]) -> Version:
-    """Write every report of the family, then commit, so readers never see a partial set."""
-    v = Version(spark, job, bid)
-    if not v.committed:
-        for name, df in tables.items():
-            v.write(name, df)
-        v.commit()
-    return v
-
-
 def merchant_reports_refresh(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Store all merchant balance reports and return one summary row per merchant."""
     t = Tables(spark, base)
@@ -37,7 +27,7 @@ def merchant_reports_refresh(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF
         "merchant_overview": balances.merchant_overview(tx, t.buyers, t.merchants, as_of),
         "regular_customers": balances.regular_customers(tx, t.buyers, as_of),
     }
-    v = _store_all(spark, "merchant_reports", batch_id_for("merchant_reports", base, as_of), reports)
+    v = publish(spark, "merchant_reports", reports)
     daily = v.read("balance_daily").select("merchant_id", F.col("total").alias("daily_total"))
     monthly = v.read("balance_monthly").groupBy("merchant_id").agg(F.max("cash_flow").alias("monthly_total"))
     yearly = v.read("balance_yearly").select("merchant_id", F.col("total").alias("yearly_total"))
@@ -74,7 +64,7 @@ def backoffice_reports_refresh(spark: SparkSession, base: str) -> DataFrame:
         "payment_statistics": backoffice.payment_statistics(t.ledger),
         "latest_transactions": backoffice.latest_transactions(t.ledger, t.merchants, t.codes),
     }
-    _store_all(spark, "backoffice_reports", batch_id_for("backoffice_reports", base), reports)
+    publish(spark, "backoffice_reports", reports)
     return backoffice.daily_backoffice_summary(t.ledger)
 
 

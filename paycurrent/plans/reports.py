@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paycurrent.operators import activity, backoffice, balances, filters, views
 from paycurrent.settings import DEFAULT_AS_OF, LOCAL_ZONE
+from paycurrent.sources.store import append_once, data_root
 from paycurrent.sources import requests as rq
 from paycurrent.sources.tables import Tables
 
@@ -218,4 +219,8 @@ def voucher_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def validated_requests(spark: SparkSession, base: str) -> DataFrame:
-    return rq.validate_requests(Tables(spark, base).requests)
+    """Validity of every request; the invalid ones are also set aside with their code."""
+    tagged = rq.validate_requests(Tables(spark, base).requests)
+    bad = tagged.filter(~F.col("valid"))
+    append_once(spark, f"{data_root(spark, base)}/quarantine/requests", bad, ["event_id", "received_at"])
+    return tagged

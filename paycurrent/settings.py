@@ -68,7 +68,8 @@ def store_root(spark: SparkSession) -> str:
     """Folder under which jobs keep their stored tables and snapshot versions.
 
     Taken from ``paycurrent.store.path`` when set, else a ``paycurrent`` folder in
-    the cluster's shared ``spark.checkpoint.dir``, else in the SQL warehouse folder.
+    the cluster's shared ``spark.checkpoint.dir``. The driver and all executors must see it, so
+    there is no local default.
     """
     explicit = spark.conf.get(STORE_CONF, None)
     if explicit:
@@ -77,5 +78,5 @@ def store_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not shared:
-        shared = spark.conf.get("spark.sql.warehouse.dir")
+        raise ValueError(f"set {STORE_CONF} or spark.checkpoint.dir to a folder that the driver and all executors share")
     return shared.rstrip("/") + "/paycurrent"

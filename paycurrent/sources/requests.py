@@ -88,7 +88,7 @@ def route_of(path: Column) -> tuple[Column, Column]:
     for r in reversed(PARAM_ROUTES):
         hit = path.startswith(r + "/")
         route = F.when(hit, F.lit(r)).otherwise(route)
-        param = F.when(hit, F.substring(path, len(r) + 2, 1 << 20)).otherwise(param)
+        param = F.when(hit, F.substring(path, F.lit(len(r) + 2), F.length(path))).otherwise(param)
     return route, param
 
 

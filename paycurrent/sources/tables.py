@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paycurrent.schemas import TABLES
+from paycurrent.sources.store import Batch, chain_versions, path_exists, with_changes
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -43,16 +44,30 @@ def read_jdbc(
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLES[name].fields])
 
 
+# Tables that command batches change, with the key of a row.
+CHANGING = {"ledger": "ticket_number", "buyers": "id", "profiles": "profile_id"}
+
+
 class Tables:
-    """Lazy handles on the tables of one data folder."""
+    """Lazy handles on the tables of one data folder.
+
+    With ``batch``, the ledger, buyers and profiles include what earlier batches of its series changed.
+    """
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, batch: Batch | None = None):
         self.spark = spark
         self.base = base.rstrip("/")
+        self.batch = batch
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
             df = read_table(self.spark, self.base, name)
+            if self.batch and name == "requests" and self.batch.requests:
+                df = self.spark.read.schema(TABLES[name]).parquet(self.batch.requests)
+            elif self.batch and name in CHANGING:
+                done = [f"{v}/{name}" for v in chain_versions(self.spark, self.batch.chain)]
+                changed = [self.spark.read.schema(df.schema).parquet(p) for p in done if path_exists(self.spark, p)]
+                df = with_changes(df, changed, CHANGING[name])
             setattr(self, name, df)
             return df
         raise AttributeError(name)

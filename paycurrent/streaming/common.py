@@ -94,18 +94,10 @@ def run_available(df: DataFrame, checkpoint: str, handler) -> None:
     q.awaitTermination()
 
 
-def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], df.schema)
-
-
 def anti(df: DataFrame, seen: DataFrame | None, col: str = "event_id") -> DataFrame:
     return df if seen is None else df.join(seen, col, "left_anti")
 
 
-def lit_null(typ: str):
-    return F.lit(None).cast(typ)
-
-
 def seen_in_range(stored: DataFrame | None, batch: DataFrame, time_col: str, key: str = "event_id") -> DataFrame | None:
     """Stored keys whose time lies in the batch's time range.
 

@@ -74,12 +74,10 @@ def expire_batch(
         F.lit(LINK_EXPIRED).alias("status_id"), F.col("expired_at").alias("created_at"),
     )
     store.write("status_log", batch_id, log_table_rows(logs))
-    so_far = store.read("expired")
-    everything = expired if so_far is None else so_far.drop("batch").unionByName(expired)
-    changes = everything.select(
+    changes = expired.select(
         "ticket_number", F.lit(LINK_EXPIRED).alias("status_id"), F.lit(True).alias("status_id__w"),
     )
-    store.write("ledger", batch_id, lc.snapshot_months(t.ledger, changes, ["status_id"]), ["created_month"])
+    store.write("ledger", batch_id, lc.changed_rows(t.ledger, changes, ["status_id"]))
     store.commit(batch_id)
 
 

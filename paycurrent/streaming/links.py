@@ -35,7 +35,7 @@ def link_batch(spark, t: Tables, store: BatchStore, url_template: str, batch: Da
     outcomes, minted = pricing.create_links(quotes, tickets, url_template)
     minted = cut(minted)
     store.write("outcomes", batch_id, outcomes.join(ev.select("event_id", "event_ts"), "event_id"))
-    store.write("ledger", batch_id, pricing.shard_layout(pricing.new_ledger_rows(minted)))
+    store.write("ledger", batch_id, pricing.shard_layout(pricing.new_ledger_rows(minted)), ["created_month"])
     store.write("status_log", batch_id, log_table_rows(creation_log_rows(minted)))
     store.commit(batch_id)
 

@@ -295,12 +295,12 @@ def test_merchant_documents_sorted(spark):
     assert [tuple(e) for e in row["com_docs"]] == [("RUT", "", "Recibido", "NO")]
 
 
-def test_snapshot_rewrites_touched_months_only(spark):
+def test_snapshot_stores_changed_rows_only(spark):
     t = tx(spark, [{"status_id": 14, "created_at": ts(f"2021-0{m}-10 00:00:00")} for m in (1, 2, 3)])
     changes = spark.createDataFrame([("T00001", 15, True)], "ticket_number string, status_id int, status_id__w boolean")
-    months = lifecycle.snapshot_months(t, changes, ["status_id"])
-    assert {r["created_month"] for r in months.collect()} == {"2021-02"}
-    full = lifecycle.read_snapshot(t, months)
+    changed = lifecycle.changed_rows(t, changes, ["status_id"])
+    assert [r["ticket_number"] for r in changed.collect()] == ["T00001"]
+    full = lifecycle.read_snapshot(t, changed)
     got = {r["ticket_number"]: r["status_id"] for r in full.collect()}
     assert got == {"T00000": 14, "T00001": 15, "T00002": 14}
 
@@ -345,10 +345,10 @@ def test_psp_log_ingest(spark):
 
 def test_json_export_round_trip(spark, store, sf_small):
     from paycurrent.plans import audit as audit_jobs
-    from paycurrent.sources.store import Version, batch_id_for
+    from paycurrent.sources.store import current_version
 
     rows = audit_jobs.settlement_export_job(spark, sf_small)
-    v = Version(spark, "settlement_export", batch_id_for("settlement_export", sf_small))
+    v = current_version(spark, "settlement_export")
     back = spark.read.text(v.table_path("json")).collect()
     assert sorted(json.loads(r["value"])["ticket_number"] for r in back) == sorted(r["ticket_number"] for r in rows.collect())
     got = {json.loads(r["value"])["ticket_number"]: json.loads(r["value"]) for r in back}

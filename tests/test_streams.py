@@ -82,10 +82,11 @@ def test_audit_stream_equals_batch(spark, store, sf_medium):
     acc_parts = split_feed(spark, sf_medium, "access_log", "ended_at", 3, ACCESS_LOG)
     psp_feed, add_psp = stage(psp_parts)
     acc_feed, add_acc = stage(acc_parts)
-    add_psp(0)
-    add_acc(0)
+    # The newest records come first, so all others are late.
+    add_psp(2)
+    add_acc(2)
     stream_audit_logs(spark, sf_medium, psp_feed=psp_feed, access_feed=acc_feed, max_files=1)
-    for i in (1, 2):
+    for i in (1, 0):
         add_psp(i)
         add_acc(i)
     got = stream_audit_logs(spark, sf_medium, psp_feed=psp_feed, access_feed=acc_feed, max_files=1)
