@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paycurrent.operators import activity, backoffice, balances, filters, views
+from paycurrent.operators import activity, backoffice, balances, filters, tracing, views
 from paycurrent.settings import DEFAULT_AS_OF, LOCAL_ZONE
 from paycurrent.sources.store import append_once, data_root
 from paycurrent.sources import requests as rq
@@ -224,3 +224,15 @@ def validated_requests(spark: SparkSession, base: str) -> DataFrame:
     bad = tagged.filter(~F.col("valid"))
     append_once(spark, f"{data_root(spark, base)}/quarantine/requests", bad, ["event_id", "received_at"])
     return tagged
+
+
+def timeline_report(spark: SparkSession, base: str) -> DataFrame:
+    """Status changes, requests, PSP calls and access records of every ticket in time order."""
+    t = Tables(spark, base)
+    return tracing.transaction_timeline(t.status_log, t.requests, t.psp_calls, t.access_log, t.ledger)
+
+
+def limit_usage_report(spark: SparkSession, base: str) -> DataFrame:
+    """Each merchant's monthly payments against its plan's limits."""
+    t = Tables(spark, base)
+    return tracing.plan_limit_usage(t.ledger, t.profiles, t.plans)
