@@ -171,7 +171,7 @@ def callback_events(requests: DataFrame) -> DataFrame:
     approve = F.coalesce(_json_at("$.code") == "200", F.lit(False))
     return ev.select(
         "event_id", "event_ts", _text_at("$.tn").alias("ticket_number"),
-        (F.col("valid") & ~blank).alias("valid"),
+        "valid", (~blank).alias("named"),
         F.lit("callback").alias("kind"),
         approve.alias("approve"),
         F.when(approve, F.lit(APPROVED)).otherwise(F.lit(REJECTED_BY_PSP)).alias("status_id"),
@@ -192,13 +192,19 @@ def callback_events(requests: DataFrame) -> DataFrame:
 
 
 def outcome_codes(events: DataFrame, tx: DataFrame) -> DataFrame:
-    """Code per event: 404 for an unknown ticket, 100 for a bad body, else 200 (applied)."""
+    """Code per event: 100 for a bad body, 404 for an unknown ticket, else 200 (applied).
+
+    A callback for a known ticket whose buyer has no name gets 100 too. A confirmation names its ticket in
+    the path, so an unknown one comes before a bad body there.
+    """
     led = named_rows(tx, events, "merchant_id", "amount_due", F.lit(True).alias("_known"))
     e = events.join(led, "ticket_number", "left")
+    in_path = F.col("kind") == "confirmation"
+    named = F.col("named") if "named" in events.columns else F.lit(True)
     code = (
-        F.when(F.col("ticket_number").isNull() & ~F.col("valid"), F.lit(CODE_BAD_PARAMS))
+        F.when(~in_path & ~F.col("valid"), F.lit(CODE_BAD_PARAMS))
         .when(F.col("_known").isNull(), F.lit(CODE_NOT_FOUND))
-        .when(~F.col("valid"), F.lit(CODE_BAD_PARAMS))
+        .when(~F.col("valid") | ~named, F.lit(CODE_BAD_PARAMS))
         .otherwise(F.lit(CODE_OK))
     )
     return e.withColumn("code", code).drop("_known")
@@ -643,6 +649,11 @@ def change_profiles(cmds: DataFrame, current: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- PSP order registrations
 
 
+def has_order(keys: Column) -> Column:
+    """Whether a registration's body has an order document."""
+    return F.coalesce(F.array_contains(keys, "ipay_order"), F.lit(False))
+
+
 def attach_psp_orders(events: DataFrame, tx: DataFrame):
     """PSP order document on the ticket of each registration token; the last event wins.
 
@@ -650,7 +661,7 @@ def attach_psp_orders(events: DataFrame, tx: DataFrame):
     """
     res = resolve_tokens(events.select("token"), tx).select("token", "ticket_number", "kind")
     e = events.join(res, "token", "left").withColumn("doc", _json_at("$.ipay_order"))
-    body_ok = F.col("keys").isNotNull()
+    body_ok = has_order(F.col("keys"))
     code = (
         F.when(F.col("kind") != "found", F.lit(CODE_NOT_FOUND))
         .when(~body_ok, F.lit(CODE_BAD_PARAMS))

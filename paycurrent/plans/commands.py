@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paycurrent.functions.timeutil import clock_text, to_local
 from paycurrent.operators import lifecycle as lc
 from paycurrent.operators.views import current_profiles
 from paycurrent.plans.links import created_links, creation_log_rows, log_table_rows
-from paycurrent.settings import CODE_OK, DEFAULT_URL_TEMPLATE
+from paycurrent.settings import APPROVED, CODE_OK, DEFAULT_URL_TEMPLATE
 from paycurrent.sources import requests as rq
 from paycurrent.sources.store import Batch, Version, add_to_chain, append_once, batch_id_for, cut, data_root, data_state
 from paycurrent.sources.tables import Tables
@@ -341,7 +342,7 @@ def _replay_commands(t: Tables) -> tuple[DataFrame, DataFrame]:
         return ev.join(res, "token")
 
     visits = tokened(rq.CHECKOUT_VISIT).filter(F.col("valid"))
-    orders = tokened(rq.ORDER_REGISTER).filter(F.col("keys").isNotNull())
+    orders = tokened(rq.ORDER_REGISTER).filter(lc.has_order(F.col("keys")))
     conf = lc.outcome_codes(lc.confirmation_events(t.requests), t.ledger).filter(F.col("code") == CODE_OK)
     cb = lc.outcome_codes(lc.callback_events(t.requests), t.ledger).filter(F.col("code") == CODE_OK)
     known = t.ledger.select("ticket_number")
@@ -357,29 +358,81 @@ def _replay_commands(t: Tables) -> tuple[DataFrame, DataFrame]:
     return cmds, lc.payout_orders(t.requests)
 
 
+def _receipts(t: Tables, voids: DataFrame) -> DataFrame:
+    """The receipt number of each void's ticket at that time: from the last callback before it, else the ledger."""
+    calls = lc.outcome_codes(lc.callback_events(t.requests), t.ledger).filter(F.col("code") == CODE_OK)
+    known = F.struct(F.col("psp_reference").alias("number"))
+    marks = calls.select("ticket_number", "event_ts", "event_id", known.alias("receipt"), F.lit(False).alias("is_void")).unionByName(
+        voids.select("ticket_number", "event_ts", "event_id", F.lit(None).cast("struct<number: string>").alias("receipt"), F.lit(True).alias("is_void"))
+    )
+    before = Window.partitionBy("ticket_number").orderBy(*lc.ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    last = marks.withColumn("last", F.last("receipt", ignorenulls=True).over(before)).filter("is_void")
+    stored = lc.named_rows(t.ledger, voids, F.get_json_object("outcome_metadata", "$.receipt_code").alias("stored"))
+    return last.join(stored, "ticket_number").select(
+        "event_id", F.when(F.col("last").isNull(), F.col("stored")).otherwise(F.col("last.number")).alias("receipt_number")
+    )
+
+
+def _replay_outputs(t: Tables) -> dict[str, DataFrame]:
+    """The changed ledger rows of a replay, what it logs, and what the service would send."""
+    from paycurrent.operators import replay
+
+    cmds, orders = _replay_commands(t)
+    cmds, orders = cut(cmds), cut(orders)
+    final, per_command = replay.replay(cmds, orders, t.ledger)
+    final, per_command = cut(final), cut(per_command)
+    cols = ["status_id", "paid_date", "updated_at", "payout_token", "payment_method_id"]
+    changes = final.select("ticket_number", *cols, *[F.lit(True).alias(c + "__w") for c in cols])
+    facts = cut(lc.named_rows(
+        t.ledger, final, "merchant_id", "amount_due", "currency_id",
+        F.get_json_object("amount_detail", "$.monto_depositar").try_cast("decimal(18,2)").alias("amount"),
+    ))
+    moved = per_command.filter(F.col("status_changed")).join(facts, "ticket_number")
+    approvals = per_command.filter(F.col("kind").isin("confirm", "callback") & (F.col("status_id") == APPROVED)).join(facts, "ticket_number")
+    voids = per_command.filter((F.col("kind") == "void") & (F.col("code") == CODE_OK))
+    voids = voids.join(cmds.select("event_id", "event_ts"), "event_id")
+    narrow = (F.col("role_id") == 4) & (F.col("user_id") != 0)
+    taken = per_command.filter((F.col("kind") == "payout") & (F.col("code") == CODE_OK)).select("event_id", "ticket_number", "payout_token")
+    ordered = orders.select(
+        "event_id", F.col("event_ts").alias("ordered_at"),
+        F.when(narrow, F.col("user_id")).otherwise(F.lit(0)).cast("bigint").alias("user_id"),
+    )
+    return {
+        "ledger": lc.changed_rows(t.ledger, changes, cols),
+        "status_log": log_table_rows(moved.select(
+            "event_id", "ticket_number", "merchant_id", "status_id", F.col("updated_at").alias("created_at")
+        )),
+        "approved_payment": _approvals(approvals.withColumn("approve", F.lit(True)), t),
+        "psp_void_requests": voids.join(_receipts(t, voids), "event_id").select(
+            "event_id", F.col("ticket_number").alias("tn"), "receipt_number",
+            clock_text(to_local("paid_date"), 10).alias("paid_date"),
+        ),
+        "payout_orders": taken.join(ordered, "event_id").join(facts, "ticket_number").select(
+            "event_id", "ordered_at", "merchant_id", "user_id", "payout_token", "ticket_number", "amount", "currency_id"
+        ),
+        "outcomes": per_command.select("event_id", "ticket_number", "kind", "code", "status_id"),
+        "touched": final.select(
+            "ticket_number", "status_id", "paid_date", "updated_at", "payout_token",
+            F.col("commands_applied").cast("bigint").alias("commands_applied"),
+        ),
+    }
+
+
+def _replayed(spark: SparkSession, base: str, batch: Batch | None, result: str) -> DataFrame:
+    t = Tables(spark, base, batch)
+    return _commit(t, "command_replay", lambda: _replay_outputs(t), result)
+
+
 def command_replay_job(spark: SparkSession, base: str, batch: Batch | None = None) -> DataFrame:
     """Fold every ledger command of the feed into a new snapshot; one row per touched ticket."""
-    t = Tables(spark, base, batch)
+    return _replayed(spark, base, batch, "touched")
 
-    def outputs() -> dict[str, DataFrame]:
-        cmds, orders = _replay_commands(t)
-        final, per_command = replay.replay(cmds, orders, t.ledger)
-        final = cut(final)
-        cols = ["status_id", "paid_date", "updated_at", "payout_token", "payment_method_id"]
-        changes = final.select("ticket_number", *cols, *[F.lit(True).alias(c + "__w") for c in cols])
-        moved = per_command.filter(F.col("status_changed"))
-        logs = moved.join(lc.named_rows(t.ledger, moved, "merchant_id"), "ticket_number").select(
-            "event_id", "ticket_number", "merchant_id", "status_id", F.col("updated_at").alias("created_at")
-        )
-        return {
-            "ledger": lc.changed_rows(t.ledger, changes, cols),
-            "status_log": log_table_rows(logs),
-            "outcomes": per_command.select("event_id", "ticket_number", "kind", "code", "status_id"),
-            "touched": final.select(
-                "ticket_number", "status_id", "paid_date", "updated_at", "payout_token",
-                F.col("commands_applied").cast("bigint").alias("commands_applied"),
-            ),
-        }
 
-    return _commit(t, "command_replay", outputs, "touched")
+def void_outbox_job(spark: SparkSession, base: str, batch: Batch | None = None) -> DataFrame:
+    """The void requests that the service sends to the PSP while replaying every command."""
+    return _replayed(spark, base, batch, "psp_void_requests")
+
 
+def payout_outbox_job(spark: SparkSession, base: str, batch: Batch | None = None) -> DataFrame:
+    """The tickets of every payout order in the replay, as handed to the payout system."""
+    return _replayed(spark, base, batch, "payout_orders")
