@@ -3,7 +3,7 @@
 The watermark is the greatest event time seen on the request feed minus a
 delay. A pending link is decided once, in the micro-batch whose watermark first
 reaches its expiry: it expires unless an outcome for it, timed at or before its
-expiry, has been seen. Only undecided links (expiry after the watermark) keep
+expiry, has been seen. Such an outcome that arrives later withdraws the expiry. Only undecided links (expiry after the watermark) keep
 blocking state, so the state is bounded by the longest link lifetime.
 """
 
@@ -53,9 +53,13 @@ def expire_batch(
         wm = cand if prev_wm is None or cand > prev_wm else prev_wm
     pending = t.ledger.filter(F.col("status_id") == PENDING).select("ticket_number", "merchant_id", "ticket_expires_at")
     undecided = pending if prev_wm is None else pending.filter(F.col("ticket_expires_at") > F.lit(prev_wm))
-    hits = outcome_tickets(batch).join(undecided, "ticket_number").filter(
+    answered = cut(outcome_tickets(batch).join(pending, "ticket_number").filter(
         F.col("event_ts") <= F.col("ticket_expires_at")
-    ).select("ticket_number").distinct()
+    ).select("ticket_number").distinct())
+    hits = answered.join(undecided.select("ticket_number"), "ticket_number", "left_semi")
+    so_far = store.read("expired")
+    withdrawn = answered.limit(0) if so_far is None else answered.join(so_far.select("ticket_number"), "ticket_number", "left_semi")
+    withdrawn = cut(withdrawn)
     blocked = hits if blocked_prev is None else blocked_prev.unionByName(hits).distinct()
     if wm is None:
         decided = undecided.limit(0)
@@ -67,6 +71,7 @@ def expire_batch(
         "ticket_number", "merchant_id", F.col("ticket_expires_at").alias("expired_at")
     ))
     store.write("expired", batch_id, expired)
+    store.write("withdrawn", batch_id, withdrawn)
     store.write("blocked", batch_id, blocked.join(still.select("ticket_number"), "ticket_number", "left_semi"))
     store.write("watermark", batch_id, spark.createDataFrame([(wm,)], "watermark timestamp_ntz"))
     logs = expired.select(
@@ -77,7 +82,8 @@ def expire_batch(
     changes = expired.select(
         "ticket_number", F.lit(LINK_EXPIRED).alias("status_id"), F.lit(True).alias("status_id__w"),
     )
-    store.write("ledger", batch_id, lc.changed_rows(t.ledger, changes, ["status_id"]))
+    restored = t.ledger.join(withdrawn, "ticket_number", "left_semi")
+    store.write("ledger", batch_id, lc.changed_rows(t.ledger, changes, ["status_id"]).unionByName(restored))
     store.commit(batch_id)
 
 
@@ -85,7 +91,7 @@ def stream_link_expiry(
     spark: SparkSession, base: str, delay: dt.timedelta = dt.timedelta(minutes=10),
     feed: str | None = None, max_files: int | None = None, root: str | None = None,
 ) -> DataFrame:
-    """Run the expiry stream over everything available; return every link expired so far."""
+    """Run the expiry stream over everything available; return every link whose expiry stands."""
     t = Tables(spark, base)
     source = feed or f"{t.base}/requests.parquet"
     store = BatchStore(spark, f"link_expiry/{batch_id_for(source, t.base, delay)}", root)
@@ -94,6 +100,7 @@ def stream_link_expiry(
     out = store.read("expired")
     if out is None:
         return spark.createDataFrame([], EXPIRED_SCHEMA)
+    out = out.join(store.read("withdrawn").select("ticket_number"), "ticket_number", "left_anti")
     return out.select("ticket_number", "merchant_id", "expired_at")
 
 

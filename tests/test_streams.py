@@ -102,7 +102,12 @@ def test_audit_stream_equals_batch(spark, store, sf_medium):
 
 def test_expiry_stream_matches_definition(spark, store, sf_medium):
     delay = dt.timedelta(minutes=10)
-    got = stream_link_expiry(spark, sf_medium, delay=delay)
+    # The newest requests come first, so earlier outcomes arrive after their links have expired.
+    feed, add = stage(split_feed(spark, sf_medium, "requests", "received_at", 2, REQUESTS))
+    add(1)
+    early = stream_link_expiry(spark, sf_medium, delay=delay, feed=feed, max_files=1).count()
+    add(0)
+    got = stream_link_expiry(spark, sf_medium, delay=delay, feed=feed, max_files=1)
     t = Tables(spark, sf_medium)
     wm = t.requests.agg(F.max("event_ts")).first()[0] - delay
     from paycurrent.streaming.expiry import outcome_tickets
@@ -114,5 +119,6 @@ def test_expiry_stream_matches_definition(spark, store, sf_medium):
         "ticket_number", "merchant_id", F.col("ticket_expires_at").alias("expired_at")
     )
     assert rows_of(got) == rows_of(want)
-    again = stream_link_expiry(spark, sf_medium, delay=delay)
+    assert got.count() < early
+    again = stream_link_expiry(spark, sf_medium, delay=delay, feed=feed, max_files=1)
     assert again.count() == got.count()
