@@ -16,7 +16,7 @@ from paycurrent.llm.near_duplicates import near_duplicates
 from paycurrent.llm.packing import pack_documents
 from paycurrent.llm.quality import quality_verdicts
 from paycurrent.llm.sharding import assign_shards
-from paycurrent.llm.toxicity import score_toxicity, train_toxicity_model
+from paycurrent.llm.toxicity import balanced_sample, score_toxicity, train_toxicity_model
 from paycurrent.llm.url_rules import ALLOW, BLOCK, Rule, judge_urls
 
 
@@ -47,7 +47,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of two folds in three."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     labels = read(spark, folder, "labels").select("doc_id", "toxic").where(fold(F.col("doc_id"), 3) != 1)
-    scored = score_toxicity(docs, train_toxicity_model(docs.join(labels, "doc_id")))
+    # At most some 3000 rows, so the texts needn't be shuffled to join them.
+    sample = F.broadcast(balanced_sample(labels, "doc_id"))
+    scored = score_toxicity(docs, train_toxicity_model(docs.join(sample, "doc_id")))
     score = F.col("toxicity.score")
     held_out = F.coalesce(fold(F.col("doc_id"), 3) == 1, F.lit(False))
     return scored.select(

@@ -83,16 +83,15 @@ class _Adam:
             value -= self.rate * (mean / (1 - 0.9**self.step)) / (np.sqrt(square / (1 - 0.99**self.step)) + 1e-6)
 
 
-def labelled_sample(labelled: DataFrame, text: str, label: str, max_rows: int) -> list[tuple[int, bytes]]:
-    """About ``max_rows`` texts of each label at most, picked by a hash of the text."""
-    rows = labelled.where(F.col(text).isNotNull() & F.col(label).isin(0, 1)).select(
-        F.col(label).cast("int").alias("label"), F.col(text).cast("binary").alias("text")
-    )
+def balanced_sample(rows: DataFrame, key: str, label: str = "toxic", max_rows: int = 1500) -> DataFrame:
+    """About ``max_rows`` rows of each label (0 and 1) at most, picked by a hash of ``key``.
+
+    Taken of a table of labels, the sample is small enough to be broadcast to the texts.
+    """
     share = F.lit(0.0)
-    for r in rows.groupBy("label").count().collect():
-        share = F.when(F.col("label") == r["label"], min(1.0, max_rows / r["count"])).otherwise(share)
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    return sorted((r["label"], bytes(r["text"])) for r in picked.toLocalIterator())
+    for r in rows.where(F.col(label).isin(0, 1)).groupBy(label).count().collect():
+        share = F.when(F.col(label) == r[label], min(1.0, max_rows / r["count"])).otherwise(share)
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share * 1_000_000)
 
 
 def train_toxicity_model(
@@ -113,11 +112,12 @@ def train_toxicity_model(
     stands for the words that the model finds most toxic, one group of a toxic text and two of a clean one, so
     that clean texts correct what the model holds against them.
 
-    ``max_rows`` bounds the texts used of each label. Rows with a null text or label are left
-    out. With only one label, or none, every text gets the same score: 1 if all are toxic, else 0.
+    ``max_rows`` bounds the texts used of each label (see ``balanced_sample``). Rows with a null text or
+    label are left out. With only one label, or none, every text gets the same score: 1 if all are toxic, else 0.
     """
-    sample = [(toxic, words_of(body)) for toxic, body in labelled_sample(labelled, text, label, max_rows)]
-    sample = [(toxic, words) for toxic, words in sample if words]
+    rows = labelled.select(F.col(label).alias("toxic"), F.col(text).cast("binary").alias("text")).dropna()
+    picked = balanced_sample(rows, "text", "toxic", max_rows).collect()
+    sample = [(toxic, words) for toxic, body in sorted(picked) if (words := words_of(bytes(body)))]
     labels = np.array([toxic for toxic, _ in sample], int)
     if len(set(labels.tolist())) < 2:
         return ToxicityModel(np.zeros(buckets, np.float32), 30.0 if labels.any() else -30.0, telling)
