@@ -19,6 +19,8 @@ from paycurrent.llm.common import WORD_PATTERN, free_name, shared_folder, stored
 
 # Ranges of sampling keys that are summed before any are sorted.
 RANGES = 4096
+# Parts into which the documents of a source are dealt when its figures are joined to them.
+LANES = 64
 
 
 def word_count(text: Column) -> Column:
@@ -62,6 +64,15 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3
     )
 
 
+def with_source_figures(pool: DataFrame, figures: DataFrame) -> DataFrame:
+    """``pool`` with the columns of its source, dealt by source and lane so that no source stays in one task."""
+    spread = figures.withColumnRenamed("source", "of_source").withColumn(
+        "of_lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1)))
+    )
+    same = pool["source"].eqNullSafe(F.col("of_source")) & (F.pmod(pool["range"], F.lit(LANES)) == F.col("of_lane"))
+    return pool.join(spread, same, "left").drop("of_source", "of_lane")
+
+
 def select_prefix(pool: DataFrame, budgets: DataFrame) -> DataFrame:
     """Select documents of each source in the order of their keys until its budget is full.
 
@@ -70,8 +81,7 @@ def select_prefix(pool: DataFrame, budgets: DataFrame) -> DataFrame:
     Returns ``pool`` with more rows chosen; those chosen now never exceed the budget.
     """
     offered = (
-        pool.join(budgets, pool["source"].eqNullSafe(budgets["source"]), "left")
-        .drop(budgets["source"])
+        with_source_figures(pool, budgets)
         .withColumn("free", ~F.col("chosen") & (F.col("size") <= F.coalesce("budget", F.lit(0.0))))
     )
     sums = offered.where("free").groupBy("source", "range").agg(F.sum("size").alias("range_size"))
@@ -133,7 +143,7 @@ def mix_sources(
     sources = pool.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = stored(
         source_targets(sources, weights, most_epochs)
-        .withColumn("epochs", F.coalesce(F.floor(F.col("target") / F.col("source_size") + 1e-9), F.lit(0)))
+        .withColumn("epochs", F.coalesce(F.floor(F.try_divide("target", "source_size") + 1e-9), F.lit(0)))
         .withColumn("part", F.greatest(F.col("target") - F.col("epochs") * F.col("source_size"), F.lit(0.0))),
         folder, "targets",
     )
@@ -145,7 +155,7 @@ def mix_sources(
         pool = stored(select_prefix(pool, budgets), folder, f"chosen{k}")
     copies = (F.col("epochs") + F.col("chosen").cast("int")).cast("int")
     return (
-        pool.join(targets.withColumnRenamed("source", "of_source"), pool["source"].eqNullSafe(F.col("of_source")))
+        with_source_figures(pool, targets)
         .withColumn("copies", copies)
         .select(
             F.col("doc").alias("doc_id"), "source", "size", "source_size", "target", "copies",
