@@ -5,6 +5,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,32 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Size of the filter that likely_among() broadcasts: 2 MB, however many keys there are.
+FILTER_BITS = 1 << 24
+
+
+def likely_among(key: Column, keys: DataFrame) -> Column:
+    """True for every key in the single column of ``keys``, and for few others.
+
+    A table with long rows can be reduced to those that a join will need before it is shuffled. With very
+    many keys more rows pass, up to all, so the exact join must follow.
+    """
+    place = F.pmod(F.xxhash64(keys.columns[0]), F.lit(FILTER_BITS))
+    bit = F.expr("shiftleft(1L, int(place % 64))")
+    words = keys.select(place.alias("place")).groupBy(F.floor(F.col("place") / 64).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    found = words.toPandas()
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    shared = keys.sparkSession.sparkContext.broadcast(table)
+
+    @F.pandas_udf("boolean")
+    def test(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series((shared.value[at // 64] >> (at % 64)) & 1 == 1)
+
+    return test(F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)))
+
+
 def free_name(df: DataFrame, base: str) -> str:
     """A column name that ``df`` does not use yet, whatever the case of its letters."""
     taken = {c.lower() for c in df.columns}

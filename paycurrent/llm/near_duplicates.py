@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from paycurrent.llm.common import shared_folder, stored
+from paycurrent.llm.common import likely_among, shared_folder, stored
 from paycurrent.llm.components import connected_components
 
 # Most sets, and most shingles in them, that are compared with each other in one block.
@@ -242,7 +242,9 @@ def near_duplicates(
     members = clusters.join(large, "root", "left_anti").select(F.col("root").alias("group"), "node", "n_shingles").union(
         clusters.join(large, "root").join(placed, "node").select(F.col("bucket").alias("group"), "node", "n_shingles")
     )
-    sets = shingle_sets(rows.join(clusters.select("node", "digest", "doc_id"), "doc_id"), how)
+    # Most texts are in no cluster and needn't be shuffled.
+    likely = rows.where(likely_among(F.col("doc_id"), clusters.select("doc_id")))
+    sets = shingle_sets(likely.join(clusters.select("node", "digest", "doc_id"), "doc_id"), how)
     links = compare_groups(in_blocks(members, block_sets).join(sets, "node"), percent)
     roots = connected_components(links, f"{folder}/links")
 
@@ -265,7 +267,9 @@ def drop_near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text
     """
     found = near_duplicates(docs, doc, text, percent)
     found = stored(found.select(F.col("doc_id").alias("_id"), "kept"), shared_folder(docs.sparkSession), "groups")
-    unique = docs.join(found.where("not kept"), docs[doc] == F.col("_id"), "left_anti")
+    copies = found.where("not kept").select("_id")
+    likely = likely_among(F.col(doc), copies)
+    unique = docs.where(~likely).unionByName(docs.where(likely).join(copies, docs[doc] == F.col("_id"), "left_anti"))
     repeated = found.where("kept and _id is not null").groupBy("_id").count().where("count > 1").select("_id")
     if repeated.isEmpty():
         return unique

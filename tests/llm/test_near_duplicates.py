@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from paycurrent.llm.components import connected_components
-from paycurrent.llm.near_duplicates import near_duplicates
+from paycurrent.llm.near_duplicates import drop_near_duplicates, near_duplicates
 
 SCHEMA = "doc_id bigint, text string, kept int, digest string"
 
@@ -104,3 +104,13 @@ def test_components_of_long_paths_and_stars(spark, tmp_path):
     got = {r["node"]: r["root"] for r in found.collect()}
     assert got == {k: 0 for k in range(1, 61)} | {k: 900 for k in range(1000, 1400)}
     assert found.where(F.col("node") < F.col("root")).count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    rows = varied_rows()
+    df = spark.createDataFrame([(k, t, 1, "x") for k, t in rows] + [(None, "no id", 1, "x"), (*rows[0], 1, "x")], SCHEMA)
+    left = drop_near_duplicates(df)
+    assert left.columns == df.columns
+    want = sorted({c for c in expected(rows).values()})
+    assert sorted((r["doc_id"] for r in left.collect()), key=lambda k: -1 if k is None else k) == [None, *want]
+    assert drop_near_duplicates(df.limit(0)).count() == 0
