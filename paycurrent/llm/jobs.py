@@ -16,6 +16,7 @@ from paycurrent.llm.near_duplicates import near_duplicates
 from paycurrent.llm.packing import pack_documents
 from paycurrent.llm.quality import quality_verdicts
 from paycurrent.llm.sharding import assign_shards
+from paycurrent.llm.simhash import fingerprint_groups
 from paycurrent.llm.toxicity import balanced_sample, score_toxicity, train_toxicity_model
 from paycurrent.llm.url_rules import ALLOW, BLOCK, Rule, judge_urls
 
@@ -108,3 +109,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     vectors = read(spark, folder, "embeddings").where("embedding is not null and not exists(embedding, x -> x is null)")
     codes = vectors.select(F.col("vec_id").alias("id"), binary_code(F.col("embedding")).alias("code"))
     return nearest_codes(codes, codes.where(F.col("id") % 100 == 0), 10)
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group that near fingerprints connect it with."""
+    return fingerprint_groups(read(spark, folder, "documents"))
