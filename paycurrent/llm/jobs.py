@@ -14,6 +14,7 @@ from paycurrent.llm.language import identify_language, train_language_model
 from paycurrent.llm.mixing import mix_sources
 from paycurrent.llm.near_duplicates import near_duplicates
 from paycurrent.llm.packing import pack_documents
+from paycurrent.llm.phrases import mine_phrases
 from paycurrent.llm.quality import quality_verdicts
 from paycurrent.llm.sharding import assign_shards
 from paycurrent.llm.simhash import fingerprint_groups
@@ -114,3 +115,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint of every document and the group that near fingerprints connect it with."""
     return fingerprint_groups(read(spark, folder, "documents"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language in the documents whose words belong together most."""
+    return mine_phrases(read(spark, folder, "documents"))
