@@ -27,15 +27,16 @@ from pyspark.sql import functions as F
 from paycurrent.llm.common import shared_folder, stored
 
 LONGEST = 4
-# Signs that end a piece of text; phrases don't reach across them.
-ENDS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
-# Positions counted at once in a task.
+# Signs that end a piece of text become a byte that UTF-8 doesn't use; phrases don't reach across it.
+END = b"\xff"
+ENDS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", END * 10)
+# Words counted at once in a task.
 POSITIONS = 2_000_000
 
 
-def pieces(text: bytes | None) -> list[list[bytes]]:
-    """The words of each piece of a text, A-Z in lower case."""
-    return [p.split() for p in (text or b"").lower().translate(ENDS).split(b"\n")]
+def plain(text: pa.Scalar) -> bytes:
+    """The UTF-8 bytes of a text, A-Z in lower case and with marked ends."""
+    return text.as_buffer().to_pybytes().lower().translate(ENDS) if text.is_valid else b""
 
 
 def word_hash(lang: bytes, word: bytes) -> int:
@@ -60,9 +61,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
-                found = totals.setdefault(lang, Counter())
-                for piece in pieces(text.as_buffer().to_pybytes() if text.is_valid else None):
-                    found.update(piece)
+                totals.setdefault(lang, Counter()).update(plain(text).replace(END, b" ").split())
             if sum(map(len, totals.values())) > POSITIONS // 4:
                 yield result()
         yield result()
@@ -82,13 +81,6 @@ class PhraseTrie:
         self.parent = np.zeros(len(hashes) + 1, np.int64)  # words follow the root, at offset 0
         self.parent[0] = -1
 
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        """Numbers of words from 1, and 0 for those that are not frequent."""
-        if not len(self.words):
-            return np.zeros(len(hashes), np.int64)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at + 1, 0)
-
     def step(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The states one word on, 0 where the trie has none."""
         cells = np.minimum(self.offset[states] + words, len(self.parent) - 1)
@@ -153,58 +145,72 @@ class PhraseTrie:
         return np.where(numbers > 0, self.words[numbers - 1], 0).astype(np.uint64)
 
 
-def count_candidates(docs: DataFrame, shared: Broadcast[PhraseTrie], size: int) -> DataFrame:
+class WordNumbers(dict):
+    """Numbers of the words of a language, remembered for the words seen lately."""
+
+    def __init__(self, lang: bytes, words: np.ndarray):
+        self.lang, self.words = lang, words
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > 1_000_000:
+            self.clear()
+        value = np.uint64(word_hash(self.lang, word))
+        at = int(self.words.searchsorted(value))
+        number = self[word] = at + 1 if at < len(self.words) and self.words[at] == value else 0
+        return number
+
+
+def number_words(docs: DataFrame, shared: Broadcast[PhraseTrie]) -> DataFrame:
+    """``numbers`` of the words of each text, with 0 for ends and for words that are not frequent."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[bytes, WordNumbers] = {}
+        for batch in batches:
+            found = []
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
+                of_lang = known.setdefault(lang, WordNumbers(lang, shared.value.words))
+                words = [*plain(text).replace(END, b" \xff ").split(), END]
+                numbers = np.fromiter(map(of_lang.__getitem__, words), np.int32, len(words))
+                # One zero is enough to part phrases.
+                found.append(numbers[(numbers > 0) | (np.append(0, numbers[:-1]) > 0)])
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32()))], ["numbers"])
+
+    return docs.mapInArrow(number, "numbers array<int>")
+
+
+def count_candidates(numbered: DataFrame, shared: Broadcast[PhraseTrie], size: int) -> DataFrame:
     """``phrase`` (its state in the upper 32 bits, the last word in the lower) and ``n`` of all phrases of
     ``size`` words whose parts the trie holds."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, dict[bytes, int]] = {}
-        words: list[int] = []
-        trie = shared.value
+        held: list[np.ndarray] = []
 
         def result() -> pa.RecordBatch:
-            states, last = trie.candidates(np.array(words, np.int64), size)
-            words.clear()
+            states, last = shared.value.candidates(np.concatenate([*held, np.zeros(1, np.int32)]).astype(np.int64), size)
+            held.clear()
             keys, counts = np.unique(states << 32 | last, return_counts=True)
             return pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, counts.astype(np.int64))], ["phrase", "n"])
 
         for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
-                numbers = known.setdefault(lang, WordNumbers(lang, trie))
-                for piece in pieces(text.as_buffer().to_pybytes() if text.is_valid else None):
-                    if len(piece) >= size:
-                        words += map(numbers.__getitem__, piece)
-                        words.append(0)
-                if len(words) > POSITIONS:
-                    yield result()
+            held.append(batch["numbers"].flatten().to_numpy())
+            if sum(map(len, held)) > POSITIONS:
+                yield result()
         yield result()
 
-    counted = docs.mapInArrow(count, "phrase bigint, n bigint")
+    counted = numbered.mapInArrow(count, "phrase bigint, n bigint")
     # Tasks have counted for themselves, so there is little left to add up before the shuffle.
     return counted.repartition("phrase").groupBy("phrase").agg(F.sum("n").alias("n"))
 
 
-class WordNumbers(dict):
-    """Numbers of the words of a language, remembered for the words seen lately."""
-
-    def __init__(self, lang: bytes, trie: PhraseTrie):
-        self.lang, self.trie = lang, trie
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        value = self[word] = int(self.trie.numbers(np.array([word_hash(self.lang, word)], np.uint64))[0])
-        return value
-
-
 def frequent_phrases(docs: DataFrame, words: DataFrame, min_count: int, folder: str) -> DataFrame:
     """``words`` (an array of word hashes) and ``f`` of all phrases of two to four words that occur often enough."""
     context = docs.sparkSession.sparkContext
     trie = PhraseTrie(words.where(F.col("n") >= min_count).select("hash").toPandas()["hash"].to_numpy(np.int64).view(np.uint64))
+    numbered = stored(number_words(docs, context.broadcast(trie)), folder, "numbered")
     levels = []
     for size in range(2, LONGEST + 1):
         shared = context.broadcast(trie)
-        found = stored(count_candidates(docs, shared, size).where(F.col("n") >= min_count), folder, f"phrases{size}")
+        found = stored(count_candidates(numbered, shared, size).where(F.col("n") >= min_count), folder, f"phrases{size}")
         levels.append(spelled_out(found, shared))
         if size < LONGEST:
             keys = found.select("phrase").toPandas()["phrase"].to_numpy(np.int64)
