@@ -78,7 +78,7 @@ def train_language_model(
     """Count n-grams per language over labelled rows.
 
     Rows without a text or label are left out. When more than ``max_rows`` remain, a
-    sample of about that many, picked by a hash of the text, is counted. A table without
+    sample of about that many, picked by a hash of the text and the row's place, is counted. A table without
     labelled rows gives a model without languages. What returns to the
     driver is one number for each bucket and language.
     """
@@ -87,7 +87,9 @@ def train_language_model(
     )
     share = max_rows / max(rows.count(), 1)
     if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+        # Equal texts are picked one by one, or a sample of few different texts could be empty.
+        rows = rows.withColumn("place", F.monotonically_increasing_id())
+        rows = rows.where(F.pmod(F.xxhash64("text", "place"), F.lit(1_000_000)) < int(share * 1_000_000))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, np.ndarray] = {}

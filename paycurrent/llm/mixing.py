@@ -153,7 +153,8 @@ def mix_sources(
             "source", (F.col("part") - F.coalesce("used", F.lit(0))).alias("budget")
         )
         pool = stored(select_prefix(pool, budgets), folder, f"chosen{k}")
-    copies = (F.col("epochs") + F.col("chosen").cast("int")).cast("int")
+    # Where all epochs are complete, documents without words still fit a budget of nothing.
+    copies = F.least(F.col("epochs") + F.col("chosen").cast("int"), F.lit(most_epochs)).cast("int")
     return (
         with_source_figures(pool, targets)
         .withColumn("copies", copies)
@@ -169,6 +170,7 @@ def take_mix(docs: DataFrame, mix: DataFrame, doc: str = "doc_id") -> DataFrame:
 
     Rows that share an id are all taken as often as the one that is taken most.
     """
-    copies = mix.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    taken = docs.join(copies, docs[doc].eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    key, times, copy = (free_name(docs, name) for name in ("id", "times", "copy"))
+    copies = mix.groupBy(F.col("doc_id").alias(key)).agg(F.max("copies").alias(times)).where(F.col(times) > 0)
+    taken = docs.join(copies, docs[doc].eqNullSafe(copies[key]))
+    return taken.withColumn(copy, F.explode(F.array_repeat(F.lit(1), F.col(times)))).select(*docs.columns)

@@ -66,9 +66,10 @@ class Signatures:
 
     @cached_property
     def draws(self) -> np.ndarray:
-        """For each bin the bins to copy from, in the order in which they are tried."""
+        """For each bin the bins to copy from, in the order in which they are tried. With a single filled
+        bin, all draws miss it with a probability of one in a billion."""
         bins = self.bands * self.rows
-        return np.random.default_rng(20).integers(0, bins, (bins, 64))
+        return np.random.default_rng(20).integers(0, bins, (bins, 20 * bins))
 
     def shingles(self, text: bytes | None, hashes: WordHashes) -> np.ndarray:
         """Sorted distinct hashes of a text's shingles; of all its words when they are too few for one."""
@@ -88,13 +89,16 @@ class Signatures:
         filled = starts < np.append(starts[1:], len(shingles))
         values = shingles[np.minimum(starts, len(shingles) - 1)]
         empty = np.flatnonzero(~filled)
-        if len(empty):
-            hits = filled[self.draws[empty]]
-            # Very small sets may miss with every draw; they take the first filled bin from a bin of their own on.
-            behind = np.flatnonzero(filled)
-            next_one = behind[np.searchsorted(behind, self.draws[empty, 0]) % len(behind)]
-            source = np.where(hits.any(axis=1), self.draws[empty, hits.argmax(axis=1)], next_one)
-            values[empty] = values[source]
+        source = np.full(len(empty), np.flatnonzero(filled)[0])
+        waiting, tried = np.arange(len(empty)), 0
+        while len(waiting) and tried < self.draws.shape[1]:
+            # Most sets need few draws, very small ones many.
+            tries = self.draws[empty[waiting], tried : 64 + 8 * tried]
+            hits = filled[tries]
+            found = hits.any(axis=1)
+            source[waiting[found]] = tries[found, hits[found].argmax(axis=1)]
+            waiting, tried = waiting[~found], 64 + 8 * tried
+        values[empty] = values[source]
         bands = values.reshape(self.bands, self.rows)
         total = np.arange(self.bands, dtype=np.uint64)
         for k in range(self.rows):
@@ -103,7 +107,7 @@ class Signatures:
 
 
 def sign_documents(docs: DataFrame, how: Signatures) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``digest`` (of the whole set) and ``buckets`` of each document."""
+    """``doc_id``, ``copy``, ``n_shingles``, ``digest`` (of the whole set) and ``buckets`` of each document."""
     kind = to_arrow_type(docs.schema["doc_id"].dataType)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,11 +119,11 @@ def sign_documents(docs: DataFrame, how: Signatures) -> DataFrame:
                 counts.append(len(found))
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()))
                 buckets.append(how.buckets(found) if len(found) else None)
-            columns = [batch["doc_id"].cast(kind), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), pa.array(buckets, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "buckets"])
+            columns = [batch["doc_id"].cast(kind), batch["copy"], pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), pa.array(buckets, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "copy", "n_shingles", "digest", "buckets"])
 
     return docs.mapInArrow(
-        sign, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles bigint, digest binary, buckets array<bigint>"
+        sign, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, copy bigint, n_shingles bigint, digest binary, buckets array<bigint>"
     )
 
 
@@ -205,24 +209,12 @@ def in_blocks(rows: DataFrame, block_sets: int) -> DataFrame:
     return met.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
 
 
-def near_duplicates(
-    docs: DataFrame, doc: str = "doc_id", text: str = "text", percent: int = 75, how: Signatures = Signatures(),
-    block_sets: int = BLOCK_SETS,
-) -> DataFrame:
-    """Groups of documents that near-duplicate links connect.
-
-    Two documents are linked when they share at least ``percent`` percent of the union of their
-    word shingles (A-Z in lower case, words between ASCII white space). Returns ``doc_id``,
-    ``n_shingles``, ``component_id`` (the smallest id among the documents it is connected with, itself included) and
-    ``kept``, true where both are equal.
+def grouped_documents(rows: DataFrame, percent: int, how: Signatures, block_sets: int) -> DataFrame:
+    """The group of each row of ``doc_id``, ``text`` and ``copy``, a hash of the text.
 
-    Null, empty and blank texts have no shingles and stay alone, as do rows with a null id,
-    which are kept with a null ``component_id``. Repeated rows get equal results. Texts with equal
-    sets are one node of the graph, however many there are. Only texts that share a bucket are
-    read again to confirm links, at most ``block_sets`` of them in one block. An empty table gives an empty result.
+    Returns ``doc_id``, ``copy``, ``n_shingles``, ``root`` (a number of the group, null without shingles) and ``component_id``.
     """
-    folder = shared_folder(docs.sparkSession)
-    rows = docs.select(F.col(doc).alias("doc_id"), F.col(text).cast("binary").alias("text"))
+    folder = shared_folder(rows.sparkSession)
     signed = stored(sign_documents(rows, how), folder, "signatures")
     nodes = stored(
         signed.where("doc_id is not null and n_shingles > 0")
@@ -250,28 +242,67 @@ def near_duplicates(
 
     rooted = nodes.select("node", "digest", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = rooted.join(smallest, "root").select("digest", "component_id")
+    named = rooted.join(smallest, "root").select("digest", "root", "component_id")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return (
-        signed.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")
-        .select("doc_id", "n_shingles", component.alias("component_id"))
-        .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+    return signed.select("doc_id", "copy", "n_shingles", "digest").join(named, "digest", "left").select(
+        "doc_id", "copy", "n_shingles", "root", component.alias("component_id")
+    )
+
+
+def with_copies(docs: DataFrame, doc: str, text: str) -> DataFrame:
+    body = F.col(text).cast("binary")
+    return docs.select(F.col(doc).alias("doc_id"), F.xxhash64(body).alias("copy"), body.alias("text"))
+
+
+def near_duplicates(
+    docs: DataFrame, doc: str = "doc_id", text: str = "text", percent: int = 75, how: Signatures = Signatures(),
+    block_sets: int = BLOCK_SETS,
+) -> DataFrame:
+    """Groups of documents that near-duplicate links connect.
+
+    Two documents are linked when they share at least ``percent`` percent of the union of their
+    word shingles (A-Z in lower case, words between ASCII white space). Returns ``doc_id``,
+    ``n_shingles``, ``component_id`` (the smallest id among the documents it is connected with, itself included) and
+    ``kept``, true where both are equal.
+
+    Null, empty and blank texts have no shingles and stay alone, as do rows with a null id,
+    which are kept with a null ``component_id``. Repeated rows get equal results. Texts with equal
+    sets are one node of the graph, however many there are. Only texts that share a bucket are
+    read again to confirm links, at most ``block_sets`` of them in one block. An empty table gives an empty result.
+    """
+    return grouped_documents(with_copies(docs, doc, text), percent, how, block_sets).select(
+        "doc_id", "n_shingles", "component_id",
+        F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
     """``docs`` without near-duplicates: of each group, the document with the smallest id stays.
 
-    Rows that repeat both id and text count as copies, of which one stays. Rows with a null id
-    all stay. Columns are unchanged.
+    Rows may share an id. Of those in one group, one text stays, and of rows that repeat both id and text,
+    one row. Texts without words are only copies of equal ones. Rows with a null id all stay. Columns are unchanged.
     """
-    found = near_duplicates(docs, doc, text, percent)
-    found = stored(found.select(F.col("doc_id").alias("_id"), "kept"), shared_folder(docs.sparkSession), "groups")
-    copies = found.where("not kept").select("_id")
-    likely = likely_among(F.col(doc), copies)
-    unique = docs.where(~likely).unionByName(docs.where(likely).join(copies, docs[doc] == F.col("_id"), "left_anti"))
-    repeated = found.where("kept and _id is not null").groupBy("_id").count().where("count > 1").select("_id")
+    found = grouped_documents(with_copies(docs, doc, text), percent, Signatures(), BLOCK_SETS)
+    found = stored(found.where("doc_id is not null"), shared_folder(docs.sparkSession), "groups")
+    group = F.coalesce("root", "copy").alias("group")
+    several = (
+        found.where("doc_id = component_id").groupBy("doc_id", F.col("root").isNull().alias("blank"), group)
+        .agg(F.min("copy").alias("first"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    )
+    first = several.select("doc_id", "blank", "group", "first")
+    more = found.where("doc_id = component_id").select("doc_id", F.col("root").isNull().alias("blank"), group, "copy").join(
+        first, ["doc_id", "blank", "group"]
+    )
+    dropped = found.where("doc_id != component_id").select("doc_id", "copy").union(more.where("copy != first").select("doc_id", "copy"))
+    likely = likely_among(F.col(doc), dropped.select("doc_id"))
+    own = F.xxhash64(docs[text].cast("binary"))
+
+    def among(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return rows.join(keys, (docs[doc] == keys[keys.columns[0]]) & (own == keys[keys.columns[1]]), how)
+
+    unique = docs.where(~F.coalesce(likely, F.lit(False))).unionByName(among(docs.where(likely), dropped, "left_anti"))
+    repeated = several.select("doc_id", "first")
     if repeated.isEmpty():
         return unique
-    once = unique.join(repeated, unique[doc] == F.col("_id"), "left_semi").dropDuplicates([doc, text])
-    return unique.join(repeated, unique[doc] == F.col("_id"), "left_anti").unionByName(once)
+    once = among(unique, repeated, "left_semi").dropDuplicates([doc, text])
+    return among(unique, repeated, "left_anti").unionByName(once)

@@ -185,7 +185,7 @@ def pack_documents(
     packed as documents of their own. An empty table gives an empty result.
     """
     path = ranks or default_ranks()
-    rows = docs.select(F.col(doc).alias("doc_id"), F.col(text).alias("text"))
+    rows = docs.select(F.col(doc).alias("doc_id"), F.make_valid_utf8(text).alias("text"))
     id_type = to_arrow_type(rows.schema["doc_id"].dataType)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -138,7 +138,7 @@ def count_tokens(docs: DataFrame, text: str = "text", ranks: str | None = None)
             totals = [sum(x["tokens"] for x in own) for own in leaves]
             yield pa.StructArray.from_arrays([pa.array(totals, kind[0].type), pa.array(leaves, kind[1].type)], fields=list(kind))
 
-    return docs.withColumn(free_name(docs, "counted"), F.arrow_udf(run, returns).asNondeterministic()(F.col(text)))
+    return docs.withColumn(free_name(docs, "counted"), F.arrow_udf(run, returns).asNondeterministic()(F.make_valid_utf8(text)))
 
 
 def apply_edits(
@@ -177,4 +177,4 @@ def apply_edits(
             yield pa.StructArray.from_arrays([pa.array(v, f.type) for v, f in zip(values, kind)], fields=list(kind))
 
     change = F.arrow_udf(run, returns).asNondeterministic()
-    return docs.withColumn(free_name(docs, "edited"), change(F.col(text), F.col(leaves), F.col(edits)))
+    return docs.withColumn(free_name(docs, "edited"), change(F.make_valid_utf8(text), F.col(leaves), F.col(edits)))

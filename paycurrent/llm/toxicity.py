@@ -116,7 +116,9 @@ def train_toxicity_model(
     label are left out. With only one label, or none, every text gets the same score: 1 if all are toxic, else 0.
     """
     rows = labelled.select(F.col(label).alias("toxic"), F.col(text).cast("binary").alias("text")).dropna()
-    picked = balanced_sample(rows, "text", "toxic", max_rows).collect()
+    # Each row counts for itself, or equal texts would all be taken or left together.
+    rows = rows.withColumn("place", F.monotonically_increasing_id())
+    picked = balanced_sample(rows, "place", "toxic", max_rows).select("toxic", "text").limit(3 * max_rows).collect()
     sample = [(toxic, words) for toxic, body in sorted(picked) if (words := words_of(bytes(body)))]
     labels = np.array([toxic for toxic, _ in sample], int)
     if len(set(labels.tolist())) < 2:

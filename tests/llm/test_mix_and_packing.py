@@ -48,7 +48,8 @@ def test_mix_meets_its_targets(spark):
         own = [r for r in got if r["source"] == s]
         assert all(abs(r["target"] - want[s]) < 1e-6 * max(1, want[s]) and r["source_size"] == sizes[s] for r in own)
         assert abs(sum(r["taken"] for r in own) - want[s]) <= max(5, 0.01 * want[s]) or s == "b"
-        assert {r["copies"] for r in own} <= {int(want[s] // max(sizes[s], 1)), int(want[s] // max(sizes[s], 1)) + 1}
+        epochs = int(want[s] // max(sizes[s], 1))
+        assert {r["copies"] for r in own} <= {epochs, min(3, epochs + 1)}
     assert all(r["taken"] == r["copies"] * r["size"] <= 3 * r["size"] for r in got)
     assert sorted(map(str, mix_sources(df.repartition(7)).collect())) == sorted(map(str, got))
     assert mix_sources(df.limit(0)).count() == 0

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from paycurrent.llm.components import connected_components
-from paycurrent.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from paycurrent.llm.near_duplicates import Signatures, drop_near_duplicates, near_duplicates
 
 SCHEMA = "doc_id bigint, text string, kept int, digest string"
 
@@ -114,3 +115,24 @@ def test_one_document_of_each_group_stays(spark):
     want = sorted({c for c in expected(rows).values()})
     assert sorted((r["doc_id"] for r in left.collect()), key=lambda k: -1 if k is None else k) == [None, *want]
     assert drop_near_duplicates(df.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id_lose_no_text(spark):
+    a, b = "one two three four five six", "seven eight nine ten eleven twelve"
+    rows = [(3, b), (5, a), (5, b), (7, a.upper()), (7, None), (7, None), (7, "")]
+    df = spark.createDataFrame([(k, t, k, "x") for k, t in rows], "doc_id bigint, text string, _id bigint, first string")
+    left = drop_near_duplicates(df)
+    assert left.columns == df.columns
+    assert sorted(map(str, left.select("doc_id", "text").collect())) == sorted(
+        map(str, df.select("doc_id", "text").where("doc_id = 3 or text = 'one two three four five six' or text = ''").collect())
+    ) + [str(df.where("text is null").select("doc_id", "text").first())]
+
+
+def test_small_sets_that_share_three_of_four_shingles_meet():
+    how = Signatures()
+    draw = np.random.default_rng(8)
+    missed = 0
+    for _ in range(4000):
+        larger = np.unique(draw.integers(0, 2**64, 4, np.uint64))
+        missed += not (how.buckets(larger) == how.buckets(np.delete(larger, draw.integers(4)))).any()
+    assert missed <= 2

@@ -6,7 +6,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from paycurrent.llm.toxicity import score_toxicity, train_toxicity_model
+from paycurrent.llm.language import train_language_model
+from paycurrent.llm.toxicity import balanced_sample, score_toxicity, train_toxicity_model
 
 SCHEMA = "id int, text string, toxic int, toxicity string"
 
@@ -41,3 +42,12 @@ def test_one_label_or_no_rows(spark):
     model = train_toxicity_model(rows)
     assert score_toxicity(rows, model).where(F.col("toxicity_.score") > 0.01).count() == 0
     assert score_toxicity(rows.limit(0), train_toxicity_model(rows.limit(0))).count() == 0
+
+
+def test_samples_of_repeated_texts_keep_their_size(spark):
+    rows = [(i, f"text number {i % 3} of label {i % 2}", i % 2, "") for i in range(600)]
+    df = spark.createDataFrame(rows, SCHEMA).withColumn("place", F.monotonically_increasing_id())
+    counts = dict(balanced_sample(df, "place", "toxic", 100).groupBy("toxic").count().collect())
+    assert all(60 <= counts[label] <= 140 for label in (0, 1))
+    langs = spark.createDataFrame([("der die das", "de"), ("the of and", "en"), ("les des une", "fr"), ("los las una", "es")] * 250, "text string, lang string")
+    assert train_language_model(langs, max_rows=100).languages == ("de", "en", "es", "fr")
