@@ -12,14 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paycurrent.functions.timeutil import clock_text, to_local
 from paycurrent.operators import lifecycle as lc
 from paycurrent.operators.views import current_profiles
 from paycurrent.plans.links import created_links, creation_log_rows, log_table_rows
-from paycurrent.settings import APPROVED, CODE_OK, DEFAULT_URL_TEMPLATE
+from paycurrent.settings import CODE_OK, DEFAULT_URL_TEMPLATE
 from paycurrent.sources import requests as rq
 from paycurrent.sources.store import Batch, Version, add_to_chain, append_once, batch_id_for, cut, data_root, data_state
 from paycurrent.sources.tables import Tables
@@ -27,7 +26,7 @@ from paycurrent.sources.tables import Tables
 CONFIRM_COLUMNS = ["status_id", "psp_id", "updated_at", "psp_approval_code", "masked_number", "paid_date", "buyer"]
 
 
-def _commit(t: Tables, job: str, outputs: Callable[[], dict[str, DataFrame]], result: str, *params: object) -> DataFrame:
+def commit_outputs(t: Tables, job: str, outputs: Callable[[], dict[str, DataFrame]], result: str, *params: object) -> DataFrame:
     """Write all outputs of a batch once and return the one named ``result``.
 
     Without a batch the id follows from the job, its parameters and the state of the data folder. With one,
@@ -79,7 +78,7 @@ def checkout_status_job(spark: SparkSession, base: str, batch: Batch | None = No
             "outcomes": out.select("event_id", "ticket_number", "code", "status_id"),
         }
 
-    return _commit(t, "checkout_status", outputs, "outcomes")
+    return commit_outputs(t, "checkout_status", outputs, "outcomes")
 
 
 def _confirmations(t: Tables) -> DataFrame:
@@ -95,7 +94,7 @@ def _callbacks(t: Tables) -> tuple[DataFrame, DataFrame]:
     return cb, resolved
 
 
-def _approvals(applied: DataFrame, t: Tables, currency: str = "USD") -> DataFrame:
+def approval_notices(applied: DataFrame, t: Tables, currency: str = "USD") -> DataFrame:
     return lc.approved_payment_events(applied.filter(F.col("approve")), t.merchants, t.merchant_users, currency)
 
 
@@ -127,7 +126,7 @@ def _outcomes(t: Tables, conf: bool, cbk: bool, columns: list[str], result_cols:
     return {
         "ledger": lc.changed_rows(t.ledger, changes, columns),
         "status_log": log_table_rows(lc.outcome_log_rows(applied)),
-        "approved_payment": _approvals(applied, t),
+        "approved_payment": approval_notices(applied, t),
         "outcomes": codes_df,
         "touched": final.select("ticket_number", *result_cols, "events_applied"),
         **extra,
@@ -135,7 +134,7 @@ def _outcomes(t: Tables, conf: bool, cbk: bool, columns: list[str], result_cols:
 
 
 def _outcome_job(t: Tables, job: str, *how) -> DataFrame:
-    return _commit(t, job, lambda: _outcomes(t, *how), "touched")
+    return commit_outputs(t, job, lambda: _outcomes(t, *how), "touched")
 
 
 def psp_confirmations_job(spark: SparkSession, base: str, batch: Batch | None = None) -> DataFrame:
@@ -170,7 +169,7 @@ def resolve_customers_report(spark: SparkSession, base: str, batch: Batch | None
         resolved = cut(resolved)
         return {"resolved": resolved, "buyers": lc.new_buyer_rows(resolved, coded.filter(F.col("code") == CODE_OK))}
 
-    return _commit(t, "resolved_customers", outputs, "resolved")
+    return commit_outputs(t, "resolved_customers", outputs, "resolved")
 
 
 def approved_events_report(spark: SparkSession, base: str, currency: str = "USD", batch: Batch | None = None) -> DataFrame:
@@ -181,9 +180,9 @@ def approved_events_report(spark: SparkSession, base: str, currency: str = "USD"
         cols = ["event_id", "merchant_id", "approve", "amount_due"]
         c = _confirmations(t).filter(F.col("code") == CODE_OK).select(*cols)
         b = lc.outcome_codes(lc.callback_events(t.requests), t.ledger).filter(F.col("code") == CODE_OK).select(*cols)
-        return {"approved_payment": _approvals(c.unionByName(b), t, currency)}
+        return {"approved_payment": approval_notices(c.unionByName(b), t, currency)}
 
-    return _commit(t, "approved_payments", outputs, "approved_payment", currency)
+    return commit_outputs(t, "approved_payments", outputs, "approved_payment", currency)
 
 
 def status_log_append_job(spark: SparkSession, base: str) -> DataFrame:
@@ -217,7 +216,7 @@ def settle_job(spark: SparkSession, base: str, batch: Batch | None = None) -> Da
             "outcomes": out.select("event_id", "ticket_number", "code", "status_id"),
         }
 
-    return _commit(t, "settlements", outputs, "outcomes")
+    return commit_outputs(t, "settlements", outputs, "outcomes")
 
 
 def void_job(spark: SparkSession, base: str, batch: Batch | None = None) -> DataFrame:
@@ -242,7 +241,7 @@ def void_job(spark: SparkSession, base: str, batch: Batch | None = None) -> Data
             "outcomes": out.select("event_id", "ticket_number", "code", "reply_code", "status_id"),
         }
 
-    return _commit(t, "voids", outputs, "outcomes")
+    return commit_outputs(t, "voids", outputs, "outcomes")
 
 
 def payouts_job(spark: SparkSession, base: str, batch: Batch | None = None) -> DataFrame:
@@ -266,7 +265,7 @@ def payouts_job(spark: SparkSession, base: str, batch: Batch | None = None) -> D
             "outcomes": out,
         }
 
-    return _commit(t, "payouts", outputs, "outcomes")
+    return commit_outputs(t, "payouts", outputs, "outcomes")
 
 
 def change_profiles_job(spark: SparkSession, base: str, batch: Batch | None = None) -> DataFrame:
@@ -286,7 +285,7 @@ def change_profiles_job(spark: SparkSession, base: str, batch: Batch | None = No
             "outcomes": out.select("event_id", "merchant_id", "code", "charging_mode_id"),
         }
 
-    return _commit(t, "profile_changes", outputs, "outcomes")
+    return commit_outputs(t, "profile_changes", outputs, "outcomes")
 
 
 def attach_orders_job(spark: SparkSession, base: str, batch: Batch | None = None) -> DataFrame:
@@ -305,7 +304,7 @@ def attach_orders_job(spark: SparkSession, base: str, batch: Batch | None = None
             "touched": touched,
         }
 
-    return _commit(t, "psp_orders", outputs, "touched")
+    return commit_outputs(t, "psp_orders", outputs, "touched")
 
 
 def ledger_update_job(
@@ -317,122 +316,4 @@ def ledger_update_job(
     def outputs() -> dict[str, DataFrame]:
         return dict(zip(("ledger", "report"), lc.ledger_update(t.ledger, patches, columns, order)))
 
-    return _commit(t, "ledger_update", outputs, "report", columns, patches.semanticHash())
-
-
-def _replay_commands(t: Tables) -> tuple[DataFrame, DataFrame]:
-    """Every applicable command of the feed in replay layout, and the payout orders."""
-    from paycurrent.operators import replay
-
-    none_b, none_i = F.lit(None).cast("boolean"), F.lit(None).cast("int")
-    none_s = F.lit(None).cast("string")
-
-    def shaped(df: DataFrame, kind: str, approve=None, target=None, reply=None, has=None) -> DataFrame:
-        return df.select(
-            "ticket_number", F.lit(kind).alias("kind"), "event_id", "event_ts",
-            (approve if approve is not None else none_b).alias("approve"),
-            (target if target is not None else none_i).alias("target"),
-            (reply if reply is not None else none_i).alias("reply_code"),
-            (has if has is not None else none_b).alias("has_reply"), none_s.alias("token"),
-        )
-
-    def tokened(route: str) -> DataFrame:
-        ev = lc.token_events(t.requests, route)
-        res = lc.resolve_tokens(ev.select("token"), t.ledger).filter(F.col("kind") == "found").select("token", "ticket_number")
-        return ev.join(res, "token")
-
-    visits = tokened(rq.CHECKOUT_VISIT).filter(F.col("valid"))
-    orders = tokened(rq.ORDER_REGISTER).filter(lc.has_order(F.col("keys")))
-    conf = lc.outcome_codes(lc.confirmation_events(t.requests), t.ledger).filter(F.col("code") == CODE_OK)
-    cb = lc.outcome_codes(lc.callback_events(t.requests), t.ledger).filter(F.col("code") == CODE_OK)
-    known = t.ledger.select("ticket_number")
-    settle = lc.settle_commands(t.requests).filter(F.col("valid")).join(known, "ticket_number", "left_semi")
-    voids = lc.void_commands(t.requests).filter(F.col("valid")).join(known, "ticket_number", "left_semi")
-    voids = voids.join(lc.next_replies(voids, lc.void_replies(t.requests)), "event_id", "left")
-    cmds = replay.command_table([
-        shaped(visits, "visit"), shaped(orders, "order"),
-        shaped(conf, "confirm", approve=F.col("approve")), shaped(cb, "callback", approve=F.col("approve")),
-        shaped(settle, "settle", target=F.col("target")),
-        shaped(voids, "void", reply=F.col("_reply"), has=F.coalesce(F.col("_has"), F.lit(False))),
-    ])
-    return cmds, lc.payout_orders(t.requests)
-
-
-def _receipts(t: Tables, voids: DataFrame) -> DataFrame:
-    """The receipt number of each void's ticket at that time: from the last callback before it, else the ledger."""
-    calls = lc.outcome_codes(lc.callback_events(t.requests), t.ledger).filter(F.col("code") == CODE_OK)
-    known = F.struct(F.col("psp_reference").alias("number"))
-    marks = calls.select("ticket_number", "event_ts", "event_id", known.alias("receipt"), F.lit(False).alias("is_void")).unionByName(
-        voids.select("ticket_number", "event_ts", "event_id", F.lit(None).cast("struct<number: string>").alias("receipt"), F.lit(True).alias("is_void"))
-    )
-    before = Window.partitionBy("ticket_number").orderBy(*lc.ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    last = marks.withColumn("last", F.last("receipt", ignorenulls=True).over(before)).filter("is_void")
-    stored = lc.named_rows(t.ledger, voids, F.get_json_object("outcome_metadata", "$.receipt_code").alias("stored"))
-    return last.join(stored, "ticket_number").select(
-        "event_id", F.when(F.col("last").isNull(), F.col("stored")).otherwise(F.col("last.number")).alias("receipt_number")
-    )
-
-
-def _replay_outputs(t: Tables) -> dict[str, DataFrame]:
-    """The changed ledger rows of a replay, what it logs, and what the service would send."""
-    from paycurrent.operators import replay
-
-    cmds, orders = _replay_commands(t)
-    cmds, orders = cut(cmds), cut(orders)
-    final, per_command = replay.replay(cmds, orders, t.ledger)
-    final, per_command = cut(final), cut(per_command)
-    cols = ["status_id", "paid_date", "updated_at", "payout_token", "payment_method_id"]
-    changes = final.select("ticket_number", *cols, *[F.lit(True).alias(c + "__w") for c in cols])
-    facts = cut(lc.named_rows(
-        t.ledger, final, "merchant_id", "amount_due", "currency_id",
-        F.get_json_object("amount_detail", "$.monto_depositar").try_cast("decimal(18,2)").alias("amount"),
-    ))
-    moved = per_command.filter(F.col("status_changed")).join(facts, "ticket_number")
-    approvals = per_command.filter(F.col("kind").isin("confirm", "callback") & (F.col("status_id") == APPROVED)).join(facts, "ticket_number")
-    voids = per_command.filter((F.col("kind") == "void") & (F.col("code") == CODE_OK))
-    voids = voids.join(cmds.select("event_id", "event_ts"), "event_id")
-    narrow = (F.col("role_id") == 4) & (F.col("user_id") != 0)
-    taken = per_command.filter((F.col("kind") == "payout") & (F.col("code") == CODE_OK)).select("event_id", "ticket_number", "payout_token")
-    ordered = orders.select(
-        "event_id", F.col("event_ts").alias("ordered_at"),
-        F.when(narrow, F.col("user_id")).otherwise(F.lit(0)).cast("bigint").alias("user_id"),
-    )
-    return {
-        "ledger": lc.changed_rows(t.ledger, changes, cols),
-        "status_log": log_table_rows(moved.select(
-            "event_id", "ticket_number", "merchant_id", "status_id", F.col("updated_at").alias("created_at")
-        )),
-        "approved_payment": _approvals(approvals.withColumn("approve", F.lit(True)), t),
-        "psp_void_requests": voids.join(_receipts(t, voids), "event_id").select(
-            "event_id", F.col("ticket_number").alias("tn"), "receipt_number",
-            clock_text(to_local("paid_date"), 10).alias("paid_date"),
-        ),
-        "payout_orders": taken.join(ordered, "event_id").join(facts, "ticket_number").select(
-            "event_id", "ordered_at", "merchant_id", "user_id", "payout_token", "ticket_number", "amount", "currency_id"
-        ),
-        "outcomes": per_command.select("event_id", "ticket_number", "kind", "code", "status_id"),
-        "touched": final.select(
-            "ticket_number", "status_id", "paid_date", "updated_at", "payout_token",
-            F.col("commands_applied").cast("bigint").alias("commands_applied"),
-        ),
-    }
-
-
-def _replayed(spark: SparkSession, base: str, batch: Batch | None, result: str) -> DataFrame:
-    t = Tables(spark, base, batch)
-    return _commit(t, "command_replay", lambda: _replay_outputs(t), result)
-
-
-def command_replay_job(spark: SparkSession, base: str, batch: Batch | None = None) -> DataFrame:
-    """Fold every ledger command of the feed into a new snapshot; one row per touched ticket."""
-    return _replayed(spark, base, batch, "touched")
-
-
-def void_outbox_job(spark: SparkSession, base: str, batch: Batch | None = None) -> DataFrame:
-    """The void requests that the service sends to the PSP while replaying every command."""
-    return _replayed(spark, base, batch, "psp_void_requests")
-
-
-def payout_outbox_job(spark: SparkSession, base: str, batch: Batch | None = None) -> DataFrame:
-    """The tickets of every payout order in the replay, as handed to the payout system."""
-    return _replayed(spark, base, batch, "payout_orders")
+    return commit_outputs(t, "ledger_update", outputs, "report", columns, patches.semanticHash())

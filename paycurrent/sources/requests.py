@@ -147,11 +147,21 @@ def first_arrivals(parsed: DataFrame) -> DataFrame:
 
 
 def events_on(requests: DataFrame, *routes: str) -> DataFrame:
-    """First arrival of each event on the given routes, parsed and validated."""
+    """First arrival of each event on the given routes, parsed and validated.
+
+    ``requests`` may also be the result of ``parsed_events``, so that several jobs share one parse.
+    """
+    if "route" in requests.columns:
+        return requests.filter(F.col("route").isin(*routes))
     r = requests.filter(_route_filter(routes))
     return first_arrivals(parse_requests(r))
 
 
+def parsed_events(requests: DataFrame) -> DataFrame:
+    """First arrival of every event, parsed and validated once for all routes."""
+    return first_arrivals(parse_requests(requests))
+
+
 def _route_filter(routes) -> Column:
     cond = F.lit(False)
     for rt in routes:
