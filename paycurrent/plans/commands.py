@@ -10,40 +10,20 @@ earlier batches of the same series changed.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paycurrent.operators import lifecycle as lc
 from paycurrent.operators.views import current_profiles
-from paycurrent.plans.links import created_links, creation_log_rows, log_table_rows
-from paycurrent.settings import CODE_OK, DEFAULT_URL_TEMPLATE
+from paycurrent.plans.links import created_log_rows, log_table_rows
+from paycurrent.settings import CODE_OK
 from paycurrent.sources import requests as rq
-from paycurrent.sources.store import Batch, Version, add_to_chain, append_once, batch_id_for, cut, data_root, data_state
-from paycurrent.sources.tables import Tables
+from paycurrent.sources.store import Batch, Version, append_once, batch_id_for, cut, data_root, data_state
+from paycurrent.sources.tables import Tables, commit_outputs
 
 CONFIRM_COLUMNS = ["status_id", "psp_id", "updated_at", "psp_approval_code", "masked_number", "paid_date", "buyer"]
 
 
-def commit_outputs(t: Tables, job: str, outputs: Callable[[], dict[str, DataFrame]], result: str, *params: object) -> DataFrame:
-    """Write all outputs of a batch once and return the one named ``result``.
-
-    Without a batch the id follows from the job, its parameters and the state of the data folder. With one,
-    it is the caller's, and the batch joins its series when it is complete.
-    """
-    batch = t.batch
-    bid = batch.id if batch else batch_id_for(job, t.base, data_state(t.spark, t.base), *params)
-    v = Version(t.spark, job, bid, batch.chain if batch else None)
-    if not v.committed:
-        for name, df in outputs().items():
-            v.write(name, df)
-        v.commit()
-    if batch:
-        add_to_chain(t.spark, batch.chain, v)
-    return v.read(result)
-
-
 def ledger_snapshot(spark: SparkSession, base: str, job: str) -> DataFrame:
     """The full ledger as of a job's committed batch for the data folder ``base``."""
     v = Version(spark, job, batch_id_for(job, base.rstrip("/"), data_state(spark, base)))
@@ -186,12 +166,14 @@ def approved_events_report(spark: SparkSession, base: str, currency: str = "USD"
 
 
 def status_log_append_job(spark: SparkSession, base: str) -> DataFrame:
-    """History rows of link creations and applied outcomes, appended once per event."""
+    """History rows of link creations and applied outcomes, appended once per event.
+
+    Links that the feed asks for and nobody has created yet are created first.
+    """
     t = Tables(spark, base)
-    _, minted = created_links(t, DEFAULT_URL_TEMPLATE)
     c = _confirmations(t).filter(F.col("code") == CODE_OK)
     b = lc.outcome_codes(lc.callback_events(t.requests), t.ledger).filter(F.col("code") == CODE_OK)
-    rows = cut(creation_log_rows(minted).unionByName(lc.outcome_log_rows(c)).unionByName(lc.outcome_log_rows(b)))
+    rows = cut(created_log_rows(spark, base).unionByName(lc.outcome_log_rows(c)).unionByName(lc.outcome_log_rows(b)))
     append_once(spark, f"{data_root(spark, base)}/status_log_events", log_table_rows(rows), ["event_id"])
     return rows.select("event_id", "ticket_number", "merchant_id", "status_id", "created_at")
 
@@ -268,24 +250,26 @@ def payouts_job(spark: SparkSession, base: str, batch: Batch | None = None) -> D
     return commit_outputs(t, "payouts", outputs, "outcomes")
 
 
-def change_profiles_job(spark: SparkSession, base: str, batch: Batch | None = None) -> DataFrame:
-    t = Tables(spark, base, batch)
+def profile_outputs(t: Tables, requests: DataFrame) -> dict[str, DataFrame]:
+    """New profile rows and outcomes of the plan changes among ``requests``, and the changes that were made."""
+    cur = current_profiles(t.profiles)
+    out = cut(lc.change_profiles(cut(lc.profile_commands(requests)), cur))
+    ok = out.filter(F.col("code") == CODE_OK)
+    pid = F.xxhash64(F.lit("profile-change"), "event_id").bitwiseAND(F.lit(0x3FFFFFFFFFFFFFFF))
+    rows = ok.join(cur.select("merchant_id", "profile_status"), "merchant_id", "left").select(
+        pid.alias("profile_id"), "merchant_id", "charging_mode_id",
+        F.col("profile_status").alias("status_id"), F.col("event_ts").alias("created_at"), "agent_id", "event_id",
+    )
+    return {
+        "profiles": rows, "profile_log": rows,
+        "outcomes": out.select("event_id", "merchant_id", "code", "charging_mode_id"),
+        "changes": ok.select("event_id", "event_ts", "merchant_id", "charging_mode_id"),
+    }
 
-    def outputs() -> dict[str, DataFrame]:
-        cur = current_profiles(t.profiles)
-        out = cut(lc.change_profiles(cut(lc.profile_commands(t.requests)), cur))
-        ok = out.filter(F.col("code") == CODE_OK)
-        pid = F.xxhash64(F.lit("profile-change"), "event_id").bitwiseAND(F.lit(0x3FFFFFFFFFFFFFFF))
-        rows = ok.join(cur.select("merchant_id", "profile_status"), "merchant_id", "left").select(
-            pid.alias("profile_id"), "merchant_id", "charging_mode_id",
-            F.col("profile_status").alias("status_id"), F.col("event_ts").alias("created_at"), "agent_id", "event_id",
-        )
-        return {
-            "profiles": rows, "profile_log": rows,
-            "outcomes": out.select("event_id", "merchant_id", "code", "charging_mode_id"),
-        }
 
-    return commit_outputs(t, "profile_changes", outputs, "outcomes")
+def change_profiles_job(spark: SparkSession, base: str, batch: Batch | None = None) -> DataFrame:
+    t = Tables(spark, base, batch)
+    return commit_outputs(t, "profile_changes", lambda: profile_outputs(t, t.requests), "outcomes")
 
 
 def attach_orders_job(spark: SparkSession, base: str, batch: Batch | None = None) -> DataFrame:

@@ -11,18 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paycurrent.functions.timeutil import to_local
+from paycurrent.operators import lifecycle as lc
 from paycurrent.operators import pricing
 from paycurrent.settings import DEFAULT_NOW, DEFAULT_URL_TEMPLATE, PENDING
 from paycurrent.sources import requests as rq
-from paycurrent.sources.store import Version, append_once, batch_id_for, cut, data_root, data_state, path_exists
-from paycurrent.sources.tables import Tables
+from paycurrent.sources.store import Batch, Version, append_once, batch_id_for, cut, data_root, data_state, path_exists
+from paycurrent.sources.tables import Tables, commit_outputs
 
 LINK_ROUTES = (rq.SEND_PAYMENT, rq.GENERATE_V2)
 
 
-def _quotes(t: Tables, routes) -> DataFrame:
-    links = pricing.link_requests(rq.events_on(t.requests, *routes))
-    return pricing.quote_fees(links, t.profiles, t.plans, t.merchants, t.codes)
+def _quotes(t: Tables, routes, events: DataFrame | None = None, changes: DataFrame | None = None) -> DataFrame:
+    links = pricing.link_requests(rq.events_on(t.requests if events is None else events, *routes))
+    return pricing.quote_fees(links, t.profiles, t.plans, t.merchants, t.codes, changes)
 
 
 def quote_report(spark: SparkSession, base: str) -> DataFrame:
@@ -80,12 +81,30 @@ def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
-def create_links_job(spark: SparkSession, base: str, url_template: str = DEFAULT_URL_TEMPLATE) -> DataFrame:
+def link_outputs(
+    t: Tables, url_template: str = DEFAULT_URL_TEMPLATE, events: DataFrame | None = None, changes: DataFrame | None = None,
+) -> dict[str, DataFrame]:
+    """The pending ledger rows, history rows and outcomes of the link requests among ``events``.
+
+    ``changes`` are plan changes made among the same events; see ``quote_fees``.
+    """
+    outcomes, minted = pricing.create_links(_quotes(t, LINK_ROUTES, events, changes), t.ledger.select("ticket_number"), url_template)
+    minted = cut(minted)
+    return {"ledger": pricing.new_ledger_rows(minted), "status_log": log_table_rows(creation_log_rows(minted)), "outcomes": outcomes}
+
+
+def create_links_job(
+    spark: SparkSession, base: str, url_template: str = DEFAULT_URL_TEMPLATE, batch: Batch | None = None
+) -> DataFrame:
     """Create links: append pending ledger rows and their creation log rows, return outcomes.
 
-    Tickets are new to the given and the stored ledger. Requests that an earlier run has answered keep
+    In a series of batches the links belong to the ledger that later batches pay, settle and void. Without one, tickets are
+    new to the given and the stored ledger, and requests that an earlier run has answered keep
     their outcome. The links are stored as one batch first, then appended, so a retry appends the same ones.
     """
+    if batch:
+        t = Tables(spark, base, batch)
+        return commit_outputs(t, "create_links", lambda: link_outputs(t, url_template), "outcomes")
     t, root = Tables(spark, base), data_root(spark, base)
     v = Version(spark, "create_links", batch_id_for("create_links", base, data_state(spark, base), url_template))
     if not v.committed:
@@ -102,6 +121,15 @@ def create_links_job(spark: SparkSession, base: str, url_template: str = DEFAULT
     return spark.read.parquet(f"{root}/link_outcomes").join(asked, "event_id", "left_semi")
 
 
+def created_log_rows(spark: SparkSession, base: str) -> DataFrame:
+    """History rows of the links that the feed has created, with the tickets they really got."""
+    created = create_links_job(spark, base).filter(F.col("code") == 200).select("event_id", "ticket_number")
+    stored = spark.read.parquet(f"{data_root(spark, base)}/ledger")
+    return lc.named_rows(stored, created, "merchant_id", F.col("created_at").alias("event_ts")).join(created, "ticket_number").select(
+        "event_id", "ticket_number", "merchant_id", F.lit(PENDING).alias("status_id"), F.col("event_ts").alias("created_at")
+    )
+
+
 def ledger_append_job(spark: SparkSession, base: str) -> DataFrame:
     """Append the ledger to the stored, month-partitioned ledger; return each row's placement."""
     t = Tables(spark, base)
@@ -109,28 +137,40 @@ def ledger_append_job(spark: SparkSession, base: str) -> DataFrame:
     return pricing.shard_layout(t.ledger).select("ticket_number", "shard", "created_month")
 
 
-def _assign(spark: SparkSession, base: str, route: str, with_vat: bool) -> DataFrame:
-    t = Tables(spark, base)
+def _assign(spark: SparkSession, base: str, route: str, with_vat: bool, batch: Batch | None) -> DataFrame:
+    t = Tables(spark, base, batch)
     s = pricing.signups(rq.events_on(t.requests, route), with_vat)
-    out = cut(pricing.assign_plan(s, t.plans, t.codes))
-    ok = out.filter(F.col("code") == 200)
-    pid = F.xxhash64(F.lit(route), "event_id").bitwiseAND(F.lit(0x3FFFFFFFFFFFFFFF))
-    rows = ok.select(
-        pid.alias("profile_id"), "merchant_id", "charging_mode_id", "status_id",
-        F.col("event_ts").alias("created_at"), F.lit(None).cast("bigint").alias("agent_id"), "event_id",
-    )
+    columns = ["event_id", "merchant_id", "code", "charging_mode_id", "status_id"]
+
+    def assigned() -> tuple[DataFrame, DataFrame]:
+        out = cut(pricing.assign_plan(s, t.plans, t.codes))
+        pid = F.xxhash64(F.lit(route), "event_id").bitwiseAND(F.lit(0x3FFFFFFFFFFFFFFF))
+        return out, out.filter(F.col("code") == 200).select(
+            pid.alias("profile_id"), "merchant_id", "charging_mode_id", "status_id",
+            F.col("event_ts").alias("created_at"), F.lit(None).cast("bigint").alias("agent_id"), "event_id",
+        )
+
+    def outputs() -> dict[str, DataFrame]:
+        out, rows = assigned()
+        return {"profiles": rows, "profile_log": rows, "outcomes": out.select(*columns)}
+
+    if batch:
+        return commit_outputs(t, f"signups{2 - with_vat}", outputs, "outcomes")
+    out, rows = assigned()
     root = data_root(spark, base)
     append_once(spark, f"{root}/profiles", rows, ["profile_id"])
     append_once(spark, f"{root}/profile_log", rows, ["profile_id"])
-    return out.select("event_id", "merchant_id", "code", "charging_mode_id", "status_id")
+    return out.select(*columns)
 
 
-def assign_plan_with_vat_job(spark: SparkSession, base: str) -> DataFrame:
-    return _assign(spark, base, rq.SIGNUP_V1, True)
+def assign_plan_with_vat_job(spark: SparkSession, base: str, batch: Batch | None = None) -> DataFrame:
+    """Give each signup that states a VAT rate a pending profile; in a series, later links are priced by it."""
+    return _assign(spark, base, rq.SIGNUP_V1, True, batch)
 
 
-def assign_plan_job(spark: SparkSession, base: str) -> DataFrame:
-    return _assign(spark, base, rq.SIGNUP_V2, False)
+def assign_plan_job(spark: SparkSession, base: str, batch: Batch | None = None) -> DataFrame:
+    """Give each signup a pending profile; in a series, later links are priced by it."""
+    return _assign(spark, base, rq.SIGNUP_V2, False, batch)
 
 
 def named_tickets(requests: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ trust committed versions, and a rerun of a committed batch id writes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import uuid
 from dataclasses import dataclass
@@ -130,12 +131,14 @@ class Batch:
     """A batch of commands in a series that builds on the changes of those before it.
 
     ``chain`` is the folder of the series, ``requests`` the feed of this batch (by default the one in the data
-    folder) and ``id`` its name, which a retry must repeat. One batch of a series runs at a time.
+    folder) and ``id`` its name, which a retry must repeat. With ``day``, only requests made on that date (UTC) belong to
+    the batch. One batch of a series runs at a time.
     """
 
     chain: str
     id: str
     requests: str | None = None
+    day: dt.date | None = None
 
 
 def chain_versions(spark: SparkSession, chain: str) -> list[str]:

@@ -8,13 +8,18 @@ them are broadcast.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paycurrent.schemas import TABLES
-from paycurrent.sources.store import Batch, chain_versions, path_exists, with_changes
+from paycurrent.sources.store import (
+    Batch, Version, add_to_chain, batch_id_for, chain_versions, data_state, path_exists, with_changes,
+)
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -62,8 +67,11 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
             df = read_table(self.spark, self.base, name)
-            if self.batch and name == "requests" and self.batch.requests:
-                df = self.spark.read.schema(TABLES[name]).parquet(self.batch.requests)
+            if self.batch and name == "requests":
+                df = df if self.batch.requests is None else self.spark.read.schema(TABLES[name]).parquet(self.batch.requests)
+                if self.batch.day:
+                    start = dt.datetime.combine(self.batch.day, dt.time())
+                    df = df.filter((F.col("event_ts") >= F.lit(start)) & (F.col("event_ts") < F.lit(start + dt.timedelta(1))))
             elif self.batch and name in CHANGING:
                 done = [f"{v}/{name}" for v in chain_versions(self.spark, self.batch.chain)]
                 changed = [self.spark.read.schema(df.schema).parquet(p) for p in done if path_exists(self.spark, p)]
@@ -149,3 +157,23 @@ class Codes:
                 *[F.max(F.when(F.col("code") == n, F.col("rate"))).alias(f"rule_{n}") for n in names]
             )
         )
+
+
+def commit_outputs(t: Tables, job: str, outputs: Callable[[], dict[str, DataFrame]], result: str, *params: object) -> DataFrame:
+    """Write all outputs of a batch once and return the one named ``result``.
+
+    Without a batch the id follows from the job, its parameters and the state of the data folder. With one,
+    it is the caller's, and the batch joins its series when it is complete.
+    """
+    batch = t.batch
+    bid = batch.id if batch else batch_id_for(job, t.base, data_state(t.spark, t.base), *params)
+    v = Version(t.spark, job, bid, batch.chain if batch else None)
+    if not v.committed:
+        # The outputs are independent, so small ones needn't wait for each other.
+        with ThreadPoolExecutor(4) as pool:
+            for done in [pool.submit(v.write, name, df) for name, df in outputs().items()]:
+                done.result()
+        v.commit()
+    if batch:
+        add_to_chain(t.spark, batch.chain, v)
+    return v.read(result)
