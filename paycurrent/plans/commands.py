@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paycurrent.functions.tokens import ticket_of
 from paycurrent.operators import lifecycle as lc
 from paycurrent.operators.views import current_profiles
 from paycurrent.plans.links import created_log_rows, log_table_rows
@@ -35,7 +36,7 @@ def tokens_report(spark: SparkSession, base: str) -> DataFrame:
     toks = lc.token_events(t.requests, rq.CHECKOUT_VISIT).select("token").unionByName(
         lc.token_events(t.requests, rq.ORDER_REGISTER).select("token")
     )
-    return lc.resolve_tokens(toks, t.ledger)
+    return lc.resolve_tokens(toks, t.ledger_of(toks.select(ticket_of("token").alias("ticket_number"))))
 
 
 def checkout_status_job(spark: SparkSession, base: str, batch: Batch | None = None) -> DataFrame:
@@ -43,17 +44,18 @@ def checkout_status_job(spark: SparkSession, base: str, batch: Batch | None = No
 
     def outputs() -> dict[str, DataFrame]:
         visits = cut(lc.token_events(t.requests, rq.CHECKOUT_VISIT))
-        out = cut(lc.checkout_status(visits, t.ledger))
+        ledger = t.ledger_of(visits.select(ticket_of("token").alias("ticket_number")))
+        out = cut(lc.checkout_status(visits, ledger))
         changes = lc.expiry_changes(out)
         # A ticket expires once, at its first lapsed visit.
         expired = out.filter(F.col("expires")).groupBy("ticket_number").agg(
             F.min_by(F.struct("event_id", "event_ts", "status_id"), lc.order_key()).alias("first")
         ).select("ticket_number", "first.*")
-        logs = expired.join(lc.named_rows(t.ledger, expired, "merchant_id"), "ticket_number").select(
+        logs = expired.join(lc.named_rows(ledger, expired, "merchant_id"), "ticket_number").select(
             "event_id", "ticket_number", "merchant_id", "status_id", F.col("event_ts").alias("created_at")
         )
         return {
-            "ledger": lc.changed_rows(t.ledger, changes, ["status_id", "updated_at"]),
+            "ledger": lc.changed_rows(ledger, changes, ["status_id", "updated_at"]),
             "status_log": log_table_rows(logs),
             "outcomes": out.select("event_id", "ticket_number", "code", "status_id"),
         }
@@ -62,12 +64,14 @@ def checkout_status_job(spark: SparkSession, base: str, batch: Batch | None = No
 
 
 def _confirmations(t: Tables) -> DataFrame:
-    return lc.outcome_codes(lc.confirmation_events(t.requests), t.ledger)
+    events = lc.confirmation_events(t.requests)
+    return lc.outcome_codes(events, t.ledger_of(events))
 
 
 def _callbacks(t: Tables) -> tuple[DataFrame, DataFrame]:
     """Coded callbacks with their resolved customers, and the resolution rows."""
-    cb = cut(lc.outcome_codes(lc.callback_events(t.requests), t.ledger))
+    events = lc.callback_events(t.requests)
+    cb = cut(lc.outcome_codes(events, t.ledger_of(events)))
     applied = cb.filter(F.col("code") == CODE_OK)
     resolved = lc.resolve_customers(applied, t.buyers)
     cb = cb.join(resolved.select("event_id", "customer_id"), "event_id", "left")
@@ -99,12 +103,13 @@ def _outcomes(t: Tables, conf: bool, cbk: bool, columns: list[str], result_cols:
         applied = applied.unionByName(p)
     writes = lc.outcome_writes(c_applied, b_applied)
     changes = cut(lc.last_writes(writes, columns))
-    final = lc.final_values(t.ledger, changes, columns)
+    ledger = t.ledger_of(changes)
+    final = lc.final_values(ledger, changes, columns)
     codes_df = coded[0]
     for p in coded[1:]:
         codes_df = codes_df.unionByName(p)
     return {
-        "ledger": lc.changed_rows(t.ledger, changes, columns),
+        "ledger": lc.changed_rows(ledger, changes, columns),
         "status_log": log_table_rows(lc.outcome_log_rows(applied)),
         "approved_payment": approval_notices(applied, t),
         "outcomes": codes_df,
@@ -182,18 +187,20 @@ def settle_job(spark: SparkSession, base: str, batch: Batch | None = None) -> Da
     t = Tables(spark, base, batch)
 
     def outputs() -> dict[str, DataFrame]:
-        out = cut(lc.settle_transactions(cut(lc.settle_commands(t.requests)), t.ledger))
+        asked = cut(lc.settle_commands(t.requests))
+        ledger = t.ledger_of(asked)
+        out = cut(lc.settle_transactions(asked, ledger))
         ok = out.filter(F.col("code") == CODE_OK)
         last = ok.groupBy("ticket_number").agg(F.max_by(F.struct("status_id", "event_ts"), lc.order_key()).alias("l"))
         changes = last.select(
             "ticket_number", F.col("l.status_id").alias("status_id"), F.lit(True).alias("status_id__w"),
             F.col("l.event_ts").alias("updated_at"), F.lit(True).alias("updated_at__w"),
         )
-        logs = ok.join(lc.named_rows(t.ledger, ok, "merchant_id"), "ticket_number").select(
+        logs = ok.join(lc.named_rows(ledger, ok, "merchant_id"), "ticket_number").select(
             "event_id", "ticket_number", "merchant_id", "status_id", F.col("event_ts").alias("created_at"), "notes", "agent_id"
         )
         return {
-            "ledger": lc.changed_rows(t.ledger, changes, ["status_id", "updated_at"]),
+            "ledger": lc.changed_rows(ledger, changes, ["status_id", "updated_at"]),
             "status_log": log_table_rows(logs, F.col("notes"), F.col("agent_id")),
             "outcomes": out.select("event_id", "ticket_number", "code", "status_id"),
         }
@@ -205,7 +212,9 @@ def void_job(spark: SparkSession, base: str, batch: Batch | None = None) -> Data
     t = Tables(spark, base, batch)
 
     def outputs() -> dict[str, DataFrame]:
-        out, _ = lc.void_transactions(cut(lc.void_commands(t.requests)), cut(lc.void_replies(t.requests)), t.ledger)
+        asked = cut(lc.void_commands(t.requests))
+        ledger = t.ledger_of(asked)
+        out, _ = lc.void_transactions(asked, cut(lc.void_replies(t.requests)), ledger)
         out = cut(out)
         psp = lc.void_requests(out)
         movers = out.filter(F.col("moves"))
@@ -213,11 +222,11 @@ def void_job(spark: SparkSession, base: str, batch: Batch | None = None) -> Data
             "ticket_number", "status_id", F.lit(True).alias("status_id__w"),
             F.col("event_ts").alias("updated_at"), F.lit(True).alias("updated_at__w"),
         )
-        logs = movers.join(lc.named_rows(t.ledger, movers, "merchant_id"), "ticket_number").select(
+        logs = movers.join(lc.named_rows(ledger, movers, "merchant_id"), "ticket_number").select(
             "event_id", "ticket_number", "merchant_id", "status_id", F.col("event_ts").alias("created_at"), "notes", "agent_id"
         )
         return {
-            "ledger": lc.changed_rows(t.ledger, changes, ["status_id", "updated_at"]),
+            "ledger": lc.changed_rows(ledger, changes, ["status_id", "updated_at"]),
             "status_log": log_table_rows(logs, F.col("notes"), F.col("agent_id")),
             "psp_void_requests": psp,
             "outcomes": out.select("event_id", "ticket_number", "code", "reply_code", "status_id"),
@@ -256,10 +265,10 @@ def profile_outputs(t: Tables, requests: DataFrame) -> dict[str, DataFrame]:
     out = cut(lc.change_profiles(cut(lc.profile_commands(requests)), cur))
     ok = out.filter(F.col("code") == CODE_OK)
     pid = F.xxhash64(F.lit("profile-change"), "event_id").bitwiseAND(F.lit(0x3FFFFFFFFFFFFFFF))
-    rows = ok.join(cur.select("merchant_id", "profile_status"), "merchant_id", "left").select(
+    rows = cut(ok.join(cur.select("merchant_id", "profile_status"), "merchant_id", "left").select(
         pid.alias("profile_id"), "merchant_id", "charging_mode_id",
         F.col("profile_status").alias("status_id"), F.col("event_ts").alias("created_at"), "agent_id", "event_id",
-    )
+    ))
     return {
         "profiles": rows, "profile_log": rows,
         "outcomes": out.select("event_id", "merchant_id", "code", "charging_mode_id"),
@@ -276,14 +285,16 @@ def attach_orders_job(spark: SparkSession, base: str, batch: Batch | None = None
     t = Tables(spark, base, batch)
 
     def outputs() -> dict[str, DataFrame]:
-        touched, outcomes = lc.attach_psp_orders(cut(lc.token_events(t.requests, rq.ORDER_REGISTER)), t.ledger)
+        asked = cut(lc.token_events(t.requests, rq.ORDER_REGISTER))
+        ledger = t.ledger_of(asked.select(ticket_of("token").alias("ticket_number")))
+        touched, outcomes = lc.attach_psp_orders(asked, ledger)
         touched = cut(touched)
         changes = touched.select(
             "ticket_number", "psp_order_metadata", F.lit(True).alias("psp_order_metadata__w"),
             "updated_at", F.lit(True).alias("updated_at__w"),
         )
         return {
-            "ledger": lc.changed_rows(t.ledger, changes, ["psp_order_metadata", "updated_at"]),
+            "ledger": lc.changed_rows(ledger, changes, ["psp_order_metadata", "updated_at"]),
             "outcomes": outcomes,
             "touched": touched,
         }

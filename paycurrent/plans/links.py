@@ -213,4 +213,5 @@ def transaction_info(keys: DataFrame, ledger: DataFrame, codes, as_of=DEFAULT_NO
 
 def transaction_info_report(spark: SparkSession, base: str, as_of=DEFAULT_NOW) -> DataFrame:
     t = Tables(spark, base)
-    return transaction_info(named_tickets(t.requests), t.ledger, t.codes, as_of)
+    keys = cut(named_tickets(t.requests))
+    return transaction_info(keys, t.ledger_of(keys), t.codes, as_of)

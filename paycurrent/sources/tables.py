@@ -15,16 +15,17 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paycurrent.schemas import TABLES
 from paycurrent.sources.store import (
-    Batch, Version, add_to_chain, batch_id_for, chain_versions, data_state, path_exists, with_changes,
+    Batch, Version, add_to_chain, batch_id_for, chain_versions, data_state, hadoop_fs, path_exists, with_changes,
 )
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """One stored table read with its declared schema (never inferred)."""
-    return spark.read.schema(TABLES[name]).parquet(f"{base.rstrip('/')}/{name}.parquet")
+    """One stored table read with its declared schema (never inferred), without columns from folder names."""
+    return spark.read.schema(TABLES[name]).parquet(f"{base.rstrip('/')}/{name}.parquet").select(*TABLES[name].names)
 
 
 def read_jdbc(
@@ -49,6 +50,8 @@ def read_jdbc(
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLES[name].fields])
 
 
+# How the folders of a ledger stored by month begin.
+MONTH_FOLDER = "created_month="
 # Tables that command batches change, with the key of a row.
 CHANGING = {"ledger": "ticket_number", "buyers": "id", "profiles": "profile_id"}
 
@@ -72,14 +75,43 @@ class Tables:
                 if self.batch.day:
                     start = dt.datetime.combine(self.batch.day, dt.time())
                     df = df.filter((F.col("event_ts") >= F.lit(start)) & (F.col("event_ts") < F.lit(start + dt.timedelta(1))))
-            elif self.batch and name in CHANGING:
-                done = [f"{v}/{name}" for v in chain_versions(self.spark, self.batch.chain)]
-                changed = [self.spark.read.schema(df.schema).parquet(p) for p in done if path_exists(self.spark, p)]
-                df = with_changes(df, changed, CHANGING[name])
+            elif name in CHANGING:
+                df = self._with_batches(name, df)
             setattr(self, name, df)
             return df
         raise AttributeError(name)
 
+    @cached_property
+    def ledger_months(self) -> set[str]:
+        """Months (yyyy-MM) of a ledger that is stored in one folder per creation month; none for a ledger in one piece."""
+        fs, path = hadoop_fs(self.spark, f"{self.base}/ledger.parquet")
+        names = [s.getPath().getName() for s in fs.listStatus(path)]
+        return {n.removeprefix(MONTH_FOLDER) for n in names if n.startswith(MONTH_FOLDER)}
+
+    def ledger_of(self, keys: DataFrame) -> DataFrame:
+        """The ledger, without the months that none of the tickets in ``keys`` was created in.
+
+        A ticket number starts with the year and month of its creation. So where the ledger is stored by
+        month, looking up a few tickets reads a few folders.
+        """
+        if not self.ledger_months:
+            return self.ledger
+        number = F.col("ticket_number")
+        month = F.concat(F.lit("20"), F.substring(number, 1, 2), F.lit("-"), F.substring(number, 3, 2))
+        # One value for each month that is stored at most.
+        named = [r[0] for r in keys.filter(month.isin(*self.ledger_months)).select(month).distinct().collect()]
+        schema = T.StructType([*TABLES["ledger"].fields, T.StructField("created_month", T.StringType())])
+        stored = self.spark.read.schema(schema).parquet(f"{self.base}/ledger.parquet")
+        return self._with_batches("ledger", stored.filter(F.col("created_month").isin(*named)).drop("created_month"))
+
+    def _with_batches(self, name: str, df: DataFrame) -> DataFrame:
+        """A table with what the earlier batches of the series changed."""
+        if not self.batch:
+            return df
+        done = [f"{v}/{name}" for v in chain_versions(self.spark, self.batch.chain)]
+        changed = [self.spark.read.schema(df.schema).parquet(p) for p in done if path_exists(self.spark, p)]
+        return with_changes(df, changed, CHANGING[name])
+
     @cached_property
     def codes(self) -> "Codes":
         return Codes(self.lookups)
