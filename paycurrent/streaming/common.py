@@ -8,6 +8,9 @@ failure, or replayed after a restart, never shows twice.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,10 +86,24 @@ def read_feed(spark: SparkSession, path: str, schema: T.StructType, max_files: i
     return r.parquet(path)
 
 
-def run_available(df: DataFrame, checkpoint: str, handler) -> None:
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Let queries started meanwhile keep their state in RocksDB, which timers and keyed state need."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
+def run_available(df: DataFrame, checkpoint: str, handler, mode: str = "append") -> None:
     """Process everything available now through ``handler(batch_df, batch_id)``, then stop."""
     q = (
-        df.writeStream.foreachBatch(handler)
+        df.writeStream.outputMode(mode).foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -1,17 +1,16 @@
 """Continuous expiry of pending payment links.
 
-The watermark is the greatest event time seen on the request feed minus a
-delay. A pending link is decided once, in the micro-batch whose watermark first
-reaches its expiry: it expires unless an outcome for it, timed at or before its
-expiry, has been seen. Such an outcome that arrives later withdraws the expiry. Only undecided links (expiry after the watermark) keep
-blocking state, so the state is bounded by the longest link lifetime.
+The watermark is the greatest event time seen on the request feed minus a delay. Every pending link has a timer in
+Spark's keyed state, which goes off when the watermark reaches the link's expiry, unless an outcome for it, timed at or before
+its expiry, has been seen. Such an outcome that arrives later withdraws the expiry, however late it is. A micro-batch costs what its own requests and
+the timers that go off cost, not what came before.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paycurrent.operators import lifecycle as lc
@@ -21,72 +20,68 @@ from paycurrent.settings import LINK_EXPIRED, PENDING
 from paycurrent.sources import requests as rq
 from paycurrent.sources.store import batch_id_for, cut
 from paycurrent.sources.tables import Tables
-from paycurrent.streaming.common import BatchStore, read_feed, run_available
+from paycurrent.streaming.common import BatchStore, keyed_state, read_feed, run_available
+from paycurrent.streaming.timers import EXPIRY_SCHEMA, LinkTimers
 
 EXPIRED_SCHEMA = "ticket_number string, merchant_id bigint, expired_at timestamp_ntz"
 
 
+def milliseconds(time: Column) -> Column:
+    return F.unix_millis(time.cast("timestamp"))
+
+
 def outcome_tickets(batch: DataFrame) -> DataFrame:
-    """(ticket_number, event_ts) of confirmation and callback events with a parsable body."""
-    ev = rq.first_arrivals(rq.parse_requests(
-        batch.filter(F.col("path").startswith(rq.CONFIRM + "/") | (F.col("path") == rq.CARD_CALLBACK))
-    )).filter(F.col("keys").isNotNull())
-    ticket = F.when(F.col("route") == rq.CONFIRM, F.col("path_param")).otherwise(F.col("b").getField("tn"))
-    return ev.select(ticket.alias("ticket_number"), "event_ts").filter(F.col("ticket_number").isNotNull())
+    """(ticket_number, event_ts) of confirmation and callback requests with a parsable body."""
+    route, param = rq.route_of(F.col("path"))
+    ticket = F.when(route == rq.CONFIRM, param).otherwise(F.get_json_object("body", "$.tn"))
+    outcomes = batch.filter(route.isin(rq.CONFIRM, rq.CARD_CALLBACK) & F.json_object_keys("body").isNotNull())
+    return outcomes.select(ticket.alias("ticket_number"), "event_ts").filter(F.col("ticket_number").isNotNull())
 
 
-def expire_batch(
-    spark: SparkSession, t: Tables, store: BatchStore, delay: dt.timedelta, batch: DataFrame, batch_id: int
-) -> None:
+def store_expiries(t: Tables, store: BatchStore, batch: DataFrame, batch_id: int) -> None:
+    """Store what one micro-batch expired and withdrew, with the ledger and history rows that follow."""
     if store.is_committed(batch_id):
         return
-    latest = store.latest()
-    prev_wm = None
-    blocked_prev = None
-    if latest is not None:
-        prev_wm = store.read_batch("watermark", latest).first()["watermark"]
-        blocked_prev = store.read_batch("blocked", latest)
-    top = batch.agg(F.max("event_ts")).first()[0]
-    wm = prev_wm
-    if top is not None:
-        cand = top - delay
-        wm = cand if prev_wm is None or cand > prev_wm else prev_wm
-    pending = t.ledger.filter(F.col("status_id") == PENDING).select("ticket_number", "merchant_id", "ticket_expires_at")
-    undecided = pending if prev_wm is None else pending.filter(F.col("ticket_expires_at") > F.lit(prev_wm))
-    answered = cut(outcome_tickets(batch).join(pending, "ticket_number").filter(
-        F.col("event_ts") <= F.col("ticket_expires_at")
-    ).select("ticket_number").distinct())
-    hits = answered.join(undecided.select("ticket_number"), "ticket_number", "left_semi")
-    so_far = store.read("expired")
-    withdrawn = answered.limit(0) if so_far is None else answered.join(so_far.select("ticket_number"), "ticket_number", "left_semi")
-    withdrawn = cut(withdrawn)
-    blocked = hits if blocked_prev is None else blocked_prev.unionByName(hits).distinct()
-    if wm is None:
-        decided = undecided.limit(0)
-        still = undecided
-    else:
-        decided = undecided.filter(F.col("ticket_expires_at") <= F.lit(wm))
-        still = undecided.filter(F.col("ticket_expires_at") > F.lit(wm))
-    expired = cut(decided.join(blocked, "ticket_number", "left_anti").select(
-        "ticket_number", "merchant_id", F.col("ticket_expires_at").alias("expired_at")
-    ))
+    found = cut(batch.withColumn("expired_at", F.timestamp_millis("expires_ms").cast("timestamp_ntz")))
+    columns = ["ticket_number", "merchant_id", "expired_at"]
+    expired, withdrawn = found.filter("not withdrawn").select(*columns), found.filter("withdrawn").select(*columns)
     store.write("expired", batch_id, expired)
     store.write("withdrawn", batch_id, withdrawn)
-    store.write("blocked", batch_id, blocked.join(still.select("ticket_number"), "ticket_number", "left_semi"))
-    store.write("watermark", batch_id, spark.createDataFrame([(wm,)], "watermark timestamp_ntz"))
-    logs = expired.select(
-        F.lit(batch_id).cast("bigint").alias("event_id"), "ticket_number", "merchant_id",
-        F.lit(LINK_EXPIRED).alias("status_id"), F.col("expired_at").alias("created_at"),
-    )
-    store.write("status_log", batch_id, log_table_rows(logs))
+    store.write("status_log", batch_id, history_rows(expired, batch_id))
     changes = expired.select(
         "ticket_number", F.lit(LINK_EXPIRED).alias("status_id"), F.lit(True).alias("status_id__w"),
     )
-    restored = t.ledger.join(withdrawn, "ticket_number", "left_semi")
-    store.write("ledger", batch_id, lc.changed_rows(t.ledger, changes, ["status_id"]).unionByName(restored))
+    restored = t.ledger_of(withdrawn).join(withdrawn.select("ticket_number"), "ticket_number", "left_semi")
+    store.write("ledger", batch_id, lc.changed_rows(t.ledger_of(expired), changes, ["status_id"]).unionByName(restored))
+    if not withdrawn.isEmpty():
+        remove_history(store, withdrawn)
     store.commit(batch_id)
 
 
+def history_rows(expired: DataFrame, batch_id: int) -> DataFrame:
+    return log_table_rows(expired.select(
+        F.lit(batch_id).cast("bigint").alias("event_id"), "ticket_number", "merchant_id",
+        F.lit(LINK_EXPIRED).alias("status_id"), F.col("expired_at").alias("created_at"),
+    ))
+
+
+def remove_history(store: BatchStore, withdrawn: DataFrame) -> None:
+    """Take the history rows of withdrawn expiries back.
+
+    The rows of the micro-batches concerned are written anew from what those had expired, so a retry
+    after a failure ends with the same rows.
+    """
+    so_far = store.read("expired")
+    if so_far is None:
+        return
+    gone = store.read("withdrawn")
+    gone = withdrawn.select("ticket_number") if gone is None else gone.select("ticket_number").union(withdrawn.select("ticket_number"))
+    # One value for each micro-batch in which one of these links expired.
+    for row in so_far.join(withdrawn.select("ticket_number"), "ticket_number", "left_semi").select("batch").distinct().collect():
+        standing = store.read_batch("expired", row["batch"]).join(gone, "ticket_number", "left_anti")
+        store.write("status_log", row["batch"], history_rows(standing, row["batch"]))
+
+
 def stream_link_expiry(
     spark: SparkSession, base: str, delay: dt.timedelta = dt.timedelta(minutes=10),
     feed: str | None = None, max_files: int | None = None, root: str | None = None,
@@ -95,8 +90,18 @@ def stream_link_expiry(
     t = Tables(spark, base)
     source = feed or f"{t.base}/requests.parquet"
     store = BatchStore(spark, f"link_expiry/{batch_id_for(source, t.base, delay)}", root)
-    src = read_feed(spark, source, REQUESTS, max_files)
-    run_available(src, store.checkpoint, lambda df, bid: expire_batch(spark, t, store, delay, df, bid))
+    pending = t.ledger.filter(F.col("status_id") == PENDING).select(
+        "ticket_number", "merchant_id", milliseconds(F.col("ticket_expires_at")).alias("expires_ms")
+    )
+    requests = read_feed(spark, source, REQUESTS, max_files).withColumn("seen", F.col("event_ts").cast("timestamp"))
+    requests = requests.withWatermark("seen", f"{int(delay.total_seconds() * 1000)} milliseconds")
+    # Without the time column no outcome counts as too late.
+    outcomes = outcome_tickets(requests).select("ticket_number", milliseconds(F.col("event_ts")).alias("at_ms"))
+    expiries = outcomes.groupBy("ticket_number").transformWithState(
+        LinkTimers(), EXPIRY_SCHEMA, "Update", "EventTime", initialState=pending.groupBy("ticket_number")
+    )
+    with keyed_state(spark):
+        run_available(expiries, store.checkpoint, lambda df, bid: store_expiries(t, store, df, bid), "update")
     out = store.read("expired")
     if out is None:
         return spark.createDataFrame([], EXPIRED_SCHEMA)

@@ -122,3 +122,6 @@ def test_expiry_stream_matches_definition(spark, store, sf_medium):
     assert got.count() < early
     again = stream_link_expiry(spark, sf_medium, delay=delay, feed=feed, max_files=1)
     assert again.count() == got.count()
+    # Each link whose expiry stands has one history row, and no other has any.
+    logged = glob.glob(f"{store}/streams/link_expiry/*/status_log")
+    assert rows_of(spark.read.parquet(*logged), ["ticket_number"]) == rows_of(got, ["ticket_number"])
