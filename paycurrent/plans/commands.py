@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paycurrent.functions.tokens import ticket_of
+from paycurrent.operators import accounts
 from paycurrent.operators import lifecycle as lc
 from paycurrent.operators.views import current_profiles
 from paycurrent.plans.links import created_log_rows, log_table_rows
@@ -157,6 +158,16 @@ def resolve_customers_report(spark: SparkSession, base: str, batch: Batch | None
     return commit_outputs(t, "resolved_customers", outputs, "resolved")
 
 
+def double_charges_report(spark: SparkSession, base: str) -> DataFrame:
+    """Tickets that buyers paid more than once, as each approval overwrites the one before."""
+    t = Tables(spark, base)
+    columns = ["ticket_number", "psp_approval_code", "event_ts", "event_id"]
+    applied = [_confirmations(t), lc.outcome_codes(lc.callback_events(t.requests), t.ledger)]
+    made = [e.filter((F.col("code") == CODE_OK) & F.col("approve")).select(*columns) for e in applied]
+    approvals = cut(made[0].unionByName(made[1]))
+    return accounts.double_charges(approvals, t.ledger_of(approvals))
+
+
 def approved_events_report(spark: SparkSession, base: str, currency: str = "USD", batch: Batch | None = None) -> DataFrame:
     """Notifications of applied approvals, written to an outbox."""
     t = Tables(spark, base, batch)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paycurrent.operators import activity, backoffice, balances, filters, tracing, views
+from paycurrent.operators import accounts, activity, backoffice, balances, filters, tracing, views
 from paycurrent.settings import DEFAULT_AS_OF, LOCAL_ZONE
 from paycurrent.sources.store import append_once, data_root
 from paycurrent.sources import requests as rq
@@ -236,3 +236,9 @@ def limit_usage_report(spark: SparkSession, base: str) -> DataFrame:
     """Each merchant's monthly payments against its plan's limits."""
     t = Tables(spark, base)
     return tracing.plan_limit_usage(t.ledger, t.profiles, t.plans)
+
+
+def statements_report(spark: SparkSession, base: str, last_month: str = "2021-05") -> DataFrame:
+    """Every merchant's monthly account statement."""
+    t = Tables(spark, base)
+    return accounts.merchant_statements(t.status_log, t.ledger, last_month)
