@@ -26,8 +26,8 @@ from paycurrent.streaming.timers import EXPIRY_SCHEMA, LinkTimers
 EXPIRED_SCHEMA = "ticket_number string, merchant_id bigint, expired_at timestamp_ntz"
 
 
-def milliseconds(time: Column) -> Column:
-    return F.unix_millis(time.cast("timestamp"))
+def microseconds(time: Column) -> Column:
+    return F.unix_micros(time.cast("timestamp"))
 
 
 def outcome_tickets(batch: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def store_expiries(t: Tables, store: BatchStore, batch: DataFrame, batch_id: int
     """Store what one micro-batch expired and withdrew, with the ledger and history rows that follow."""
     if store.is_committed(batch_id):
         return
-    found = cut(batch.withColumn("expired_at", F.timestamp_millis("expires_ms").cast("timestamp_ntz")))
+    found = cut(batch.withColumn("expired_at", F.timestamp_micros("expires_us").cast("timestamp_ntz")))
     columns = ["ticket_number", "merchant_id", "expired_at"]
     expired, withdrawn = found.filter("not withdrawn").select(*columns), found.filter("withdrawn").select(*columns)
     store.write("expired", batch_id, expired)
@@ -91,12 +91,12 @@ def stream_link_expiry(
     source = feed or f"{t.base}/requests.parquet"
     store = BatchStore(spark, f"link_expiry/{batch_id_for(source, t.base, delay)}", root)
     pending = t.ledger.filter(F.col("status_id") == PENDING).select(
-        "ticket_number", "merchant_id", milliseconds(F.col("ticket_expires_at")).alias("expires_ms")
+        "ticket_number", "merchant_id", microseconds(F.col("ticket_expires_at")).alias("expires_us")
     )
     requests = read_feed(spark, source, REQUESTS, max_files).withColumn("seen", F.col("event_ts").cast("timestamp"))
     requests = requests.withWatermark("seen", f"{int(delay.total_seconds() * 1000)} milliseconds")
     # Without the time column no outcome counts as too late.
-    outcomes = outcome_tickets(requests).select("ticket_number", milliseconds(F.col("event_ts")).alias("at_ms"))
+    outcomes = outcome_tickets(requests).select("ticket_number", microseconds(F.col("event_ts")).alias("at_us"))
     expiries = outcomes.groupBy("ticket_number").transformWithState(
         LinkTimers(), EXPIRY_SCHEMA, "Update", "EventTime", initialState=pending.groupBy("ticket_number")
     )

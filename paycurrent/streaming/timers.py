@@ -13,7 +13,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 # package itself is not installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-EXPIRY_SCHEMA = "ticket_number string, merchant_id bigint, expires_ms bigint, withdrawn boolean"
+EXPIRY_SCHEMA = "ticket_number string, merchant_id bigint, expires_us bigint, withdrawn boolean"
 
 
 class LinkTimers(StatefulProcessor):
@@ -25,23 +25,23 @@ class LinkTimers(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.link = handle.getValueState("link", "merchant_id bigint, expires_ms bigint, expired boolean")
+        self.link = handle.getValueState("link", "merchant_id bigint, expires_us bigint, expired boolean")
 
     def handleInitialState(self, key, initialState, timerValues) -> None:
-        self.link.update((initialState.merchant_id, initialState.expires_ms, False))
-        # The watermark has to reach the end, not to pass it.
-        self.handle.registerTimer(initialState.expires_ms - 1)
+        self.link.update((initialState.merchant_id, initialState.expires_us, False))
+        # Timers and watermarks count milliseconds. The watermark has to reach the end, not to pass it.
+        self.handle.registerTimer(initialState.expires_us // 1000 - 1)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         link = self.link.get() if self.link.exists() else None
-        if link is not None and any(row.at_ms <= link[1] for row in rows):
+        if link is not None and any(row.at_us <= link[1] for row in rows):
             if link[2]:
-                yield Row(ticket_number=key[0], merchant_id=link[0], expires_ms=link[1], withdrawn=True)
+                yield Row(ticket_number=key[0], merchant_id=link[0], expires_us=link[1], withdrawn=True)
             else:
-                self.handle.deleteTimer(link[1] - 1)
+                self.handle.deleteTimer(link[1] // 1000 - 1)
             self.link.clear()
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         link = self.link.get()
         self.link.update((link[0], link[1], True))
-        yield Row(ticket_number=key[0], merchant_id=link[0], expires_ms=link[1], withdrawn=False)
+        yield Row(ticket_number=key[0], merchant_id=link[0], expires_us=link[1], withdrawn=False)
