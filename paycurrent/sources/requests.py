@@ -124,9 +124,13 @@ def validity(route: Column, param: Column, keys: Column, b: Column) -> Column:
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Distinct requests with route, path_param, parsed body ``b``, validity and code."""
-    r = requests.dropDuplicates(["event_id", "received_at"])
+    return parse_copies(requests.dropDuplicates(["event_id", "received_at"]))
+
+
+def parse_copies(requests: DataFrame) -> DataFrame:
+    """``parse_requests`` row by row, copies included, so it also works on a stream."""
     route, param = route_of(F.col("path"))
-    r = r.withColumn("route", route).withColumn("path_param", param)
+    r = requests.withColumn("route", route).withColumn("path_param", param)
     r = r.withColumn("keys", F.json_object_keys("body")).withColumn("b", F.from_json("body", BODY))
     r = r.withColumn("valid", validity(F.col("route"), F.col("path_param"), F.col("keys"), F.col("b")))
     return r.withColumn(

@@ -14,11 +14,13 @@ from helpers import rows_of
 from paycurrent.operators import audit
 from paycurrent.plans import commands, links
 from paycurrent.schemas import ACCESS_LOG, PSP_CALLS, REQUESTS
+from paycurrent.sources.store import batch_id_for
 from paycurrent.sources.tables import Tables, read_table
 from paycurrent.streaming.audit import stream_audit_logs
+from paycurrent.streaming.common import BatchStore
 from paycurrent.streaming.expiry import stream_link_expiry
 from paycurrent.streaming.links import stream_link_requests
-from paycurrent.streaming.outcomes import stream_payment_outcomes
+from paycurrent.streaming.outcomes import created_buyers, stream_payment_outcomes
 
 
 def split_feed(spark, base: str, name: str, order: str, parts: int, schema) -> list[str]:
@@ -48,16 +50,24 @@ def stage(folders: list[str]):
 
 
 def test_outcome_stream_equals_batch_with_restart(spark, store, sf_medium):
-    parts = split_feed(spark, sf_medium, "requests", "received_at", 4, REQUESTS)
-    feed, add = stage(parts)
+    # The newest requests come first, so all others are late.
+    feed, add = stage(split_feed(spark, sf_medium, "requests", "received_at", 3, REQUESTS))
+    add(2)
+    stream_payment_outcomes(spark, sf_medium, feed=feed, max_files=1)
     add(0)
     add(1)
-    stream_payment_outcomes(spark, sf_medium, feed=feed, max_files=1)
-    add(2)
-    add(3)
     got = stream_payment_outcomes(spark, sf_medium, feed=feed, max_files=1)
     want = commands.outcome_batch_job(spark, sf_medium)
     assert rows_of(got) == rows_of(want.select(*got.columns))
+    # Both log, notify and create the same, apart from the ids of new customers.
+    made = created_buyers(BatchStore(spark, f"payment_outcomes/{batch_id_for(feed, sf_medium)}"))
+    batch = glob.glob(f"{store}/payment_outcomes/*")[0]
+    people = [c for c in made.columns if c != "id"]
+    assert rows_of(made, people) == rows_of(spark.read.parquet(f"{batch}/buyers"), people)
+    assert made.select("id").distinct().count() == made.count()
+    for name, key in (("status_log", ["ticket_number", "status_id", "created_at"]), ("approved_payment", ["event_id"])):
+        streamed = spark.read.parquet(*glob.glob(f"{store}/streams/payment_outcomes/*/{name}"))
+        assert rows_of(streamed, key) == rows_of(spark.read.parquet(f"{batch}/{name}"), key)
 
 
 def test_link_stream_equals_batch(spark, store, sf_medium):
