@@ -1,4 +1,4 @@
-"""What merchants are owed month by month, and payments that buyers made more than once."""
+"""What merchants are owed month by month, payments that buyers made more than once, and those that the PSP sees differently."""
 
 from __future__ import annotations
 
@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from paycurrent.functions.money import net, zero_sum
 from paycurrent.functions.timeutil import clock_text, to_local
+from paycurrent.operators.audit import parse_psp_calls
 from paycurrent.operators.lifecycle import named_rows
 from paycurrent.schemas import SUM_MONEY
 from paycurrent.settings import ACCREDITED, APPROVED, LOCAL_ZONE, PAYABLE
 
 # Ledger statuses of tickets that were paid and not given back.
 PAID_STATUSES = (14, 15, 16, 17, 18, 19)
+RETURNED_STATUSES = (20, 21, 22)
+# PSP methods that move money, and the response codes of those that succeeded.
+PSP_MOVES = ("confirm", "reverse", "refund")
+PSP_SUCCESS = ("0", "200")
 
 
 def double_charges(approvals: DataFrame, tx: DataFrame) -> DataFrame:
@@ -71,3 +76,38 @@ def merchant_statements(status_log: DataFrame, tx: DataFrame, last_month: str =
     change = F.col("credited") - F.col("paid_out") - F.col("withdrawn")
     full = full.withColumn("closing", F.sum(change).over(so_far).cast(SUM_MONEY)).withColumn("open_tickets", F.sum("opened").over(so_far))
     return full.select("merchant_id", "month", (F.col("closing") - change).cast(SUM_MONEY).alias("opening"), *amounts, "closing", "open_tickets")
+
+
+def psp_payments(psp_calls: DataFrame) -> DataFrame:
+    """Each ticket's state and amount by the last successful PSP call that moved its money."""
+    # The JSON text of a number has no quotes, so other values don't become one.
+    cents = F.to_json(F.try_variant_get(F.try_parse_json("req"), "$.amount", "variant")).try_cast("decimal(38,6)")
+    moves = parse_psp_calls(psp_calls).filter(
+        F.col("valid") & F.col("method").isin(*PSP_MOVES) & F.col("rsp_code").isin(*PSP_SUCCESS) & F.col("trans_ticket_number").isNotNull()
+    )
+    last = F.max_by(F.struct("method", cents.alias("cents")), F.struct("received_at", "record_id"))
+    return moves.groupBy(F.col("trans_ticket_number").alias("ticket_number")).agg(last.alias("l")).select(
+        "ticket_number", F.when(F.col("l.method") == "confirm", "paid").otherwise("returned").alias("psp_state"),
+        (F.col("l.cents") / 100).try_cast("decimal(18,2)").alias("psp_amount"),
+    )
+
+
+def psp_reconciliation(payments: DataFrame, touched: DataFrame, tx: DataFrame) -> DataFrame:
+    """Compares what the PSP did with what the ledger holds, ticket by ticket.
+
+    ``payments`` comes from ``psp_payments``. ``touched`` names the tickets that payment outcomes or voids changed; of these, paid and
+    returned ones are compared even if the PSP has no record of them.
+    """
+    status = F.col("status_id")
+    state = F.when(status.isin(*PAID_STATUSES), "paid").when(status.isin(*RETURNED_STATUSES), "returned").otherwise("unpaid")
+    asked = payments.select("ticket_number").union(touched.select("ticket_number")).distinct()
+    ledger = named_rows(tx, asked, state.alias("ledger_state"), "amount_due")
+    sides = asked.join(payments, "ticket_number", "left").join(ledger, "ticket_number", "left")
+    finding = (
+        F.when(F.col("ledger_state").isNull(), "not_in_ledger").when(F.col("psp_state").isNull(), "not_at_psp")
+        .when(F.col("psp_state") != F.col("ledger_state"), "state_differs").when(F.col("psp_amount") != F.col("amount_due"), "amount_differs")
+        .otherwise("agrees")
+    )
+    return sides.filter(F.col("psp_state").isNotNull() | F.col("ledger_state").isin("paid", "returned")).select(
+        "ticket_number", "psp_state", "ledger_state", "psp_amount", "amount_due", finding.alias("finding")
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paycurrent.functions.tokens import ticket_of
-from paycurrent.operators import accounts
+from paycurrent.operators import accounts, persons
 from paycurrent.operators import lifecycle as lc
 from paycurrent.operators.views import current_profiles
 from paycurrent.plans.links import created_log_rows, log_table_rows
@@ -168,6 +168,17 @@ def double_charges_report(spark: SparkSession, base: str) -> DataFrame:
     return accounts.double_charges(approvals, t.ledger_of(approvals))
 
 
+def merge_buyers_job(spark: SparkSession, base: str, batch: Batch | None = None) -> DataFrame:
+    """Find buyers that are one person and put their payments under the one with the lowest id."""
+    t = Tables(spark, base, batch)
+
+    def outputs() -> dict[str, DataFrame]:
+        people = cut(persons.merge_buyers(t.buyers, t.ledger))
+        return {"people": people, "ledger": persons.merged_ledger_rows(t.ledger, people)}
+
+    return commit_outputs(t, "merged_buyers", outputs, "people")
+
+
 def approved_events_report(spark: SparkSession, base: str, currency: str = "USD", batch: Batch | None = None) -> DataFrame:
     """Notifications of applied approvals, written to an outbox."""
     t = Tables(spark, base, batch)

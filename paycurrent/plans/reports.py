@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paycurrent.operators import accounts, activity, backoffice, balances, filters, tracing, views
+from paycurrent.operators import accounts, activity, attempts, backoffice, balances, filters, tracing, views
 from paycurrent.settings import DEFAULT_AS_OF, LOCAL_ZONE
 from paycurrent.sources.store import append_once, data_root
 from paycurrent.sources import requests as rq
@@ -242,3 +242,8 @@ def statements_report(spark: SparkSession, base: str, last_month: str = "2021-05
     """Every merchant's monthly account statement."""
     t = Tables(spark, base)
     return accounts.merchant_statements(t.status_log, t.ledger, last_month)
+
+
+def card_attempts_report(spark: SparkSession, base: str, hours: int = 24) -> DataFrame:
+    """Every card payment attempt with what came before it from the same device and IP address."""
+    return attempts.attempt_history(attempts.card_attempts(Tables(spark, base).requests), hours)
