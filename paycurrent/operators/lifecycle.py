@@ -15,7 +15,7 @@ folding a ticket's commands in Python:
   moved, so each ticket goes to the first covering order, found by joining
   tickets to per-merchant and per-user first orders.
 * A plan change applies only when the stated current plan matches, a chain
-  folded per merchant in one streaming pass over sorted partitions.
+  cut into slots of time whose effects are combined (:mod:`paycurrent.operators.sequences`).
 """
 
 from __future__ import annotations
@@ -602,8 +602,7 @@ def profile_commands(requests: DataFrame) -> DataFrame:
 def change_profiles(cmds: DataFrame, current: DataFrame) -> DataFrame:
     """Swap a merchant's plan when the stated current plan matches, in command order.
 
-    Each merchant's valid commands are folded in one streaming pass over sorted
-    partitions (see :mod:`paycurrent.operators.sequences`).
+    A merchant's valid commands are split over tasks by time (see :mod:`paycurrent.operators.sequences`).
     """
     from paycurrent.operators.sequences import plan_changes
 

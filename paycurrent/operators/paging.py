@@ -14,9 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paycurrent.sources.store import cut
+
 DEFAULT_PAGE = 1
 DEFAULT_LIMIT = 10
 MAX_LIMIT = 500
+# Rows that one task sorts with ease. Pages of a whole table that end further on are found by key ranges.
+TOP_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -84,10 +88,35 @@ def _with_counters(df: DataFrame, pr: PageRequest) -> DataFrame:
 
 
 def _paginate_global(df: DataFrame, order: list[Column], pr: PageRequest) -> DataFrame:
-    """A page of the whole table: a top-k sort with offset, and a separate count."""
+    """A page of the whole table: the first rows by a top-k sort, deep pages by counted key ranges."""
+    if pr.offset + pr.limit > TOP_ROWS:
+        return _deep_page(df, order, pr)
     total = df.count()
     page_rows = df.orderBy(*order).offset(pr.offset).limit(pr.limit)
     # The page has at most 500 rows, so numbering it in one partition is bounded.
     w = Window.orderBy(*order)
     ranked = page_rows.withColumn("position", F.row_number().over(w) + F.lit(pr.offset))
     return _with_counters(ranked.withColumn("total_results", F.lit(total)), pr)
+
+
+def _deep_page(df: DataFrame, order: list[Column], pr: PageRequest) -> DataFrame:
+    """A page far into the table.
+
+    The rows are dealt to ranges of the order and counted there, so only the ranges that hold the page are
+    sorted, and no task gets the rows of all earlier pages. The dealt rows are stored, as ranges may differ if they are computed again.
+    """
+    dealt = cut(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    # One row for each range.
+    sizes = sorted(tuple(r) for r in dealt.groupBy("_range").count().collect())
+    total, held = 0, []
+    for number, size in sizes:
+        if total < pr.offset + pr.limit and total + size > pr.offset:
+            held.append((number, total))
+        total += size
+    before = F.lit(0)
+    for number, rows in held:
+        before = F.when(F.col("_range") == number, F.lit(rows)).otherwise(before)
+    w = Window.partitionBy("_range").orderBy(*order)
+    ranked = dealt.filter(F.col("_range").isin([n for n, _ in held])).withColumn("position", F.row_number().over(w) + before)
+    page_rows = ranked.filter((F.col("position") > pr.offset) & (F.col("position") <= pr.offset + pr.limit)).drop("_range")
+    return _with_counters(page_rows.withColumn("total_results", F.lit(total)), pr)

@@ -90,6 +90,17 @@ def test_user_scope_balance(spark):
     assert rows == {1: 1, 2: 2}
 
 
+def test_deep_pages_equal_slices_of_the_sorted_table(spark, store, monkeypatch):
+    monkeypatch.setattr(paging, "TOP_ROWS", 100)
+    ids = [(i * 37) % 1000 for i in range(1000)]
+    df = spark.createDataFrame([(i // 3, i) for i in ids], "a bigint, id bigint")
+    want = sorted(ids, key=lambda i: (-(i // 3), i))
+    for page in (11, 37, 50, 51):
+        got = paging.paginate(df, [], [F.col("a").desc(), F.col("id")], page, 20).collect()
+        assert [r["id"] for r in sorted(got, key=lambda r: r["position"])] == want[page * 20 - 20:page * 20]
+        assert {(r["total_results"], r["total_pages"], r["total_returned"]) for r in got} <= {(1000, 50, 20)}
+
+
 def test_page_rules(spark):
     df = spark.range(25).select(F.lit(1).alias("k"), F.col("id"))
     p = paging.paginate(df, ["k"], [F.col("id")], 3, 10).collect()

@@ -6,6 +6,9 @@ tables are small) and are compared with the Spark jobs' outcomes.
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+
 from pyspark.sql import functions as F
 
 from paycurrent.operators import lifecycle as lc
@@ -90,6 +93,26 @@ def test_payouts_one_at_a_time(spark, sf_medium):
     assert got == want and got_moved == want_moved
 
 
+def test_many_plan_changes_of_one_merchant(spark):
+    # Made-up commands: one merchant changes plans all day, and two others hardly ever.
+    rng, start = random.Random(5), dt.datetime(2021, 6, 1)
+    cmds = [
+        (i, start + dt.timedelta(minutes=rng.randrange(1440)), True, rng.choice([1] * 20 + [2, 3]), rng.choice([1, 2, 3, None]), rng.choice([1, 2, 3, 4]), 7)
+        for i in range(1500)
+    ]
+    schema = "event_id bigint, event_ts timestamp_ntz, valid boolean, merchant_id bigint, current_id int, new_id int, agent_id bigint"
+    plans = {1: 2, 2: 1}
+    current = spark.createDataFrame(list(plans.items()), "merchant_id bigint, charging_mode_id int")
+    want = {}
+    for event, _, _, merchant, stated, new, _ in sorted(cmds, key=lambda c: (c[1], c[0])):
+        fits = stated is not None and plans.get(merchant) == stated
+        if fits:
+            plans[merchant] = new
+        want[event] = (200 if fits else 500, plans.get(merchant))
+    changed = lc.change_profiles(spark.createDataFrame(cmds, schema), current)
+    assert {r["event_id"]: (r["code"], r["charging_mode_id"]) for r in changed.collect()} == want
+
+
 def test_plan_changes_one_at_a_time(spark, sf_medium):
     t = Tables(spark, sf_medium)
     cmds = lc.profile_commands(t.requests)
