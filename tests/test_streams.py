@@ -10,13 +10,13 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from helpers import rows_of
+from helpers import rows_of, table, ts
 from paycurrent.operators import audit
 from paycurrent.plans import commands, links
 from paycurrent.schemas import ACCESS_LOG, PSP_CALLS, REQUESTS
 from paycurrent.sources.store import batch_id_for
 from paycurrent.sources.tables import Tables, read_table
-from paycurrent.streaming.audit import stream_audit_logs
+from paycurrent.streaming.audit import store_psp_calls, stream_audit_logs
 from paycurrent.streaming.common import BatchStore
 from paycurrent.streaming.expiry import stream_link_expiry
 from paycurrent.streaming.links import stream_link_requests
@@ -110,6 +110,17 @@ def test_audit_stream_equals_batch(spark, store, sf_medium):
     assert got.groupBy("source", "record_id").count().filter(F.col("count") > 1).count() == 0
 
 
+def test_copies_of_broken_calls_are_set_aside_once(spark, store):
+    # Made-up records, one of them cut short; both arrive again later, next to a new one.
+    good = '{"ticket_number": "1", "method": "m", "tlapse": 1, "req": {}, "rsp_code": "0", "rsp": {}, "level": "INFO"}'
+    first = [{"record_id": 1, "received_at": ts("2021-06-01 00:00:00"), "body": '{"tick'}, {"record_id": 2, "received_at": ts("2021-06-01 00:00:01"), "body": good}]
+    calls = BatchStore(spark, "calls")
+    store_psp_calls(calls, table(spark, "psp_calls", first), 0)
+    store_psp_calls(calls, table(spark, "psp_calls", [*first, {"record_id": 3, "received_at": ts("2021-06-01 00:00:02"), "body": None}]), 1)
+    assert rows_of(calls.read("quarantine"), ["record_id"]) == [(1,), (3,)]
+    assert rows_of(calls.read("psp_log"), ["record_id"]) == [(2,)]
+
+
 def test_expiry_stream_matches_definition(spark, store, sf_medium):
     delay = dt.timedelta(minutes=10)
     # The newest requests come first, so earlier outcomes arrive after their links have expired.
