@@ -1,14 +1,10 @@
 """Phrases: words that occur together more often than apart, mined level by level in each language.
 
 A phrase can only be frequent if everything in it is (the Apriori rule). So after the frequent words come the pairs of
-them, then the phrases of three words whose first and last two are frequent, and so on. The frequent phrases
-found so far are a double-array trie, which every task gets: each state has an offset, and the word to follow
-leads to the cell at offset plus word number, if that cell names the state as its parent. Numpy moves the states of
-all text positions one word on at once. A position whose state accepts, and the next one's too, holds a candidate one word longer.
-Every task counts its candidates, and Spark adds up the counts.
-
-What is broadcast are words and phrases that occur often enough, not texts: at most one for
-``min_count`` words of text, and far fewer in natural language.
+them, then the phrases of three words whose first and last two are frequent, and so on. Words and phrases go by 64-bit
+hashes. Every task gets filters of the frequent ones found so far. A filter keeps one bit for each of 2 ** 27 places, so its
+size is fixed, however much text there is. It lets every frequent phrase pass and few others, more of them the more
+phrases there are. These cost time but change nothing, as Spark counts all candidates and keeps those that occur often enough.
 """
 
 from __future__ import annotations
@@ -70,7 +66,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 class PhraseTrie:
-    """Frequent phrases as a double-array trie over the numbers of frequent words.
+    """Phrases as a double-array trie over the numbers of their words, for as many as fit in memory.
 
     State 0 is the root. ``offset[s] + w`` is the state after word ``w`` in state ``s``, if ``parent`` says so.
     """
@@ -145,94 +141,148 @@ class PhraseTrie:
         return np.where(numbers > 0, self.words[numbers - 1], 0).astype(np.uint64)
 
 
-class WordNumbers(dict):
-    """Numbers of the words of a language, remembered for the words seen lately."""
+# A filter has this many parts, each made in a task of its own, of this many places.
+PARTS, PLACES = 256, 1 << 19
 
-    def __init__(self, lang: bytes, words: np.ndarray):
-        self.lang, self.words = lang, words
+
+def frequent_filter(keys: DataFrame) -> np.ndarray:
+    """16 MB with a bit for the place of every hash in the single column of ``keys``."""
+
+    def part(rows: pa.Table) -> pa.Table:
+        hashes = rows["key"].to_numpy().view(np.uint64)
+        taken = np.zeros(PLACES, bool)
+        taken[(hashes >> np.uint64(37)) % np.uint64(PLACES)] = True
+        return pa.table({"part": pa.array([int(hashes[0] >> np.uint64(56))], pa.int32()), "bits": pa.array([np.packbits(taken, bitorder="little").tobytes()])})
+
+    keys = keys.select(F.col(keys.columns[0]).alias("key"))
+    parts = keys.groupBy(F.shiftrightunsigned("key", 56)).applyInArrow(part, "part int, bits binary")
+    table = np.zeros((PARTS, PLACES // 8), np.uint8)
+    # 256 rows at most, however many keys there are.
+    for row in parts.collect():
+        table[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return table.reshape(-1)
+
+
+def passing(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether a filter has the places of ``hashes``."""
+    places = hashes >> np.uint64(37)
+    return (table[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def longer_hashes(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of ``phrases`` with one more of ``words`` each."""
+    mixed = phrases * np.uint64(0x9E3779B97F4A7C15) + words
+    mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return mixed ^ (mixed >> np.uint64(31))
+
+
+def candidates(words: np.ndarray, filters: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of all phrases whose parts pass ``filters``: one for pairs, one for three words, and so on.
+
+    Phrases are one word longer than those of the last filter. ``words`` has zeros where phrases end.
+    """
+    places = np.flatnonzero((words[:-1] > 0) & (words[1:] > 0))
+    hashes = longer_hashes(words[places], words[places + 1])
+    for size, table in enumerate(filters, 3):
+        frequent = passing(table, hashes)
+        places, hashes = places[frequent], hashes[frequent]
+        followed = np.flatnonzero(places[1:] == places[:-1] + 1)
+        places = places[followed]
+        hashes = longer_hashes(hashes[followed], words[places + size - 1])
+    return places, hashes
+
+
+class FrequentWords(dict):
+    """Hashes of the words of a language that pass a filter, else 0, remembered for the words seen lately."""
+
+    def __init__(self, lang: bytes, table: np.ndarray):
+        self.lang, self.table = lang, table
 
     def __missing__(self, word: bytes) -> int:
         if len(self) > 1_000_000:
             self.clear()
-        value = np.uint64(word_hash(self.lang, word))
-        at = int(self.words.searchsorted(value))
-        number = self[word] = at + 1 if at < len(self.words) and self.words[at] == value else 0
-        return number
+        value = word_hash(self.lang, word)
+        place = value >> 37
+        found = self[word] = value if self.table[place >> 3] >> (place & 7) & 1 else 0
+        return found
 
 
-def number_words(docs: DataFrame, shared: Broadcast[PhraseTrie]) -> DataFrame:
-    """``numbers`` of the words of each text, with 0 for ends and for words that are not frequent."""
+def hashed_words(docs: DataFrame, shared: Broadcast[np.ndarray]) -> DataFrame:
+    """``hashes`` of the words of each text, with 0 for ends and for words that are not frequent."""
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, WordNumbers] = {}
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[bytes, FrequentWords] = {}
         for batch in batches:
             found = []
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
-                of_lang = known.setdefault(lang, WordNumbers(lang, shared.value.words))
-                words = [*plain(text).replace(END, b" \xff ").split(), END]
-                numbers = np.fromiter(map(of_lang.__getitem__, words), np.int32, len(words))
+                of_lang = known.setdefault(lang, FrequentWords(lang, shared.value))
+                words = plain(text).replace(END, b" \xff ").split()
+                hashes = np.fromiter((0 if w == END else of_lang[w] for w in words), np.uint64, len(words))
+                hashes = np.append(hashes, np.uint64(0))
                 # One zero is enough to part phrases.
-                found.append(numbers[(numbers > 0) | (np.append(0, numbers[:-1]) > 0)])
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32()))], ["numbers"])
+                found.append(hashes[(hashes > 0) | (np.append(np.uint64(0), hashes[:-1]) > 0)].view(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int64()))], ["hashes"])
 
-    return docs.mapInArrow(number, "numbers array<int>")
+    return docs.mapInArrow(find, "hashes array<bigint>")
 
 
-def count_candidates(numbered: DataFrame, shared: Broadcast[PhraseTrie], size: int) -> DataFrame:
-    """``phrase`` (its state in the upper 32 bits, the last word in the lower) and ``n`` of all phrases of
-    ``size`` words whose parts the trie holds."""
+def joined_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The word hashes of many texts at a time, with a zero at the end."""
+    held: list[np.ndarray] = []
+    for batch in batches:
+        held.append(batch["hashes"].flatten().to_numpy().view(np.uint64))
+        if sum(map(len, held)) > POSITIONS:
+            yield np.concatenate([*held, np.zeros(1, np.uint64)])
+            held.clear()
+    yield np.concatenate([*held, np.zeros(1, np.uint64)])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
 
-        def result() -> pa.RecordBatch:
-            states, last = shared.value.candidates(np.concatenate([*held, np.zeros(1, np.int32)]).astype(np.int64), size)
-            held.clear()
-            keys, counts = np.unique(states << 32 | last, return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, counts.astype(np.int64))], ["phrase", "n"])
+def count_candidates(hashed: DataFrame, filters: list[Broadcast[np.ndarray]]) -> DataFrame:
+    """``phrase`` (its hash) and ``n`` of all phrases whose parts pass ``filters``."""
 
-        for batch in batches:
-            held.append(batch["numbers"].flatten().to_numpy())
-            if sum(map(len, held)) > POSITIONS:
-                yield result()
-        yield result()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in joined_texts(batches):
+            keys, counts = np.unique(candidates(words, [f.value for f in filters])[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys.view(np.int64), counts.astype(np.int64))], ["phrase", "n"])
 
-    counted = numbered.mapInArrow(count, "phrase bigint, n bigint")
+    counted = hashed.mapInArrow(count, "phrase bigint, n bigint")
     # Tasks have counted for themselves, so there is little left to add up before the shuffle.
     return counted.repartition("phrase").groupBy("phrase").agg(F.sum("n").alias("n"))
 
 
+def spelled_out(found: DataFrame, hashed: DataFrame, filters: list[Broadcast[np.ndarray]]) -> DataFrame:
+    """``words`` (an array of word hashes) and ``f`` of the counted phrases in ``found``, which the last of ``filters`` holds."""
+    size = len(filters) + 1
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in joined_texts(batches):
+            places, hashes = candidates(words, [f.value for f in filters[:-1]])
+            keys, first = np.unique(hashes, return_index=True)
+            frequent = passing(filters[-1].value, keys)
+            keys, places = keys[frequent], places[first[frequent]]
+            spelled = [words[places + i] for i in range(size)]
+            yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (keys, *spelled)], ["phrase", *parts])
+
+    parts = [f"word{i}" for i in range(size)]
+    named = hashed.mapInArrow(spell, ", ".join(f"{c} bigint" for c in ["phrase", *parts])).groupBy("phrase").agg(*[F.first(c).alias(c) for c in parts])
+    return named.join(found, "phrase").select(F.array(*parts).alias("words"), F.col("n").alias("f"))
+
+
 def frequent_phrases(docs: DataFrame, words: DataFrame, min_count: int, folder: str) -> DataFrame:
     """``words`` (an array of word hashes) and ``f`` of all phrases of two to four words that occur often enough."""
     context = docs.sparkSession.sparkContext
-    trie = PhraseTrie(words.where(F.col("n") >= min_count).select("hash").toPandas()["hash"].to_numpy(np.int64).view(np.uint64))
-    numbered = stored(number_words(docs, context.broadcast(trie)), folder, "numbered")
-    levels = []
+    often = frequent_filter(words.where(F.col("n") >= min_count).select("hash"))
+    hashed = stored(hashed_words(docs, context.broadcast(often)), folder, "hashed")
+    phrases, filters = None, []
     for size in range(2, LONGEST + 1):
-        shared = context.broadcast(trie)
-        found = stored(count_candidates(numbered, shared, size).where(F.col("n") >= min_count), folder, f"phrases{size}")
-        levels.append(spelled_out(found, shared))
-        if size < LONGEST:
-            keys = found.select("phrase").toPandas()["phrase"].to_numpy(np.int64)
-            trie = trie.extended(keys >> 32, keys & 0xFFFFFFFF)
-    phrases = levels[0]
-    for level in levels[1:]:
-        phrases = phrases.union(level)
+        found = stored(count_candidates(hashed, filters).where(F.col("n") >= min_count), folder, f"phrases{size}")
+        filters = [*filters, context.broadcast(frequent_filter(found.select("phrase")))]
+        level = spelled_out(found, hashed, filters)
+        phrases = level if phrases is None else phrases.union(level)
     return stored(phrases, folder, "phrases")
 
 
-def spelled_out(found: DataFrame, shared: Broadcast[PhraseTrie]) -> DataFrame:
-    """Counted phrases as arrays of word hashes."""
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch["phrase"].to_numpy()
-            hashes = shared.value.phrases(keys >> 32, keys & 0xFFFFFFFF).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(list(hashes), pa.list_(pa.int64())), batch["n"]], ["words", "f"])
-
-    return found.mapInArrow(spell, "words array<bigint>, f bigint")
-
-
 def lowest_cuts(phrases: DataFrame, counts: DataFrame) -> DataFrame:
     """``phrases`` with ``l``, ``r`` and ``score`` of the cut into two parts that holds them together least.
 

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from paycurrent.llm.phrases import PhraseTrie, lowest_cuts, mine_phrases
+from paycurrent.llm.phrases import PhraseTrie, frequent_filter, lowest_cuts, mine_phrases, passing
 
 SCHEMA = "doc_id bigint, text string, lang string, n bigint, words string"
 
@@ -79,3 +79,12 @@ def test_the_trie_holds_what_was_added():
     held = set(zip(*pairs.tolist()))
     assert (longer.step(*every) > 0).tolist() == [p in held for p in zip(*every.tolist())]
     assert (longer.phrases(*pairs) == trie.words[pairs.T - 1]).all()
+
+
+def test_filters_keep_their_size_and_every_phrase(spark):
+    few, many = (spark.range(n).selectExpr("xxhash64(id) as key") for n in (10, 200_000))
+    small, large = frequent_filter(few), frequent_filter(many)
+    assert small.nbytes == large.nbytes == 2**24
+    hashes = np.array([r["key"] for r in many.collect()], np.int64).view(np.uint64)
+    assert passing(large, hashes).all()
+    assert passing(small, hashes).sum() < 100
