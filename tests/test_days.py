@@ -94,6 +94,15 @@ def test_days_follow_each_other(spark, store, folder):
     assert days.run_days(spark, folder, f"{store}/series", requests) == runs and len(chain_versions(spark, f"{store}/series")) == before
 
 
+def test_links_are_made_a_day_ahead_but_cannot_be_paid_earlier(spark, store, folder):
+    early, late = (confirmation(n, "210602100000000000", at) for n, at in ((1, "2021-06-01 09:00:00"), (3, "2021-06-02 11:00:00")))
+    requests = feed(spark, folder, "feed", early, link(2, "2021-06-02 10:00:00"), late)
+    runs = days.run_days(spark, folder, f"{store}/series", requests)
+    codes = [[tuple(r) for r in spark.read.parquet(f"{path}/outcomes").select("event_id", "code").collect()] for _, path in runs]
+    assert codes == [[(1, 404)], [(3, 200)]]
+    assert [v[-10:] for v in chain_versions(spark, f"{store}/series/signed")] == ["2021-06-01", "2021-06-02"]
+
+
 def test_one_run_over_all_days_gives_the_same_ledger(spark, store, sf_small):
     figures = days.daily_close_job(spark, sf_small).collect()
     whole = Tables(spark, sf_small, Batch(f"{store}/whole", "all"))
