@@ -16,7 +16,7 @@ from copy import copy
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -209,11 +209,16 @@ class FrequentWords(dict):
 
 
 def hashed_words(docs: DataFrame, shared: Broadcast[np.ndarray]) -> DataFrame:
-    """``hashes`` of the words of each text, with 0 for ends and for words that are not frequent."""
+    """``hashes`` of the words of each text, with 0 for ends and for words that are not frequent.
+
+    ``block`` numbers blocks of successive texts with some ``POSITIONS`` words each.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, FrequentWords] = {}
+        seen, first = 0, TaskContext.get().partitionId() << 32
         for batch in batches:
+            blocks = []
             found = []
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
                 of_lang = known.setdefault(lang, FrequentWords(lang, shared.value))
@@ -222,50 +227,84 @@ def hashed_words(docs: DataFrame, shared: Broadcast[np.ndarray]) -> DataFrame:
                 hashes = np.append(hashes, np.uint64(0))
                 # One zero is enough to part phrases.
                 found.append(hashes[(hashes > 0) | (np.append(np.uint64(0), hashes[:-1]) > 0)].view(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int64()))], ["hashes"])
+                blocks.append(first + seen // POSITIONS)
+                seen += len(found[-1])
+            yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["block", "hashes"])
 
-    return docs.mapInArrow(find, "hashes array<bigint>")
+    return docs.mapInArrow(find, "block bigint, hashes array<bigint>")
 
 
-def joined_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The word hashes of many texts at a time, with a zero at the end."""
+def joined_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each block's number and the word hashes of its texts, with a zero at the end."""
     held: list[np.ndarray] = []
+    current = None
     for batch in batches:
-        held.append(batch["hashes"].flatten().to_numpy().view(np.uint64))
-        if sum(map(len, held)) > POSITIONS:
-            yield np.concatenate([*held, np.zeros(1, np.uint64)])
-            held.clear()
-    yield np.concatenate([*held, np.zeros(1, np.uint64)])
+        blocks = batch["block"].to_numpy()
+        starts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
+        for start, end in zip(starts, starts[1:]):
+            if start == end:
+                continue
+            if held and blocks[start] != current:
+                yield current, np.concatenate([*held, np.zeros(1, np.uint64)])
+                held.clear()
+            current = int(blocks[start])
+            held.append(batch["hashes"].slice(start, end - start).flatten().to_numpy().view(np.uint64))
+    if held:
+        yield current, np.concatenate([*held, np.zeros(1, np.uint64)])
 
 
 def count_candidates(hashed: DataFrame, filters: list[Broadcast[np.ndarray]]) -> DataFrame:
-    """``phrase`` (its hash) and ``n`` of all phrases whose parts pass ``filters``."""
+    """``phrase`` (its hash), ``n`` and the first ``block`` of all phrases whose parts pass ``filters``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in joined_texts(batches):
+        for block, words in joined_texts(batches):
             keys, counts = np.unique(candidates(words, [f.value for f in filters])[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys.view(np.int64), counts.astype(np.int64))], ["phrase", "n"])
+            columns = keys.view(np.int64), counts.astype(np.int64), np.full(len(keys), block)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["phrase", "n", "block"])
 
-    counted = hashed.mapInArrow(count, "phrase bigint, n bigint")
+    counted = hashed.mapInArrow(count, "phrase bigint, n bigint, block bigint")
     # Tasks have counted for themselves, so there is little left to add up before the shuffle.
-    return counted.repartition("phrase").groupBy("phrase").agg(F.sum("n").alias("n"))
+    return counted.repartition("phrase").groupBy("phrase").agg(F.sum("n").alias("n"), F.min("block").alias("block"))
 
 
-def spelled_out(found: DataFrame, hashed: DataFrame, filters: list[Broadcast[np.ndarray]]) -> DataFrame:
-    """``words`` (an array of word hashes) and ``f`` of the counted phrases in ``found``, which the last of ``filters`` holds."""
+def filter_keys(found: DataFrame) -> DataFrame:
+    """``key``: each phrase in ``found`` on its own and together with its first block."""
+
+    def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            phrases, blocks = (batch[c].to_numpy().view(np.uint64) for c in ("phrase", "block"))
+            keys = np.concatenate([phrases, longer_hashes(phrases, blocks)])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["key"])
+
+    return found.select("phrase", "block").mapInArrow(mix, "key bigint")
+
+
+def spellings(hashed: DataFrame, filters: list[Broadcast[np.ndarray]]) -> DataFrame:
+    """``phrase`` and the hashes ``word0``, ``word1`` and so on of its words, for the phrases in the last filter and few others.
+
+    However many blocks a phrase occurs in, only the first one spells it.
+    """
     size = len(filters) + 1
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in joined_texts(batches):
+        for block, words in joined_texts(batches):
             places, hashes = candidates(words, [f.value for f in filters[:-1]])
-            keys, first = np.unique(hashes, return_index=True)
-            frequent = passing(filters[-1].value, keys)
-            keys, places = keys[frequent], places[first[frequent]]
+            frequent = passing(filters[-1].value, hashes)
+            places, hashes = places[frequent], hashes[frequent]
+            here = passing(filters[-1].value, longer_hashes(hashes, np.uint64(block)))
+            keys, first = np.unique(hashes[here], return_index=True)
+            places = places[here][first]
             spelled = [words[places + i] for i in range(size)]
             yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (keys, *spelled)], ["phrase", *parts])
 
     parts = [f"word{i}" for i in range(size)]
-    named = hashed.mapInArrow(spell, ", ".join(f"{c} bigint" for c in ["phrase", *parts])).groupBy("phrase").agg(*[F.first(c).alias(c) for c in parts])
+    return hashed.mapInArrow(spell, ", ".join(f"{c} bigint" for c in ["phrase", *parts]))
+
+
+def spelled_out(found: DataFrame, hashed: DataFrame, filters: list[Broadcast[np.ndarray]]) -> DataFrame:
+    """``words`` (an array of word hashes) and ``f`` of the counted phrases in ``found``, which the last of ``filters`` holds."""
+    parts = [f"word{i}" for i in range(len(filters) + 1)]
+    named = spellings(hashed, filters).groupBy("phrase").agg(*[F.first(c).alias(c) for c in parts])
     return named.join(found, "phrase").select(F.array(*parts).alias("words"), F.col("n").alias("f"))
 
 
@@ -277,7 +316,7 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, min_count: int, folder:
     phrases, filters = None, []
     for size in range(2, LONGEST + 1):
         found = stored(count_candidates(hashed, filters).where(F.col("n") >= min_count), folder, f"phrases{size}")
-        filters = [*filters, context.broadcast(frequent_filter(found.select("phrase")))]
+        filters = [*filters, context.broadcast(frequent_filter(filter_keys(found)))]
         level = spelled_out(found, hashed, filters)
         phrases = level if phrases is None else phrases.union(level)
     return stored(phrases, folder, "phrases")

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+from paycurrent.llm import phrases
 from paycurrent.llm.phrases import PhraseTrie, frequent_filter, lowest_cuts, mine_phrases, passing
 
 SCHEMA = "doc_id bigint, text string, lang string, n bigint, words string"
@@ -88,3 +89,16 @@ def test_filters_keep_their_size_and_every_phrase(spark):
     hashes = np.array([r["key"] for r in many.collect()], np.int64).view(np.uint64)
     assert passing(large, hashes).all()
     assert passing(small, hashes).sum() < 100
+
+
+def test_each_phrase_is_spelled_once_however_many_blocks_hold_it(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "POSITIONS", 50)
+    docs = spark.createDataFrame([(b"en", b"the end of the day")] * 400, "lang binary, text binary").coalesce(2)
+    share = spark.sparkContext.broadcast
+    words = phrases.count_words(docs)
+    hashed = phrases.hashed_words(docs, share(frequent_filter(words.select("hash")))).localCheckpoint()
+    assert hashed.select("block").distinct().count() >= 40
+    found = phrases.count_candidates(hashed, []).localCheckpoint()
+    assert [r["n"] for r in found.collect()] == [400] * 4
+    spelled = phrases.spellings(hashed, [share(frequent_filter(phrases.filter_keys(found)))])
+    assert spelled.count() == 4
